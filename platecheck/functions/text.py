@@ -20,7 +20,12 @@ WHITESPACE_CLASS = (
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
 
-_OUTER_WS = rf"\A{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+\z"
+# The same characters as one string, for the character-set trim.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 _INNER_WS = rf"{WHITESPACE_CLASS}+"
 
 
@@ -29,8 +34,12 @@ def _col(c: Column | str) -> Column:
 
 
 def strip(c: Column | str) -> Column:
-    """Remove leading and trailing white space; NULL stays NULL."""
-    return F.regexp_replace(_col(c).cast("string"), _OUTER_WS, "")
+    """Remove leading and trailing white space; NULL stays NULL.
+
+    A character-set trim (no regular expression), the cheapest way to do
+    it on Spark's UTF-8 strings.
+    """
+    return F.btrim(_col(c).cast("string"), F.lit(WHITESPACE_CHARS))
 
 
 def squish(c: Column | str) -> Column:

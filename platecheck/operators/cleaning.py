@@ -1,10 +1,11 @@
 """Column cleaning rules of the inspection feed.
 
 Each rule is a function from raw text columns to cleaned ``Column``
-expressions.  Rules never drop rows; they null values they cannot trust and
-add derived flags.  :func:`clean_rows` applies them all in one projection, so
-whole-stage codegen fuses the rules into one pass, and then runs the single
-group backfill shared by the name and zip rules.
+expressions, for use on a few columns at a time.  Rules never drop rows;
+they null values they cannot trust and add derived flags.
+:func:`clean_values` applies all of them to a whole pull in three fused
+projections, and :func:`clean_rows` adds the single group backfill shared by
+the name and zip rules.
 """
 
 from __future__ import annotations
@@ -12,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platecheck.functions.parse import lenient_double, lenient_timestamp
-from platecheck.functions.text import digits_only, full_match, squish, strip
+from platecheck.functions.parse import DECIMAL_LITERAL, ISO_DATETIME, lenient_double, lenient_timestamp
+from platecheck.functions.text import WHITESPACE_CLASS, digits_only, full_match, squish, strip
 from platecheck.operators.backfill import backfill_from_group
 from platecheck.schemas import (
     CLEANED_COLS,
@@ -119,54 +120,104 @@ def critical_flag(raw: Column) -> tuple[Column, Column]:
     return flag, is_critical
 
 
-def cleaned_columns(df: DataFrame) -> dict[str, Column]:
-    """Expressions for every cleaned column, before the group backfill."""
-    lat, lon = coordinates(_c("latitude"), _c("longitude"))
-    date, uninspected = inspection_date(_c("inspection_date"))
-    program, kind = split_inspection_type(_c("inspection_type"))
-    act, closed = action(_c("action"))
-    flag, critical = critical_flag(_c("critical_flag"))
-    out = {
-        "camis": camis(_c("camis")),
-        "dba": upper_name(_c("dba")),
-        "boro": boro(_c("boro")),
-        "building": upper_name(_c("building")),
-        "street": upper_name(_c("street")),
-        "zipcode": zipcode(_c("zipcode")),
-        "phone": phone(_c("phone")),
-        "cuisine_description": squish(_c("cuisine_description")),
-        "inspection_date": date,
-        "is_uninspected": uninspected,
-        "inspection_program": program,
-        "inspection_type": kind,
-        "action": act,
-        "is_closed": closed,
-        "score": score(_c("score")),
-        "grade": grade(_c("grade")),
-        "grade_date": lenient_timestamp(_c("grade_date")),
-        "record_date": lenient_timestamp(_c("record_date")),
-        "violation_code": squish(_c("violation_code")),
-        "violation_description": squish(_c("violation_description")),
-        "critical_flag": flag,
-        "is_critical": critical,
-        "latitude": lat,
-        "longitude": lon,
-    }
-    out.update({g: geography_code(_c(g)) for g in GEO_COLS})
-    return out
+_STRIPPED = [
+    "camis", "dba", "boro", "building", "street", "zipcode", "cuisine_description", "inspection_date",
+    "action", "score", "grade", "grade_date", "record_date", "violation_code", "violation_description",
+    "critical_flag", "latitude", "longitude", *GEO_COLS,
+]
+_SQUISHED = ["dba", "building", "street", "cuisine_description", "action", "violation_code", "violation_description"]
+
+
+def _nonempty(c: Column) -> Column:
+    return F.when(c != F.lit(""), c)
 
 
 def clean_values(df: DataFrame) -> DataFrame:
-    """Apply every rule but the backfill in one projection.
+    """Apply every rule but the backfill.
 
+    The rules share intermediate values (a stripped text feeds a parse that
+    feeds a range test that decides two outputs), so they run as three
+    projections: strip every raw text once, then derive each parsed or
+    collapsed value once, then assemble the outputs.  Catalyst keeps the
+    stages apart because merging them would repeat regular expressions.
     Columns outside the cleaned set (``_row_id``, ``_loaded_at``,
     ``load_date``, ``copies``) pass through unchanged.
     """
-    exprs = cleaned_columns(df)
-    passthrough = [c for c in df.columns if c not in exprs and c not in ("location",)]
-    ordered = [exprs[c].alias(c) if c in exprs else F.col(c) for c in CLEANED_COLS if c in exprs or c in df.columns]
+    passthrough = [c for c in df.columns if c not in CLEANED_COLS and c not in _STRIPPED and c != "location"]
+    passthrough += [c for c in ("_loaded_at", "load_date") if c in df.columns]
+    keep = [F.col(c) for c in passthrough]
+
+    s = {c: F.col(f"_s_{c}") for c in _STRIPPED}
+    stage1 = df.select(
+        *keep,
+        *[strip(F.col(c)).alias(f"_s_{c}") for c in _STRIPPED],
+        F.col("phone"),
+        F.split(F.col("inspection_type"), " / ", 2).alias("_parts"),
+    )
+
+    def number(c: str) -> Column:
+        return F.when(full_match(s[c], DECIMAL_LITERAL), s[c].try_cast("double"))
+
+    def stamp(c: str) -> Column:
+        return F.when(full_match(s[c], ISO_DATETIME), s[c].try_cast("timestamp_ntz"))
+
+    stage2 = stage1.select(
+        *keep,
+        *[s[c] for c in ["camis", "boro", "zipcode", "critical_flag"]],
+        *[F.regexp_replace(s[c], rf"{WHITESPACE_CLASS}+", " ").alias(f"_q_{c}") for c in _SQUISHED],
+        number("latitude").alias("_lat"),
+        number("longitude").alias("_lon"),
+        number("score").alias("_score"),
+        stamp("inspection_date").alias("_date"),
+        stamp("grade_date").alias("_grade_date"),
+        stamp("record_date").alias("_record_date"),
+        F.upper(s["grade"]).alias("_grade"),
+        digits_only(F.col("phone")).alias("_phone"),
+        strip(F.get(F.col("_parts"), 0)).alias("_program"),
+        strip(F.get(F.col("_parts"), 1)).alias("_type"),
+        *[F.regexp_replace(s[g], r"\.0\z", "").alias(f"_g_{g}") for g in GEO_COLS],
+    )
+
+    q = {c: _nonempty(F.col(f"_q_{c}")) for c in _SQUISHED}
+    sentinel = F.lit(UNINSPECTED_SENTINEL).cast("timestamp_ntz")
+    uninspected = F.coalesce(F.col("_date") == sentinel, F.lit(False))
+    lat, lon = F.col("_lat"), F.col("_lon")
+    inside = lat.between(*LAT_RANGE) & lon.between(*LON_RANGE)
+    flag = F.when(s["critical_flag"].isin(VALID_FLAGS), s["critical_flag"])
+    phone_out = F.when(
+        F.length("_phone") == 10,
+        F.regexp_replace("_phone", r"\A([0-9]{3})([0-9]{3})([0-9]{4})\z", "$1-$2-$3"),
+    )
+    out = {
+        "camis": F.when(full_match(s["camis"], "[0-9]+"), s["camis"]),
+        "dba": F.upper(q["dba"]),
+        "boro": F.when(s["boro"].isin(VALID_BOROS), s["boro"]),
+        "building": F.upper(q["building"]),
+        "street": F.upper(q["street"]),
+        "zipcode": F.when(full_match(s["zipcode"], "[0-9]{5}"), s["zipcode"]),
+        "phone": phone_out,
+        "cuisine_description": q["cuisine_description"],
+        "inspection_date": F.when(~uninspected, F.col("_date")),
+        "is_uninspected": uninspected,
+        "inspection_program": _nonempty(F.col("_program")),
+        "inspection_type": _nonempty(F.col("_type")),
+        "action": q["action"],
+        "is_closed": F.coalesce(F.lower(q["action"]).contains("closed by dohmh"), F.lit(False)),
+        "score": F.when(F.col("_score") >= 0, F.col("_score")),
+        "grade": F.when(F.col("_grade").isin(VALID_GRADES), F.col("_grade")),
+        "grade_date": F.col("_grade_date"),
+        "record_date": F.col("_record_date"),
+        "violation_code": q["violation_code"],
+        "violation_description": q["violation_description"],
+        "critical_flag": flag,
+        "is_critical": F.when(flag == "Critical", F.lit(True)).when(flag == "Not Critical", F.lit(False)),
+        "latitude": F.when(inside, lat),
+        "longitude": F.when(inside, lon),
+        **{g: F.when(~F.col(f"_g_{g}").isin("", "0"), F.col(f"_g_{g}")) for g in GEO_COLS},
+    }
     extra = [F.col(c) for c in passthrough if c not in CLEANED_COLS]
-    return df.select(*extra, *ordered)
+    ordered = [out[c].alias(c) if c in out else F.col(c) for c in CLEANED_COLS if c in out or c in passthrough]
+    return stage2.select(*extra, *ordered)
 
 
 def clean_rows(df: DataFrame, order_col: str = ROW_ID) -> DataFrame:
