@@ -11,14 +11,17 @@ from pyspark.sql import functions as F
 from platecheck.operators.quality import one_row_lookup
 
 
-def approx_distinct_per_key(df: DataFrame, key: str, value: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_per_key(df: DataFrame, key: str, value: str, lg_k: int = 14) -> DataFrame:
     """(key, distinct estimate as double, exact row count) per key.
 
-    HyperLogLog++ sketches are merged across tasks, so memory per group is
-    fixed by ``rsd`` (relative standard deviation), not by the data.
+    DataSketches HLL sketches are built per task and merged, so memory per
+    group is bounded by ``2^lg_k`` registers whatever the data.  Small
+    groups are counted exactly (the sketch keeps a list of hash coupons
+    until it fills), and large ones have a relative standard error of about
+    ``1.04 / sqrt(2^lg_k)`` (0.8% at the default).
     """
     return df.groupBy(key).agg(
-        F.approx_count_distinct(value, rsd).cast("double").alias("distinct_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)).cast("double").alias("distinct_estimate"),
         F.count(F.lit(1)).cast("long").alias("rows"),
     )
 

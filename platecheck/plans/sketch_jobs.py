@@ -9,10 +9,10 @@ from platecheck.operators.sketches import approx_distinct_per_key, approx_quanti
 from platecheck.sources.tables import read_table
 
 
-def approx_restaurants_per_code(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_restaurants_per_code(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:
     """Estimated distinct restaurants and exact citations per violation code."""
     v = read_table(spark, data_dir, "published_violation")
-    est = approx_distinct_per_key(v, "violation_code", "camis", rsd)
+    est = approx_distinct_per_key(v, "violation_code", "camis", lg_k)
     return est.select("violation_code", F.col("distinct_estimate").alias("restaurants"), F.col("rows").alias("citations"))
 
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +32,7 @@ def shared_work_dir(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
-def feed_stream(spark: SparkSession, source_dir: str, file_glob: str = "inspection_feed*.parquet") -> DataFrame:
+def feed_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet") -> DataFrame:
     """The feed's Parquet files under ``source_dir`` as a stream, one file per trigger."""
     return (
         spark.readStream.schema(FEED_SCHEMA)
@@ -73,15 +74,23 @@ def summarize(batches: DataFrame) -> DataFrame:
     )
 
 
-def run_pull_monitor(spark: SparkSession, source_dir: str, state_dir: str) -> DataFrame:
-    """Process every feed file not yet seen, then return the per-pull summary."""
+SUMMARY_SCHEMA = (
+    "load_date string, rows bigint, invalid_camis bigint, bad_dates bigint, restaurants bigint, loaded_at timestamp"
+)
+
+
+def run_pull_monitor(
+    spark: SparkSession, source_dir: str, state_dir: str, file_glob: str = "*.parquet"
+) -> DataFrame:
+    """Process every feed file under ``source_dir`` (leaf names matching
+    ``file_glob``) not yet seen, then return the per-pull summary."""
     out = f"{state_dir.rstrip('/')}/batches"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
     query = (
-        per_restaurant_counts(feed_stream(spark, source_dir))
+        per_restaurant_counts(feed_stream(spark, source_dir, file_glob))
         .writeStream.outputMode("update")
         .foreachBatch(write_batch)
         .option("checkpointLocation", f"{state_dir.rstrip('/')}/checkpoint")
@@ -89,7 +98,11 @@ def run_pull_monitor(spark: SparkSession, source_dir: str, state_dir: str) -> Da
         .start()
     )
     query.awaitTermination()
-    return summarize(spark.read.parquet(out))
+    try:
+        batches = spark.read.parquet(out)
+    except AnalysisException:
+        return spark.createDataFrame([], SUMMARY_SCHEMA)
+    return summarize(batches)
 
 
 def streaming_pull_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,4 +110,6 @@ def streaming_pull_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     the shared checkpoint folder, keyed by the source folder, so a rerun
     resumes where the last run stopped."""
     key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
-    return run_pull_monitor(spark, data_dir, f"{shared_work_dir(spark)}/pull_monitor/{key}")
+    return run_pull_monitor(
+        spark, data_dir, f"{shared_work_dir(spark)}/pull_monitor/{key}", file_glob="inspection_feed*.parquet"
+    )
