@@ -26,7 +26,11 @@ WHITESPACE_CHARS = (
     + "".join(chr(c) for c in range(0x2000, 0x200B))
     + "\u2028\u2029\u202f\u205f\u3000"
 )
-_INNER_WS = rf"{WHITESPACE_CLASS}+"
+# White-space runs that collapsing changes: any run holding a character other
+# than the plain space, or two or more characters.  A lone space already is
+# its collapsed form and is left alone, which keeps the replace cheap.
+_NON_SPACE_WS = WHITESPACE_CLASS[:-1] + "&&[^ ]]"
+COLLAPSIBLE_WS = rf"{_NON_SPACE_WS}{WHITESPACE_CLASS}*| {WHITESPACE_CLASS}+"
 
 
 def _col(c: Column | str) -> Column:
@@ -44,7 +48,7 @@ def strip(c: Column | str) -> Column:
 
 def squish(c: Column | str) -> Column:
     """Strip, collapse inner white-space runs to one space, '' becomes NULL."""
-    collapsed = F.regexp_replace(strip(c), _INNER_WS, " ")
+    collapsed = F.regexp_replace(strip(c), COLLAPSIBLE_WS, " ")
     return F.when(collapsed != F.lit(""), collapsed)
 
 

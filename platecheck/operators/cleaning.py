@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platecheck.functions.parse import DECIMAL_LITERAL, ISO_DATETIME, lenient_double, lenient_timestamp
-from platecheck.functions.text import WHITESPACE_CLASS, digits_only, full_match, squish, strip
+from platecheck.functions.text import COLLAPSIBLE_WS, digits_only, full_match, squish, strip
 from platecheck.operators.backfill import backfill_from_group
 from platecheck.schemas import (
     CLEANED_COLS,
@@ -164,7 +164,7 @@ def clean_values(df: DataFrame) -> DataFrame:
     stage2 = stage1.select(
         *keep,
         *[s[c] for c in ["camis", "boro", "zipcode", "critical_flag"]],
-        *[F.regexp_replace(s[c], rf"{WHITESPACE_CLASS}+", " ").alias(f"_q_{c}") for c in _SQUISHED],
+        *[F.regexp_replace(s[c], COLLAPSIBLE_WS, " ").alias(f"_q_{c}") for c in _SQUISHED],
         number("latitude").alias("_lat"),
         number("longitude").alias("_lon"),
         number("score").alias("_score"),

@@ -49,9 +49,10 @@ def number_rows(
     width = max(1, int(rows_per_range))
     n_ranges = max(1, math.ceil((hi - lo + 1) / width))
     rng = F.call_function("div", F.col(order_col) - F.lit(lo), F.lit(width))
-    if n_ranges == 1:
-        rng = F.lit(0).cast("long")
-    keyed = df.withColumn("_range", rng)
+    # One shuffle by range feeds both the counts and the numbering: the two
+    # branches start from the same exchange, which Spark computes once and
+    # reuses, so the input plan is not run twice.
+    keyed = df.withColumn("_range", rng).repartition(max(1, min(n_ranges, 100_000)), "_range")
 
     counts = keyed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     # One row per non-empty range: the running total runs in one task over a
