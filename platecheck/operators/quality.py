@@ -127,6 +127,8 @@ def quality_checks(cleaned: DataFrame, as_of: Column, exclude: tuple[str, ...] =
 
     NULLs pass except in the two id checks.  ``no_exact_duplicates`` counts
     rows minus distinct rows over every cleaned column but ``exclude``.
+    Rows are grouped once (partial aggregation first, so a block of copies is
+    pre-counted in each task) and all checks are summed over the groups.
     """
     cols = [c for c in cleaned.columns if c not in exclude]
     strings = [f.name for f in cleaned.schema.fields if f.name in cols and isinstance(f.dataType, T.StringType)]
@@ -149,14 +151,14 @@ def quality_checks(cleaned: DataFrame, as_of: Column, exclude: tuple[str, ...] =
         "longitude_in_range": F.coalesce(~F.col("longitude").between(*LON_RANGE), F.lit(False)),
         "no_blank_strings": blank_any,
     }
-    counts = cleaned.agg(*[F.count_if(p).cast("long").alias(n) for n, p in checks.items()])
-    per_check = _counts_to_rows(counts, list(checks), "check_name", "failures")
-    distinct_rows = cleaned.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    dups = distinct_rows.agg(
-        F.lit("no_exact_duplicates").alias("check_name"),
-        F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("failures"),
-    )
-    out = per_check.select("check_name", F.col("failures").cast("long")).unionByName(dups)
+    # One shuffle: group identical cleaned rows, then every check is a sum
+    # of group sizes, because each check reads only grouped columns.
+    groups = cleaned.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    sums = [F.coalesce(F.sum(F.when(pred, F.col("_n"))), F.lit(0)).cast("long").alias(name) for name, pred in checks.items()]
+    dup = F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("no_exact_duplicates")
+    counts = groups.agg(*sums, dup)
+    names = list(checks) + ["no_exact_duplicates"]
+    out = _counts_to_rows(counts, names, "check_name", "failures").select("check_name", F.col("failures").cast("long"))
     return out.withColumn("passed", F.col("failures") == 0)
 
 

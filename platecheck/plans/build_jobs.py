@@ -92,31 +92,33 @@ def violation_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Headline counts of one refresh of the latest pull, one row per metric."""
+    """Headline counts of one refresh of the latest pull, one row per metric.
+
+    Four aggregations (raw rows, deduplicated and routed rows, kept rows,
+    inspection keys), side by side in one row, then unpivoted.
+    """
     p = PullRows.latest(spark, data_dir)
-    values = cleaning.clean_values(p.deduplicated)
+    raw = p.raw.agg(
+        F.count(F.lit(1)).alias("raw_rows"),
+        F.count_if(F.col("camis").isNull()).alias("null_raw_camis"),
+    )
+    routed = p.routed.agg(
+        F.count_if(F.col("camis").isNull()).alias("invalid_camis"),
+        F.count_if(F.col("inspection_date").isNull() & ~F.col("is_uninspected")).alias("null_inspection_dates"),
+        F.count_if(F.col("reject_reason").isNotNull()).alias("quarantine_rows"),
+    )
     kept_rows = p.kept
-    first_inspections = model.first_inspection_rows(kept_rows)
-    parts = [
-        p.raw.agg(F.lit("raw_rows").alias("metric"), F.count(F.lit(1)).alias("value")),
-        p.raw.agg(F.lit("null_raw_camis").alias("metric"), F.count_if(F.col("camis").isNull()).alias("value")),
-        values.agg(F.lit("invalid_camis").alias("metric"), F.count_if(F.col("camis").isNull()).alias("value")),
-        values.agg(
-            F.lit("null_inspection_dates").alias("metric"),
-            F.count_if(F.col("inspection_date").isNull() & ~F.col("is_uninspected")).alias("value"),
-        ),
-        first_inspections.agg(
-            F.lit("uninspected_inspections").alias("metric"), F.count_if(F.col("is_uninspected")).alias("value")
-        ),
-        kept_rows.agg(F.lit("dim_restaurant_rows").alias("metric"), F.count_distinct("camis").alias("value")),
-        first_inspections.agg(F.lit("fct_inspection_rows").alias("metric"), F.count(F.lit(1)).alias("value")),
-        kept_rows.agg(
-            F.lit("fct_violation_rows").alias("metric"), F.count_if(F.col("violation_code").isNotNull()).alias("value")
-        ),
-        p.rejected.agg(F.lit("quarantine_rows").alias("metric"), F.count(F.lit(1)).alias("value")),
+    kept = kept_rows.agg(
+        F.count_distinct("camis").alias("dim_restaurant_rows"),
+        F.count_if(F.col("violation_code").isNotNull()).alias("fct_violation_rows"),
+    )
+    keys = model.first_inspection_rows(kept_rows).agg(
+        F.count_if(F.col("is_uninspected")).alias("uninspected_inspections"),
+        F.count(F.lit(1)).alias("fct_inspection_rows"),
+    )
+    order = [
+        "raw_rows", "null_raw_camis", "invalid_camis", "null_inspection_dates", "uninspected_inspections",
+        "dim_restaurant_rows", "fct_inspection_rows", "fct_violation_rows", "quarantine_rows",
     ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out.select("metric", F.col("value").cast("long"))
-
+    wide = one_row(raw, routed, kept, keys).select(*[F.col(c).cast("long").alias(c) for c in order])
+    return wide.unpivot([], order, "metric", "value")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platecheck.operators import cleaning
 from platecheck.plans.pipeline import PullRows
-from platecheck.schemas import GEO_COLS, ROW_ID
+from platecheck.schemas import FEED_SCHEMA, GEO_COLS, ROW_ID
 
 
 def _values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,5 +110,5 @@ def clean_critical_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the newest pull, unchanged; fails when no pull exists."""
     raw = PullRows.latest(spark, data_dir).raw
-    return raw.select(ROW_ID, *[c for c in raw.columns if c != ROW_ID])
+    return raw.select(*[f.name for f in FEED_SCHEMA.fields])
 

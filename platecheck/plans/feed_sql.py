@@ -243,3 +243,54 @@ failing AS (
 SELECT column_name, raw_value, CAST(occurrences AS BIGINT) AS occurrences FROM (
     SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY occurrences DESC, raw_value) AS rn FROM failing
 ) WHERE rn <= 5"""
+
+_STRING_COLS = [
+    "camis", "dba", "boro", "building", "street", "zipcode", "phone", "cuisine_description",
+    "inspection_program", "inspection_type", "action", "grade", "violation_code", "violation_description",
+    "critical_flag", "community_board", "council_district", "census_tract", "bin", "bbl", "nta", "load_date",
+]
+_BLANK_ANY = " OR ".join(f"coalesce(regexp_full_match({c}, '{_WS}*'), false)" for c in _STRING_COLS)
+_QUALITY_CHECKS = [
+    ("camis_not_null", "camis IS NULL"),
+    ("camis_digits", "NOT coalesce(regexp_full_match(camis, '[0-9]+'), false)"),
+    ("zipcode_five_digits", "zipcode IS NOT NULL AND NOT regexp_full_match(zipcode, '[0-9]{5}')"),
+    ("phone_formatted", "phone IS NOT NULL AND NOT regexp_full_match(phone, '[0-9]{3}-[0-9]{3}-[0-9]{4}')"),
+    ("grade_valid", "grade IS NOT NULL AND grade NOT IN ('A', 'B', 'C', 'N', 'P', 'Z')"),
+    ("boro_valid", "boro IS NOT NULL AND boro NOT IN ('Manhattan', 'Bronx', 'Brooklyn', 'Queens', 'Staten Island')"),
+    ("score_non_negative", "coalesce(score < 0, false)"),
+    ("critical_flag_valid",
+     "critical_flag IS NOT NULL AND critical_flag NOT IN ('Critical', 'Not Critical', 'Not Applicable')"),
+    ("no_1900_dates", "coalesce(year(inspection_date) = 1900, false)"),
+    ("no_future_dates", "coalesce(inspection_date > CAST(load_date AS TIMESTAMP), false)"),
+    ("latitude_in_range", "coalesce(NOT (latitude BETWEEN 40.4 AND 41.0), false)"),
+    ("longitude_in_range", "coalesce(NOT (longitude BETWEEN -74.3 AND -73.6), false)"),
+    ("no_blank_strings", _BLANK_ANY),
+]
+
+QUALITY_REPORT_SQL = f"""{ROUTED_CTES},
+checks AS (
+    {" UNION ALL ".join(
+        f"SELECT '{name}' AS check_name, CAST(count(*) FILTER (WHERE {pred}) AS BIGINT) AS failures FROM cleaned"
+        for name, pred in _QUALITY_CHECKS)}
+    UNION ALL
+    SELECT 'no_exact_duplicates', CAST((SELECT count(*) FROM cleaned)
+        - (SELECT count(*) FROM (SELECT DISTINCT * EXCLUDE (_row_id) FROM cleaned)) AS BIGINT)
+)
+SELECT check_name, failures, failures = 0 AS passed FROM checks"""
+
+_PROFILED = [
+    "camis", "dba", "boro", "building", "street", "zipcode", "phone", "cuisine_description", "inspection_date",
+    "is_uninspected", "inspection_program", "inspection_type", "action", "is_closed", "score", "grade",
+    "grade_date", "record_date", "violation_code", "violation_description", "critical_flag", "is_critical",
+    "latitude", "longitude", "community_board", "council_district", "census_tract", "bin", "bbl", "nta",
+    "_loaded_at", "load_date",
+]
+
+NULL_PROFILE_SQL = f"""{ROUTED_CTES},
+counts AS (
+    {" UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS nulls, count(*) AS n FROM cleaned"
+        for c in _PROFILED)}
+)
+SELECT column_name, CAST((2000 * nulls + n) // (2 * n) AS DOUBLE) / 10 AS null_pct
+FROM counts ORDER BY null_pct DESC, column_name"""
