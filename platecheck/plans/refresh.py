@@ -22,6 +22,9 @@ Steps, each a Spark job:
 from __future__ import annotations
 
 import datetime as dt
+import logging
+import time
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +39,15 @@ from platecheck.sinks.versioned import VersionedWarehouse, default_root, new_ver
 
 PUBLISH_ORDER = ["dim_restaurant", "fct_inspection", "fct_violation", "quarantine"]
 
+log = logging.getLogger(__name__)
+
+
+@contextmanager
+def _step(name: str, version: str):
+    start = time.perf_counter()
+    yield
+    log.info("refresh %s: %s took %.2fs", version, name, time.perf_counter() - start)
+
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Cast to the warehouse types in the warehouse's column order."""
@@ -99,15 +111,17 @@ def publish_pull(
     version = new_version_id(run_ts, pull_rows.load_date)
 
     staged_path = f"{store.version_path(version)}/_routed"
-    pull_rows.routed.write.mode("errorifexists").parquet(staged_path)
+    with _step("stage routed rows", version):
+        pull_rows.routed.write.mode("errorifexists").parquet(staged_path)
     routed = spark.read.parquet(staged_path)
 
-    raw_rows = pull_rows.raw.count()
-    acct = routed.agg(
-        F.count(F.lit(1)).alias("groups"),
-        F.coalesce(F.sum("copies"), F.lit(0)).alias("copies"),
-        F.count_if(F.col("reject_reason").isNull()).alias("kept"),
-    ).first()
+    with _step("reconcile", version):
+        raw_rows = pull_rows.raw.count()
+        acct = routed.agg(
+            F.count(F.lit(1)).alias("groups"),
+            F.coalesce(F.sum("copies"), F.lit(0)).alias("copies"),
+            F.count_if(F.col("reject_reason").isNull()).alias("kept"),
+        ).first()
     quarantined = acct["groups"] - acct["kept"]
     duplicates = acct["copies"] - acct["groups"]
     if acct["kept"] + quarantined + duplicates != raw_rows:
@@ -128,16 +142,20 @@ def publish_pull(
     sent = {}
     for name in PUBLISH_ORDER:
         table = conform(stamp(built[name], name, run_ts), WAREHOUSE_TABLES[name])
-        sent[name] = store.write_table(version, name, table)
+        with _step(f"write {name}", version):
+            sent[name] = store.write_table(version, name, table)
 
     written = {name: spark.read.parquet(store.table_path(version, name)) for name in PUBLISH_ORDER}
-    require_ok(spark, warehouse_gates(written), "warehouse gates")
+    with _step("gates", version):
+        require_ok(spark, warehouse_gates(written), "warehouse gates")
 
-    stored = store.stored_counts(version, PUBLISH_ORDER)
+    with _step("verify", version):
+        stored = store.stored_counts(version, PUBLISH_ORDER)
     if stored != sent:
         raise GateError(f"stored row counts {stored} differ from rows sent {sent}")
 
-    store.commit(version, stored, dt.datetime.now(dt.timezone.utc))
+    with _step("commit", version):
+        store.commit(version, stored, dt.datetime.now(dt.timezone.utc))
     return spark.createDataFrame(
         [(name, stored[name]) for name in PUBLISH_ORDER], "table_name string, row_count bigint"
     )

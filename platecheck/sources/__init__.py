@@ -7,6 +7,7 @@ from platecheck.sources.snapshots import (
     named_pull,
     pull,
     read_feed,
+    read_snapshots,
     write_raw_snapshot,
 )
 from platecheck.sources.tables import read_table, table_path
@@ -18,6 +19,7 @@ __all__ = [
     "named_pull",
     "pull",
     "read_feed",
+    "read_snapshots",
     "read_table",
     "table_path",
     "write_raw_snapshot",

@@ -30,6 +30,16 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, FEED_TABLE)
 
 
+def read_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Every pull stored under ``root`` by :func:`write_raw_snapshot`.
+
+    Partition discovery would type ``load_date`` as a date; it is kept as
+    ``yyyy-MM-dd`` text like the rest of the raw layer.  Filters on it still
+    prune folders, because they reference the partition column only.
+    """
+    return spark.read.parquet(root).withColumn(LOAD_DATE, F.date_format(F.col(LOAD_DATE), "yyyy-MM-dd"))
+
+
 def load_dates(feed: DataFrame, limit: int | None = None) -> list[str]:
     """Distinct pull dates, newest first (only the small key column is read)."""
     dates = feed.select(LOAD_DATE).where(F.col(LOAD_DATE).isNotNull()).distinct()
