@@ -294,3 +294,83 @@ counts AS (
 )
 SELECT column_name, CAST((2000 * nulls + n) // (2 * n) AS DOUBLE) / 10 AS null_pct
 FROM counts ORDER BY null_pct DESC, column_name"""
+
+
+def _pull_cte(load_date_sql: str) -> str:
+    return f"""
+pull AS (
+    SELECT * FROM inspection_feed WHERE load_date = {load_date_sql}
+)"""
+
+
+def _routed_ctes(load_date_sql: str) -> str:
+    return ROUTED_CTES.replace(LATEST_PULL_CTE, _pull_cte(load_date_sql), 1)
+
+
+_TABLE_COUNTS = """
+SELECT 'dim_restaurant' AS table_name, CAST(count(DISTINCT camis) AS BIGINT) AS row_count FROM kept
+UNION ALL SELECT 'fct_inspection', CAST(count(*) AS BIGINT) FROM (
+    SELECT DISTINCT camis, CAST(inspection_date AS DATE), inspection_program, inspection_type FROM kept)
+UNION ALL SELECT 'fct_violation', CAST(count(*) FILTER (WHERE violation_code IS NOT NULL) AS BIGINT) FROM kept
+UNION ALL SELECT 'quarantine', CAST(count(*) FILTER (WHERE reject_reason IS NOT NULL) AS BIGINT) FROM routed"""
+
+DAILY_WAREHOUSE_REFRESH_SQL = f"{ROUTED_CTES}{_TABLE_COUNTS}"
+
+REPLAY_SNAPSHOT_SQL = f"{_routed_ctes(chr(39) + '2026-08-31' + chr(39))}{_TABLE_COUNTS}"
+
+_DIM_ATTRS = ["dba", "boro", "building", "street", "zipcode", "phone", "cuisine_description", "latitude", "longitude"]
+
+COMPARE_BUILD_TO_PUBLISHED_SQL = f"""{ROUTED_CTES},
+new_dim AS (
+    SELECT camis, dba, boro, building, street, zipcode, phone, cuisine_description,
+           CAST(latitude AS DECIMAL(9, 6)) AS latitude, CAST(longitude AS DECIMAL(9, 6)) AS longitude
+    FROM (
+        SELECT *, row_number() OVER (PARTITION BY camis
+            ORDER BY CAST(inspection_date AS DATE) DESC NULLS LAST, _row_id DESC) AS rn
+        FROM kept
+    ) WHERE rn = 1
+), j AS (
+    SELECT coalesce(n.camis, o.camis) AS camis, n.camis AS n_camis, o.camis AS o_camis,
+           list_filter([{", ".join(f"CASE WHEN n.{c} IS DISTINCT FROM o.{c} THEN '{c}' END" for c in _DIM_ATTRS)}],
+                       lambda x: x IS NOT NULL) AS diff
+    FROM new_dim n FULL OUTER JOIN published_restaurant o ON n.camis = o.camis
+)
+SELECT camis,
+       CASE WHEN o_camis IS NULL THEN 'added' WHEN n_camis IS NULL THEN 'dropped'
+            WHEN len(diff) > 0 THEN 'changed' ELSE 'unchanged' END AS status,
+       CASE WHEN o_camis IS NOT NULL AND n_camis IS NOT NULL THEN diff ELSE []::VARCHAR[] END AS changed_columns
+FROM j"""
+
+UPSERT_PUBLISHED_INSPECTIONS_SQL = f"""{ROUTED_CTES},
+firsts AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY camis, CAST(inspection_date AS DATE), inspection_program, inspection_type
+        ORDER BY _row_id) AS rn
+    FROM kept
+), new AS (
+    SELECT row_number() OVER (ORDER BY _row_id) AS inspection_id, camis,
+           CAST(inspection_date AS DATE) AS inspection_date, inspection_program, inspection_type, action,
+           CAST(score AS DECIMAL(5, 1)) AS score, grade, CAST(grade_date AS DATE) AS grade_date,
+           is_closed, is_uninspected
+    FROM firsts WHERE rn = 1
+), top AS (SELECT coalesce(max(inspection_id), 0) AS max_old FROM published_inspection)
+SELECT CAST(CASE WHEN n.camis IS NOT NULL AND o.inspection_id IS NOT NULL THEN o.inspection_id
+                 WHEN n.camis IS NOT NULL THEN top.max_old + n.inspection_id
+                 ELSE o.inspection_id END AS BIGINT) AS inspection_id,
+       CASE WHEN n.camis IS NOT NULL THEN n.camis ELSE o.camis END AS camis,
+       CASE WHEN n.camis IS NOT NULL THEN n.inspection_date ELSE o.inspection_date END AS inspection_date,
+       CASE WHEN n.camis IS NOT NULL THEN n.inspection_program ELSE o.inspection_program END AS inspection_program,
+       CASE WHEN n.camis IS NOT NULL THEN n.inspection_type ELSE o.inspection_type END AS inspection_type,
+       CASE WHEN n.camis IS NOT NULL THEN n.action ELSE o.action END AS action,
+       CASE WHEN n.camis IS NOT NULL THEN n.score ELSE o.score END AS score,
+       CASE WHEN n.camis IS NOT NULL THEN n.grade ELSE o.grade END AS grade,
+       CASE WHEN n.camis IS NOT NULL THEN n.grade_date ELSE o.grade_date END AS grade_date,
+       CASE WHEN n.camis IS NOT NULL THEN n.is_closed ELSE o.is_closed END AS is_closed,
+       CASE WHEN n.camis IS NOT NULL THEN n.is_uninspected ELSE o.is_uninspected END AS is_uninspected,
+       CASE WHEN n.camis IS NOT NULL THEN 'new' ELSE 'old' END AS source
+FROM new n
+FULL OUTER JOIN published_inspection o
+  ON n.camis IS NOT DISTINCT FROM o.camis AND n.inspection_date IS NOT DISTINCT FROM o.inspection_date
+ AND n.inspection_program IS NOT DISTINCT FROM o.inspection_program
+ AND n.inspection_type IS NOT DISTINCT FROM o.inspection_type
+CROSS JOIN top"""

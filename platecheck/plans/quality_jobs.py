@@ -200,3 +200,64 @@ def check_column_constraints(spark: SparkSession, data_dir: str, enforce: bool =
     counted per table and constraint; raises when any is broken."""
     report = column_constraint_checks(spark, data_dir)
     return require_ok(spark, report, "column constraints") if enforce else report
+
+
+CHECK_GRAIN_UNIQUENESS_SQL = """
+WITH r AS (SELECT camis, count(*) AS n FROM published_restaurant GROUP BY camis),
+i AS (SELECT count(*) AS n FROM published_inspection
+      GROUP BY camis, inspection_date, inspection_program, inspection_type)
+SELECT 'published_restaurant' AS table_name, CAST(count(*) FILTER (WHERE n > 1) AS BIGINT) AS duplicate_keys,
+       CAST(coalesce(sum(n - 1), 0) AS BIGINT) AS excess_rows, count(*) FILTER (WHERE n > 1) = 0 AS ok FROM r
+UNION ALL
+SELECT 'published_inspection', CAST(count(*) FILTER (WHERE n > 1) AS BIGINT),
+       CAST(coalesce(sum(n - 1), 0) AS BIGINT), count(*) FILTER (WHERE n > 1) = 0 FROM i
+"""
+
+CHECK_REFERENTIAL_INTEGRITY_SQL = """
+WITH o AS (
+    SELECT 'published_inspection' AS table_name, camis FROM published_inspection f
+    WHERE NOT EXISTS (SELECT 1 FROM published_restaurant r WHERE r.camis = f.camis)
+    UNION ALL
+    SELECT 'published_violation', camis FROM published_violation f
+    WHERE NOT EXISTS (SELECT 1 FROM published_restaurant r WHERE r.camis = f.camis)
+), t AS (SELECT 'published_inspection' AS table_name UNION ALL SELECT 'published_violation')
+SELECT t.table_name, CAST(count(o.table_name) AS BIGINT) AS orphan_rows,
+       CAST(count(DISTINCT o.camis) AS BIGINT) AS orphan_ids, count(o.table_name) = 0 AS ok
+FROM t LEFT JOIN o ON o.table_name = t.table_name GROUP BY t.table_name
+"""
+
+
+def _constraint_rows(table: str, checks: list[tuple[str, str]]) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{table}' AS table_name, '{name}' AS constraint_name, "
+        f"CAST(count(*) FILTER (WHERE {pred}) AS BIGINT) AS violations FROM {table}"
+        for name, pred in checks
+    )
+
+
+def _nn(cols: list[str]) -> list[tuple[str, str]]:
+    return [(f"{c}_not_null", f"{c} IS NULL") for c in cols]
+
+
+def _len(limits: dict[str, int]) -> list[tuple[str, str]]:
+    return [(f"{c}_length", f"coalesce(length({c}) > {n}, false)") for c, n in limits.items()]
+
+
+CHECK_COLUMN_CONSTRAINTS_SQL = f"""
+WITH c AS (
+    {_constraint_rows("published_restaurant", _nn(["camis", "loaded_at"])
+                      + _len({"camis": 12, "boro": 20, "building": 50, "zipcode": 5, "phone": 12}))}
+    UNION ALL
+    {_constraint_rows("published_inspection", _nn(["inspection_id", "camis", "is_uninspected", "loaded_at"])
+                      + _len({"camis": 12, "grade": 1})
+                      + [("score_non_negative", "coalesce(score < 0, false)"),
+                         ("grade_valid", "grade IS NOT NULL AND grade NOT IN ('A', 'B', 'C', 'N', 'P', 'Z')")])}
+    UNION ALL
+    {_constraint_rows("published_violation", _nn(["violation_id", "camis", "violation_code", "loaded_at"])
+                      + _len({"camis": 12, "violation_code": 10, "critical_flag": 20})
+                      + [("critical_flag_valid",
+                          "critical_flag IS NOT NULL AND critical_flag NOT IN "
+                          "('Critical', 'Not Critical', 'Not Applicable')")])}
+)
+SELECT table_name, constraint_name, violations, violations = 0 AS ok FROM c
+"""
