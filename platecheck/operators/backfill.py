@@ -24,7 +24,9 @@ def first_non_null_by_group(df: DataFrame, key: str, order_col: str, cols: list[
     return df.where(F.col(key).isNotNull()).groupBy(key).agg(*firsts)
 
 
-def backfill_from_group(df: DataFrame, key: str, order_col: str, cols: list[str]) -> DataFrame:
+def backfill_from_group(
+    df: DataFrame, key: str, order_col: str, cols: list[str], donors_from: DataFrame | None = None
+) -> DataFrame:
     """Fill NULLs in ``cols`` with the group's first non-null value.
 
     Groups are rows with equal, non-null ``key``; the donor is the row with
@@ -34,8 +36,14 @@ def backfill_from_group(df: DataFrame, key: str, order_col: str, cols: list[str]
     The donors table has one row per key.  The left join lets adaptive query
     execution choose at run time: a broadcast when the measured donors table
     is small, else a sort-merge join whose hot-key partitions are split.
+
+    ``donors_from`` may name a cheaper frame with the same first values per
+    key - for example the raw rows before exact copies were collapsed, which
+    holds the same first value per key (a copy's representative carries the
+    same values and the least ``order_col`` of its copies) and needs only the
+    key, order and filled columns.
     """
-    donors = first_non_null_by_group(df, key, order_col, cols)
+    donors = first_non_null_by_group(df if donors_from is None else donors_from, key, order_col, cols)
     joined = df.join(donors, on=key, how="left")
     filled = joined.withColumns({c: F.coalesce(F.col(c), F.col(f"_first_{c}")) for c in cols})
     return filled.drop(*[f"_first_{c}" for c in cols]).select(*df.columns)

@@ -220,6 +220,12 @@ def clean_values(df: DataFrame) -> DataFrame:
     return stage2.select(*extra, *ordered)
 
 
-def clean_rows(df: DataFrame, order_col: str = ROW_ID) -> DataFrame:
-    """All cleaning rules, including the name and zip backfill by restaurant."""
-    return backfill_from_group(clean_values(df), "camis", order_col, ["dba", "zipcode"])
+def clean_rows(df: DataFrame, order_col: str = ROW_ID, donor_rows: DataFrame | None = None) -> DataFrame:
+    """All cleaning rules, including the name and zip backfill by restaurant.
+
+    ``donor_rows`` (raw rows) may supply the backfill values instead of
+    ``df``: for deduplicated input, the raw pull gives the same first values
+    and only its id, name and zip columns are read.
+    """
+    donors = None if donor_rows is None else clean_values(donor_rows)
+    return backfill_from_group(clean_values(df), "camis", order_col, ["dba", "zipcode"], donors)

@@ -47,8 +47,12 @@ class PullRows:
 
     @cached_property
     def cleaned(self) -> DataFrame:
-        """Deduplicated rows after every cleaning rule (before quarantine)."""
-        return cleaning.clean_rows(self.deduplicated)
+        """Deduplicated rows after every cleaning rule (before quarantine).
+
+        Backfill donors come from the raw pull (same first values, four
+        columns read) so the wide deduplication runs once.
+        """
+        return cleaning.clean_rows(self.deduplicated, donor_rows=self.structured)
 
     @cached_property
     def routed(self) -> DataFrame:
