@@ -24,6 +24,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import time
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -139,11 +140,12 @@ def publish_pull(
         "fct_violation": model.build_fct_violation(kept, bounds),
         "quarantine": quarantine_records(rejected, bounds),
     }
-    sent = {}
-    for name in PUBLISH_ORDER:
-        table = conform(stamp(built[name], name, run_ts), WAREHOUSE_TABLES[name])
-        with _step(f"write {name}", version):
-            sent[name] = store.write_table(version, name, table)
+    tables = {name: conform(stamp(built[name], name, run_ts), WAREHOUSE_TABLES[name]) for name in PUBLISH_ORDER}
+    # The four writes are independent jobs; submitting them together lets
+    # the scheduler fill the cluster instead of running them one by one.
+    with _step("write tables", version), ThreadPoolExecutor(max_workers=len(PUBLISH_ORDER)) as pool:
+        futures = {name: pool.submit(store.write_table, version, name, tables[name]) for name in PUBLISH_ORDER}
+        sent = {name: f.result() for name, f in futures.items()}
 
     written = {name: spark.read.parquet(store.table_path(version, name)) for name in PUBLISH_ORDER}
     with _step("gates", version):

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -87,8 +88,12 @@ class VersionedWarehouse:
         return int(sent.get["rows"])
 
     def stored_counts(self, version: str, names: list[str]) -> dict[str, int]:
-        """Row counts read back from storage."""
-        return {n: self.spark.read.parquet(self.table_path(version, n)).count() for n in names}
+        """Row counts read back from storage (one small job per table, run
+        together)."""
+        with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
+            futures = {n: pool.submit(lambda n=n: self.spark.read.parquet(self.table_path(version, n)).count())
+                       for n in names}
+            return {n: f.result() for n, f in futures.items()}
 
     def commit(self, version: str, counts: dict[str, int], committed_at: dt.datetime) -> None:
         """Make ``version`` visible by writing its commit record."""
