@@ -374,3 +374,23 @@ FULL OUTER JOIN published_inspection o
  AND n.inspection_program IS NOT DISTINCT FROM o.inspection_program
  AND n.inspection_type IS NOT DISTINCT FROM o.inspection_type
 CROSS JOIN top"""
+
+_TS_JSON = "strftime({0}, '%Y-%m-%dT%H:%M:%S.%g')"
+_JSON_FIELDS = [
+    "camis", "dba", "boro", "building", "street", "zipcode", "phone", "cuisine_description",
+    ("inspection_date", _TS_JSON.format("inspection_date")), "is_uninspected", "inspection_program",
+    "inspection_type", "action", "is_closed", "score", "grade",
+    ("grade_date", _TS_JSON.format("grade_date")), ("record_date", _TS_JSON.format("record_date")),
+    "violation_code", "violation_description", "critical_flag", "is_critical", "latitude", "longitude",
+    "community_board", "council_district", "census_tract", "bin", "bbl", "nta",
+    ("_loaded_at", "strftime(timezone('UTC', _loaded_at), '%Y-%m-%dT%H:%M:%S.%gZ')"), "load_date", "reject_reason",
+]
+_JSON_STRUCT = ", ".join(f"{f} := {f}" if isinstance(f, str) else f"{f[0]} := {f[1]}" for f in _JSON_FIELDS)
+
+QUARANTINE_RECORDS_SQL = f"""{ROUTED_CTES}
+SELECT CAST(row_number() OVER (ORDER BY _row_id) AS BIGINT) AS quarantine_id, _row_id AS source_row_id, camis, dba,
+       CASE WHEN inspection_date = date_trunc('day', inspection_date) THEN strftime(inspection_date, '%Y-%m-%d')
+            ELSE strftime(inspection_date, '%Y-%m-%d %H:%M:%S') END AS inspection_date,
+       reject_reason,
+       CAST(to_json(struct_pack({_JSON_STRUCT})) AS VARCHAR) AS raw_record
+FROM routed WHERE reject_reason IS NOT NULL"""
