@@ -394,3 +394,12 @@ SELECT CAST(row_number() OVER (ORDER BY _row_id) AS BIGINT) AS quarantine_id, _r
        reject_reason,
        CAST(to_json(struct_pack({_JSON_STRUCT})) AS VARCHAR) AS raw_record
 FROM routed WHERE reject_reason IS NOT NULL"""
+
+STREAMING_PULL_MONITOR_SQL = f"""WITH src AS (SELECT * FROM inspection_feed),
+vals AS ({CLEAN_VALUES_SELECT})
+SELECT load_date, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE camis IS NULL) AS BIGINT) AS invalid_camis,
+       CAST(count(*) FILTER (WHERE inspection_date IS NULL AND NOT is_uninspected) AS BIGINT) AS bad_dates,
+       CAST(count(DISTINCT camis) AS BIGINT) AS restaurants,
+       timezone('UTC', min(_loaded_at)) AS loaded_at
+FROM vals GROUP BY load_date"""
