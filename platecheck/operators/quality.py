@@ -80,15 +80,17 @@ def grain_report(table: DataFrame, table_name: str, key: list[str]) -> DataFrame
 def orphan_report(fact: DataFrame, table_name: str, dim: DataFrame) -> DataFrame:
     """Fact rows whose camis is in no dimension row (NULL is an orphan).
 
-    A left-anti join: hash-partitioned on camis, or broadcast when adaptive
-    execution measures the dimension's keys as small.
+    Fact rows are first counted per camis (partial aggregation, so a
+    restaurant with a huge share of rows is one row per task), then the
+    per-restaurant counts are left-anti joined to the dimension's keys.
     """
     keys = dim.select("camis").where(F.col("camis").isNotNull()).distinct()
-    orphans = fact.select("camis").join(keys, "camis", "left_anti")
+    per_id = fact.groupBy("camis").agg(F.count(F.lit(1)).alias("_n"))
+    orphans = per_id.join(keys, "camis", "left_anti")
     return orphans.agg(
         F.lit(table_name).alias("table_name"),
-        F.count(F.lit(1)).cast("long").alias("orphan_rows"),
-        F.count_distinct("camis").cast("long").alias("orphan_ids"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("orphan_rows"),
+        F.count("camis").cast("long").alias("orphan_ids"),
     ).withColumn("ok", F.col("orphan_rows") == 0)
 
 
