@@ -52,12 +52,6 @@ def squish(c: Column | str) -> Column:
     return F.when(collapsed != F.lit(""), collapsed)
 
 
-def nullif_empty(c: Column | str) -> Column:
-    """'' becomes NULL."""
-    c = _col(c)
-    return F.when(c != F.lit(""), c)
-
-
 def full_match(c: Column | str, pattern: str) -> Column:
     """True when the whole text matches ``pattern``; NULL for NULL input.
 

@@ -29,10 +29,6 @@ from platecheck.schemas import (
 )
 
 
-def _c(name: str) -> Column:
-    return F.col(name)
-
-
 def camis(raw: Column) -> Column:
     """Restaurant id: stripped text of one or more ASCII digits, else NULL."""
     s = strip(raw)

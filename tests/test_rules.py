@@ -11,6 +11,7 @@ from platecheck.functions.rounding import rounded_ratio
 from platecheck.functions.text import squish, strip
 from platecheck.operators import cleaning, structure
 from platecheck.operators.quarantine import route
+from platecheck.plans.pipeline import PullRows
 from tests.feed_builder import feed, iso
 
 
@@ -190,3 +191,27 @@ def test_rounding_half_away_from_zero(spark):
     df = spark.createDataFrame([(1, 8), (1, 3), (2, 3), (1000, 20001), (0, 0), (-1, 8)], "n long, d long")
     got = [r.p for r in df.select(rounded_ratio(F.col("n"), F.col("d"), 1).alias("p")).collect()]
     assert got == [12.5, 33.3, 66.7, 5.0, None, -12.5]
+
+
+def test_column_rules_agree_with_pull_projection(spark, odd_dir):
+    raw = PullRows.latest(spark, odd_dir).structured
+    r = {c: F.col(c) for c in raw.columns}
+    lat, lon = cleaning.coordinates(r["latitude"], r["longitude"])
+    date, uninspected = cleaning.inspection_date(r["inspection_date"])
+    program, kind = cleaning.split_inspection_type(r["inspection_type"])
+    act, closed = cleaning.action(r["action"])
+    flag, critical = cleaning.critical_flag(r["critical_flag"])
+    per_rule = raw.select(
+        "_row_id",
+        cleaning.camis(r["camis"]).alias("camis"), cleaning.upper_name(r["dba"]).alias("dba"),
+        cleaning.boro(r["boro"]).alias("boro"), cleaning.upper_name(r["street"]).alias("street"),
+        cleaning.zipcode(r["zipcode"]).alias("zipcode"), cleaning.phone(r["phone"]).alias("phone"),
+        lat.alias("latitude"), lon.alias("longitude"), cleaning.geography_code(r["bbl"]).alias("bbl"),
+        date.alias("inspection_date"), uninspected.alias("is_uninspected"),
+        program.alias("inspection_program"), kind.alias("inspection_type"),
+        act.alias("action"), closed.alias("is_closed"), cleaning.score(r["score"]).alias("score"),
+        cleaning.grade(r["grade"]).alias("grade"), flag.alias("critical_flag"), critical.alias("is_critical"),
+    )
+    staged = cleaning.clean_values(raw).select(*per_rule.columns)
+    assert per_rule.exceptAll(staged).count() == 0
+    assert staged.exceptAll(per_rule).count() == 0
