@@ -71,11 +71,16 @@ ORDER BY boro DESC
 def grades_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     """A, B and C counts and the share of A per borough, a restaurant
     counting under its current borough; ordered by borough descending."""
-    graded = _inspections(spark, data_dir).where(F.col("grade").isin(LETTER_GRADES))
+    return grades_by_borough_of(_inspections(spark, data_dir), _restaurants(spark, data_dir))
+
+
+def grades_by_borough_of(inspections: DataFrame, restaurants: DataFrame) -> DataFrame:
+    """Grades by borough over any inspection fact and restaurant dimension."""
+    graded = inspections.where(F.col("grade").isin(LETTER_GRADES))
     per_camis = graded.groupBy("camis").agg(
         *[F.count_if(F.col("grade") == g).alias(f"n_{g}") for g in LETTER_GRADES]
     )
-    boros = _restaurants(spark, data_dir).where(F.col("boro").isNotNull()).select("camis", "boro")
+    boros = restaurants.where(F.col("boro").isNotNull()).select("camis", "boro")
     per_boro = per_camis.join(boros, "camis").groupBy("boro").agg(
         *[F.sum(f"n_{g}").cast("long").alias(f"grade_{g.lower()}") for g in LETTER_GRADES]
     )

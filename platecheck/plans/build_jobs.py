@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from platecheck.operators import cleaning, model
 from platecheck.operators.quarantine import rejected, route
 from platecheck.operators.quality import GateError, one_row, require_ok
+from platecheck.plans.analytics import grades_by_borough_of
 from platecheck.plans.pipeline import PullRows
 from platecheck.schemas import ROW_ID
 
@@ -44,6 +45,15 @@ def build_fct_violation(spark: SparkSession, data_dir: str) -> DataFrame:
     return PullRows.latest(spark, data_dir).fct_violation()
 
 
+def pull_grades_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grades by borough of the newest pull before it is published: the
+    dirty feed deduplicated, cleaned, routed and modelled, then the A, B and
+    C counts per current borough.  Lets a refresh be previewed end to end."""
+    p = PullRows.latest(spark, data_dir)
+    kept_rows = p.kept
+    return grades_by_borough_of(model.first_inspection_rows(kept_rows), model.build_dim_restaurant(kept_rows))
+
+
 def reconciliation(pull_rows: PullRows) -> DataFrame:
     """One row: raw rows counted directly, duplicates, quarantined, kept, ok."""
     raw = pull_rows.raw.agg(F.count(F.lit(1)).alias("raw_rows"))

@@ -403,3 +403,26 @@ SELECT load_date, CAST(count(*) AS BIGINT) AS rows,
        CAST(count(DISTINCT camis) AS BIGINT) AS restaurants,
        timezone('UTC', min(_loaded_at)) AS loaded_at
 FROM vals GROUP BY load_date"""
+
+PULL_GRADES_BY_BOROUGH_SQL = f"""{ROUTED_CTES},
+insp AS (
+    SELECT DISTINCT ON (camis, CAST(inspection_date AS DATE), inspection_program, inspection_type) camis, grade
+    FROM kept ORDER BY camis, CAST(inspection_date AS DATE), inspection_program, inspection_type, _row_id
+), dim AS (
+    SELECT camis, boro FROM (
+        SELECT camis, boro, row_number() OVER (PARTITION BY camis
+            ORDER BY CAST(inspection_date AS DATE) DESC NULLS LAST, _row_id DESC) AS rn
+        FROM kept
+    ) WHERE rn = 1
+), per_boro AS (
+    SELECT d.boro, CAST(count(*) FILTER (WHERE i.grade = 'A') AS BIGINT) AS grade_a,
+           CAST(count(*) FILTER (WHERE i.grade = 'B') AS BIGINT) AS grade_b,
+           CAST(count(*) FILTER (WHERE i.grade = 'C') AS BIGINT) AS grade_c
+    FROM insp i JOIN dim d ON d.camis = i.camis
+    WHERE i.grade IN ('A', 'B', 'C') AND d.boro IS NOT NULL
+    GROUP BY d.boro
+)
+SELECT boro, grade_a, grade_b, grade_c, grade_a + grade_b + grade_c AS graded_inspections,
+       CAST((2000 * grade_a + (grade_a + grade_b + grade_c)) // (2 * (grade_a + grade_b + grade_c)) AS DOUBLE) / 10
+           AS pct_a
+FROM per_boro ORDER BY boro DESC"""
