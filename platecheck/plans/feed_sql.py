@@ -316,7 +316,7 @@ UNION ALL SELECT 'quarantine', CAST(count(*) FILTER (WHERE reject_reason IS NOT
 
 DAILY_WAREHOUSE_REFRESH_SQL = f"{ROUTED_CTES}{_TABLE_COUNTS}"
 
-REPLAY_SNAPSHOT_SQL = f"{_routed_ctes(chr(39) + '2026-08-31' + chr(39))}{_TABLE_COUNTS}"
+REPLAY_SNAPSHOT_SQL = _routed_ctes("'2026-08-31'") + _TABLE_COUNTS
 
 _DIM_ATTRS = ["dba", "boro", "building", "street", "zipcode", "phone", "cuisine_description", "latitude", "longitude"]
 

@@ -5,9 +5,10 @@ Steps, each a Spark job:
 
 1. Read only the pull's partition (literal ``load_date`` filter).
 2. Normalise, drop nested columns, deduplicate exactly, clean, backfill and
-   route rows; the routed rows are written once into the new version's
-   folder, which cuts the lineage (a lost executor recomputes from that
-   file, not from the raw pull) and feeds all four builders.
+   route rows; the routed rows are written once into the session's shared
+   checkpoint folder (``spark.checkpoint.dir``), which cuts the lineage (a
+   lost executor recomputes from that file, not from the raw pull) and feeds
+   all four builders.
 3. Gate: every raw row (counted independently) must be kept, quarantined or
    a duplicate.
 4. Build the four tables, stamp them with one load time and cast them to the
@@ -36,6 +37,7 @@ from platecheck.operators.quality import GateError, require_ok
 from platecheck.operators.quarantine import quarantine_records
 from platecheck.plans.pipeline import PullRows
 from platecheck.schemas import INSPECTION_KEY, LENGTH_LIMITS, NOT_NULL, VALID_FLAGS, VALID_GRADES, WAREHOUSE_TABLES
+from platecheck.sinks.shared import shared_work_dir
 from platecheck.sinks.versioned import VersionedWarehouse, default_root, new_version_id
 
 PUBLISH_ORDER = ["dim_restaurant", "fct_inspection", "fct_violation", "quarantine"]
@@ -111,7 +113,7 @@ def publish_pull(
     store = VersionedWarehouse(spark, root or default_root(spark))
     version = new_version_id(run_ts, pull_rows.load_date)
 
-    staged_path = f"{store.version_path(version)}/_routed"
+    staged_path = f"{shared_work_dir(spark)}/refresh/{version}/routed"
     with _step("stage routed rows", version):
         pull_rows.routed.write.mode("errorifexists").parquet(staged_path)
     routed = spark.read.parquet(staged_path)

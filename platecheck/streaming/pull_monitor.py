@@ -22,14 +22,7 @@ from pyspark.sql import functions as F
 
 from platecheck.operators import cleaning
 from platecheck.schemas import FEED_SCHEMA, LOAD_DATE, LOADED_AT
-
-
-def shared_work_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``)."""
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not configured:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for streaming checkpoints")
-    return configured.rstrip("/")
+from platecheck.sinks.shared import shared_work_dir
 
 
 def feed_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet") -> DataFrame:
