@@ -98,13 +98,13 @@ def test_violation_fact(spark, hand_dir):
 
 
 def test_analyses_on_published(spark, published_dir):
-    a1 = [tuple(r) for r in analytics.grades_by_borough(spark, published_dir).collect()]
-    assert a1 == [("Queens", 1, 1, 0, 2, 50.0), ("Bronx", 0, 0, 1, 1, 0.0)]
-    a2 = [tuple(r) for r in analytics.top_critical_violations(spark, published_dir).collect()]
-    assert a2 == [("02G", None, 2, 66.67), ("04L", None, 1, 33.33)]
+    by_borough = [tuple(r) for r in analytics.grades_by_borough(spark, published_dir).collect()]
+    assert by_borough == [("Queens", 1, 1, 0, 2, 50.0), ("Bronx", 0, 0, 1, 1, 0.0)]
+    critical = [tuple(r) for r in analytics.top_critical_violations(spark, published_dir).collect()]
+    assert critical == [("02G", None, 2, 66.67), ("04L", None, 1, 33.33)]
     assert analytics.score_by_cuisine(spark, published_dir).count() == 0
-    a4 = [tuple(r) for r in analytics.grade_recovery(spark, published_dir).collect()]
-    assert a4 == [("B", 1, 1, 100.0), ("C", 0, 0, None)]
+    recovery = [tuple(r) for r in analytics.grade_recovery(spark, published_dir).collect()]
+    assert recovery == [("B", 1, 1, 100.0), ("C", 0, 0, None)]
 
 
 def test_score_by_cuisine_threshold_and_limit(spark, tmp_path):
