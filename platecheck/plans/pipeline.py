@@ -8,15 +8,16 @@ prunes whatever a job does not select.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from platecheck.operators import cleaning, model, quarantine, structure
 from platecheck.operators.sequence import value_range
-from platecheck.schemas import ROW_ID
-from platecheck.sources.snapshots import latest_pull, named_pull, read_feed
+from platecheck.schemas import LOAD_DATE, ROW_ID
+from platecheck.sources.snapshots import NoPullError, named_pull, pull, read_feed
 
 
 @dataclass
@@ -25,11 +26,20 @@ class PullRows:
 
     raw: DataFrame
     load_date: str
+    bounds: tuple[int, int] | None = field(default=None, repr=False)
 
     @classmethod
     def latest(cls, spark: SparkSession, data_dir: str) -> "PullRows":
-        raw, d = latest_pull(read_feed(spark, data_dir))
-        return cls(raw, d)
+        """The newest pull.  One small job reads the newest ``load_date`` and
+        a ``_row_id`` range covering every pull (a superset is all the id
+        numbering needs), from two narrow columns."""
+        feed = read_feed(spark, data_dir)
+        stats = feed.agg(
+            F.max(LOAD_DATE).alias("d"), F.min(ROW_ID).alias("lo"), F.max(ROW_ID).alias("hi")
+        ).first()
+        if stats["d"] is None:
+            raise NoPullError("the feed holds no pull")
+        return cls(pull(feed, stats["d"]), stats["d"], (int(stats["lo"]), int(stats["hi"])))
 
     @classmethod
     def named(cls, spark: SparkSession, data_dir: str, load_date: str) -> "PullRows":
@@ -69,8 +79,9 @@ class PullRows:
 
     @cached_property
     def row_id_bounds(self) -> tuple[int, int] | None:
-        """(min, max) ``_row_id`` of the pull, read from that column alone."""
-        return value_range(self.raw.select(ROW_ID), ROW_ID)
+        """(min, max) covering the pull's ``_row_id`` values, read from that
+        column alone unless already known."""
+        return self.bounds if self.bounds is not None else value_range(self.raw.select(ROW_ID), ROW_ID)
 
     def dim_restaurant(self, kept_rows: DataFrame | None = None) -> DataFrame:
         return model.build_dim_restaurant(self.kept if kept_rows is None else kept_rows)
