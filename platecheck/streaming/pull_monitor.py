@@ -9,12 +9,17 @@ replayed, so output is exactly once), and the checkpoint records which
 files and batches are done, so a restarted query counts every row once.
 
 The per-pull summary is a batch aggregation over those outputs: for each
-key the row of its latest batch is its final state.
+key the row of its latest batch is its final state.  Each run also writes
+that latest-per-key table as a compaction tagged with the last batch it
+covers; the next run reads the newest compaction plus only the newer batch
+folders, so the summary's input tracks the number of restaurants, not the
+length of the stream's history.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -51,19 +56,28 @@ def per_restaurant_counts(stream: DataFrame) -> DataFrame:
     )
 
 
-def summarize(batches: DataFrame) -> DataFrame:
-    """Per pull: rows, invalid ids, bad dates, restaurants, first load stamp."""
+STATE_COLS = [LOAD_DATE, "camis", "rows", "bad_dates", "loaded_at", "batch_id"]
+
+
+def latest_per_key(batches: DataFrame) -> DataFrame:
+    """The newest state row of every (load_date, camis) key."""
     final = batches.groupBy(LOAD_DATE, "camis").agg(
-        F.max_by(F.struct("rows", "bad_dates", "loaded_at"), F.col("batch_id")).alias("_s")
+        F.max_by(F.struct("rows", "bad_dates", "loaded_at", "batch_id"), F.col("batch_id")).alias("_s")
     )
-    return final.groupBy(LOAD_DATE).agg(
-        F.sum("_s.rows").cast("long").alias("rows"),
-        F.coalesce(F.sum(F.when(F.col("camis").isNull(), F.col("_s.rows"))), F.lit(0)).cast("long").alias(
+    return final.select(LOAD_DATE, "camis", "_s.rows", "_s.bad_dates", "_s.loaded_at", "_s.batch_id")
+
+
+def summarize(state: DataFrame) -> DataFrame:
+    """Per pull: rows, invalid ids, bad dates, restaurants, first load stamp,
+    from one state row per (load_date, camis)."""
+    return state.groupBy(LOAD_DATE).agg(
+        F.sum("rows").cast("long").alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("camis").isNull(), F.col("rows"))), F.lit(0)).cast("long").alias(
             "invalid_camis"
         ),
-        F.sum("_s.bad_dates").cast("long").alias("bad_dates"),
+        F.sum("bad_dates").cast("long").alias("bad_dates"),
         F.count("camis").cast("long").alias("restaurants"),
-        F.min("_s.loaded_at").alias("loaded_at"),
+        F.min("loaded_at").alias("loaded_at"),
     )
 
 
@@ -95,7 +109,27 @@ def run_pull_monitor(
         batches = spark.read.parquet(out)
     except AnalysisException:
         return spark.createDataFrame([], SUMMARY_SCHEMA)
-    return summarize(batches)
+
+    compacted_root = f"{state_dir.rstrip('/')}/compacted"
+    covered, previous = -1, None
+    try:
+        compactions = spark.read.parquet(compacted_root)
+        # Only committed writes are visible; of several runs covering the
+        # same batch (identical rows), one is read.
+        pick = compactions.groupBy("upto", "run").count().orderBy(F.col("upto").desc(), "run").first()
+        covered = pick["upto"]
+        previous = compactions.where((F.col("upto") == F.lit(covered)) & (F.col("run") == F.lit(pick["run"])))
+        previous = previous.select(*STATE_COLS)
+    except AnalysisException:
+        pass
+    newer = batches.where(F.col("batch_id") > F.lit(covered)).select(*STATE_COLS)
+    last = newer.agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return summarize(previous) if previous is not None else spark.createDataFrame([], SUMMARY_SCHEMA)
+    state = latest_per_key(newer if previous is None else previous.unionByName(newer))
+    target = f"{compacted_root}/upto={last}/run=r{uuid.uuid4().hex}"
+    state.write.parquet(target)
+    return summarize(spark.read.parquet(target).select(*STATE_COLS))
 
 
 def streaming_pull_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
