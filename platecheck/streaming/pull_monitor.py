@@ -132,11 +132,15 @@ def run_pull_monitor(
     return summarize(spark.read.parquet(target).select(*STATE_COLS))
 
 
+# Version of the state folder layout (checkpoint, batches, compactions).
+# A new layout starts from a fresh checkpoint instead of reading old state.
+STATE_LAYOUT = "layout2"
+
+
 def streaming_pull_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pull monitor over the feed of ``data_dir``; its checkpoint lives in
-    the shared checkpoint folder, keyed by the source folder, so a rerun
-    resumes where the last run stopped."""
+    the shared checkpoint folder, keyed by the source folder and the state
+    layout, so a rerun resumes where the last run stopped."""
     key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
-    return run_pull_monitor(
-        spark, data_dir, f"{shared_work_dir(spark)}/pull_monitor/{key}", file_glob="inspection_feed*.parquet"
-    )
+    state_dir = f"{shared_work_dir(spark)}/pull_monitor/{STATE_LAYOUT}-{key}"
+    return run_pull_monitor(spark, data_dir, state_dir, file_glob="inspection_feed*.parquet")
