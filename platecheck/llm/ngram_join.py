@@ -161,18 +161,23 @@ def _possible(percent: int, x: str, y: str) -> Column:
     return (100 * F.least(n_x, n_y) >= percent * F.greatest(n_x, n_y)) & ((100 + percent) * rest >= percent * (n_x + n_y))
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) that are similar: suffix filter first, then the exact check."""
-    parts = sets.select("node", "parts")
+def _links(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) that are similar: suffix filter first, then the exact check.
+
+    Whole n-gram sets are built only for texts that occur in a pair.
+    """
+    pairs = staged(pairs.select("a", "b"), "pairs")
+    nodes = staged(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "nodes")
+    sets = staged(texts.join(nodes, "id").mapInArrow(partial(_sets, words), "node long, parts array<int>, grams binary"), "sets")
+    parts, grams = sets.select("node", "parts"), sets.select("node", "grams")
     apart = F.aggregate(F.zip_with("parts_a", "parts_b", lambda x, y: F.abs(x - y)), F.lit(0), lambda s, x: s + x)
     total = F.aggregate(F.concat("parts_a", "parts_b"), F.lit(0), lambda s, x: s + x)
     likely = staged(
         pairs.join(parts.toDF("a", "parts_a"), "a").join(parts.toDF("b", "parts_b"), "b")
         # |x| + |y| - |difference| is twice the overlap, of which the threshold asks a share.
         .where((total - apart) * (100 + percent) >= 2 * percent * total).select("a", "b"),
-        "pairs",
+        "likely",
     )
-    grams = sets.select("node", "grams")
     return staged(
         likely.join(grams.toDF("a", "grams_a"), "a").join(grams.toDF("b", "grams_b"), "b")
         .mapInArrow(partial(_verified, percent), "a long, b long"),
@@ -207,13 +212,6 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
         prefixes.repartition("gram", "spread").sortWithinPartitions("gram").mapInArrow(_shared, prefixes.schema).drop("spread"),
         "shared",
     )
-    nodes = staged(shared.select("node").distinct(), "nodes")
-    sets = staged(
-        own.join(nodes.withColumnRenamed("node", "id"), "id")
-        .mapInArrow(partial(_sets, words), "node long, parts array<int>, grams binary"),
-        "sets",
-    )
-
     # A node with few rare n-grams of its own ahead of a shared one differs little from the others.
     centre = shared.groupBy("gram").agg(F.min(F.struct("at", "node", "n")).alias("c")).select("gram", "c.*")
     partners = (
@@ -221,7 +219,7 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
         .groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b")).count()
         .groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
     )
-    links = _links(partners, sets, percent)
+    links = _links(partners, own, words, percent)
     grouped = connected_components(links)
 
     placed = staged(
@@ -234,7 +232,7 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
         rest.alias("x").join(placed.alias("y"), "gram").where("x.part <> y.part").where(_possible(percent, "x", "y"))
         .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
     )
-    groups = connected_components(links.union(_links(across, sets, percent)))
+    groups = connected_components(links.union(_links(across, own, words, percent)))
     return (
         members.join(groups, "node", "left")
         .select(F.col("id").alias(id_column), F.col("n").cast("long").alias("n_shingles"),
