@@ -17,16 +17,27 @@ from platecheck.llm.toxicity import score_severity, train_severity_model
 from platecheck.sources.tables import read_table
 
 
+def _where(found: DataFrame, docs: DataFrame, condition: str) -> DataFrame:
+    """The rows of ``docs`` in ``found``, whose columns they begin, that meet the condition.
+
+    The condition names added columns ``added_0`` and so on, whatever the
+    documents' own columns are called.
+    """
+    own = [f"own_{k}" for k in range(len(docs.columns))]
+    added = [f"added_{k}" for k in range(len(found.columns) - len(own))]
+    return found.toDF(*own, *added).where(condition).select(*own).toDF(*docs.columns)
+
+
 def keep_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without a word in any language of the corpus' labels."""
     found = identify_language(docs, train_language_model(docs), docs.columns)
-    return found.where(found.lang_pred != UNKNOWN).select(docs.columns)
+    return _where(found, docs, f"added_0 <> '{UNKNOWN}'")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that are likelier toxic than not."""
     found = score_severity(docs, train_severity_model(docs, read_table(spark, data_dir, "labels")), docs.columns)
-    return found.where("not toxic").select(docs.columns)
+    return _where(found, docs, "not added_1")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

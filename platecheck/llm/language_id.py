@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platecheck.llm.staging import staged
+from platecheck.llm.staging import add_from_text, staged
 
 LETTERS = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
@@ -58,29 +58,32 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+class Terms:
+    """Terms with a row of smoothed log shares, one for each language."""
+
+    def __init__(self, rows: list, languages: list[str], kind):
+        self.row = {term: k for k, term in enumerate(dict.fromkeys(r.term for r in rows))}
+        counts = np.zeros((len(self.row), len(languages)))
+        np.add.at(counts, ([self.row[r.term] for r in rows], [languages.index(r.lang) for r in rows]), [r.n for r in rows])
+        kinds = np.array([kind(term) for term in self.row], int)
+        totals = np.zeros((kinds.max(initial=0) + 1, len(languages)))
+        np.add.at(totals, kinds, counts)
+        # Shares are among all terms of the same kind.
+        self.logs = np.log((counts + 0.1) / (totals[kinds] + 0.1 * len(counts))).astype(np.float32)
+
+
 class LanguageModel:
     """Log frequencies of words and character n-grams by language."""
 
-    def __init__(self, languages: list[str], words: dict[str, np.ndarray], grams: dict[str, np.ndarray]):
+    def __init__(self, languages: list[str], words: Terms, grams: Terms):
         self.languages, self.words, self.grams = languages, words, grams
 
-    @staticmethod
-    def log_shares(rows: list, languages: list[str], kind) -> dict[str, np.ndarray]:
-        """Smoothed log share of each term among all terms of its kind, per language."""
-        place = {lang: i for i, lang in enumerate(languages)}
-        counts: dict[str, np.ndarray] = {}
-        totals: dict = {}
-        for lang, term, n in rows:
-            counts.setdefault(term, np.zeros(len(languages)))[place[lang]] += n
-            totals.setdefault(kind(term), np.zeros(len(languages)))[place[lang]] += n
-        return {t: np.log((n + 0.1) / (totals[kind(t)] + 0.1 * len(counts))) for t, n in counts.items()}
-
     def back_off(self, word: str) -> np.ndarray:
         """Mean log frequency of the word's longest known n-grams."""
         for size in range(min(LONGEST, len(word) + 2), 0, -1):
-            known = [self.grams[g] for g in _grams(word, size) if g in self.grams]
+            known = [self.grams.row[g] for g in _grams(word, size) if g in self.grams.row]
             if known:
-                return np.mean(known, axis=0)
+                return self.grams.logs[known].mean(axis=0)
         return np.zeros(len(self.languages))
 
 
@@ -88,11 +91,10 @@ class _Rows(dict):
     """Word to row of a score table; unseen words get a row when first met."""
 
     def __init__(self, model: LanguageModel):
-        super().__init__({w: i for i, w in enumerate(model.words)})
-        self.model, self.known = model, len(model.words)
+        super().__init__(model.words.row)
+        self.model, self.known = model, len(model.words.row)
         self.scores = np.zeros((self.known + CACHED_WORDS, len(model.languages)), np.float32)
-        if self.known:
-            self.scores[:self.known] = list(model.words.values())
+        self.scores[:self.known] = model.words.logs
         self.next = self.known
 
     def __missing__(self, word: str) -> int:
@@ -113,11 +115,11 @@ class _Rows(dict):
         return total
 
 
-def _predict(model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _predict(model: Broadcast, text_at: int, kept: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, languages = _Rows(model.value), model.value.languages
     for batch in batches:
         found, scores = [], []
-        for text in batch.column(batch.num_columns - 1):
+        for text in batch.column(text_at):
             words = LETTERS.findall((text.as_py() or "").lower())
             if not words or not languages:
                 found.append(UNKNOWN)
@@ -128,13 +130,13 @@ def _predict(model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
             found.append(languages[best])
             scores.append(float(1 / np.exp(total - total[best]).sum()))
         yield pa.RecordBatch.from_arrays(
-            [*batch.columns[:-1], pa.array(found, pa.string()), pa.array(scores, pa.float64())],
-            names=[*batch.schema.names[:-1], "lang_pred", "score"],
+            [*batch.columns[:kept], pa.array(found, pa.string()), pa.array(scores, pa.float64())],
+            names=[*batch.schema.names[:kept], "lang_pred", "score"],
         )
 
 
 def train_language_model(labelled: DataFrame, lang_column: str = "lang", text_column: str = "text",
-                         max_documents: int = 20_000, max_terms: int = 100_000) -> LanguageModel:
+                         max_documents: int = 20_000, max_terms: int = 60_000) -> LanguageModel:
     """Fit the model on texts with a known language.
 
     Above ``max_documents`` labelled rows, a random share of about that many
@@ -155,9 +157,7 @@ def train_language_model(labelled: DataFrame, lang_column: str = "lang", text_co
     def most(df: DataFrame) -> list:
         return df.orderBy(F.desc("n"), "lang", "term").limit(max_terms).collect()
 
-    return LanguageModel(
-        languages, LanguageModel.log_shares(most(words), languages, lambda _: 0), LanguageModel.log_shares(most(grams), languages, len)
-    )
+    return LanguageModel(languages, Terms(most(words), languages, lambda _: 0), Terms(most(grams), languages, len))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, keep: list[str], text_column: str = "text") -> DataFrame:
@@ -166,7 +166,4 @@ def identify_language(docs: DataFrame, model: LanguageModel, keep: list[str], te
     ``score`` is the probability of the predicted language, from 0 to 1.  Null
     texts and texts without a letter get ``und`` and 0.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    columns = docs.select(*keep, F.col(text_column).alias("_text"))
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in columns.schema.fields[:-1])
-    return columns.mapInArrow(partial(_predict, shared), f"{schema}{', ' if schema else ''}lang_pred string, score double")
+    return add_from_text(docs, keep, text_column, partial(_predict, docs.sparkSession.sparkContext.broadcast(model)), "lang_pred string, score double")

@@ -16,27 +16,20 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Encoding
 
 from platecheck.llm.numbering import numbered
-from platecheck.llm.pretokens import BYTE_LEVEL, PretokenTable, Splitter
+from platecheck.llm.pretokens import ByteLevelEncoder
 from platecheck.llm.staging import staged
 
-BYTES = Splitter(BYTE_LEVEL, lower=False)
-
-
-def _ids(encoding: Encoding) -> bytes:
-    return struct.pack(f"<{len(encoding.ids)}I", *encoding.ids)
-
 
 def _pieces(path: str, size: int, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    table, end = PretokenTable(path, BYTES, _ids, room=150_000), struct.pack("<I", end_id)
+    encoder, end = ByteLevelEncoder(path), struct.pack("<I", end_id)
     for batch in batches:
         for first in range(0, batch.num_rows, 256):
             rows: list[tuple] = []
             part = batch.slice(first, 256)
             for doc, text in zip(part.column(0).to_pylist(), part.column(1)):
-                ids = b"".join(table.values(text.as_py() or "")) + end
+                ids = encoder.encode(text.as_py() or "") + end
                 count, head = len(ids) // 4, (len(ids) // 4) % size
                 cuts = [*([0] if head else []), *range(head, count, size), count]
                 rows += [(doc, k, a, b - a, ids[4 * a:4 * b]) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]

@@ -8,19 +8,21 @@ splitting could differ, or with a special token's string, go there whole.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
+import numpy as np
+import tiktoken
 from tokenizers import Encoding, Tokenizer
 
 #: Digits and fractions that count as numbers, though Python's \w has them among letters.
 _NUMERIC = "²³¹¼½¾"
 _LETTERS, _NUMBERS = rf"[^\W\d_{_NUMERIC}]", rf"[\d{_NUMERIC}]"
 _OTHERS = r"(?:[^\w\s]|_)+"
-#: Splitting patterns of the two kinds of vocabulary.
-BYTE_LEVEL = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?{_LETTERS}+| ?{_NUMBERS}+| ?{_OTHERS}|\s+(?!\S)|\s+")
+#: How a word-level vocabulary splits texts in lower case.
 WORD_LEVEL = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|{_LETTERS}+|{_NUMBERS}|{_OTHERS}")
 #: Characters outside Latin scripts and common punctuation, and those with odd case or space rules.
 _UNSURE = re.compile(r"[\x1c-\x1f\u0130\u0149\u0250-\u200f\u2028-\U0010ffff]")
@@ -73,3 +75,46 @@ class PretokenTable(dict):
             self.clear()
             self.update(self.known)
         return map(self.__getitem__, self.splitter.split(text))
+
+
+def _byte_of_character() -> dict[str, int]:
+    """The bytes that the characters of a byte-level vocabulary stand for.
+
+    Visible Latin-1 characters stand for their own code; the others, in
+    order, are written with the characters from U+0100 on.
+    """
+    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    hidden = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(256 + k): b for k, b in enumerate(hidden)}
+
+
+class ByteLevelEncoder:
+    """Token ids of texts by a byte-level vocabulary file, as little-endian 32-bit numbers.
+
+    Plain texts go through tiktoken, which is several times as fast and gives
+    the same ids if these ascend with the merges; others, and all texts of
+    other vocabularies, go through the file's own tokenizer.
+    """
+
+    PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+    def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        with open(path, encoding="utf-8") as file:
+            model = json.load(file)["model"]
+        special = {t.content: k for k, t in self.tokenizer.get_added_tokens_decoder().items()}
+        self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
+        merged = [model["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+        self.fast = None
+        if merged == sorted(merged) and merged[:1] > [255]:
+            byte = _byte_of_character()
+            ranks = {bytes(byte[c] for c in piece): k for piece, k in model["vocab"].items() if piece not in special}
+            self.fast = tiktoken.Encoding("vocabulary", pat_str=self.PATTERN, mergeable_ranks=ranks, special_tokens=special)
+
+    def encode(self, text: str) -> bytes:
+        if self.fast is None or _UNSURE.search(text) or self.special.search(text):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return self.fast.encode_to_numpy(text, disallowed_special=()).astype("<u4", copy=False).tobytes()

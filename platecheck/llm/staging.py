@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,3 +32,14 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     path = work_folder(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def add_from_text(df: DataFrame, keep: list[str], text_column: str, function: Callable, added: str) -> DataFrame:
+    """The ``keep`` columns and those that ``function`` derives from the text.
+
+    ``function(text_at, kept, batches)`` gets Arrow batches whose first
+    ``kept`` columns are to be returned; the text, sent once, is at ``text_at``.
+    """
+    columns = df.select(*keep, *([] if text_column in keep else [text_column]))
+    schema = [f"`{f.name}` {f.dataType.simpleString()}" for f in columns.schema.fields[:len(keep)]]
+    return columns.mapInArrow(partial(function, columns.columns.index(text_column), len(keep)), ", ".join([*schema, added]))

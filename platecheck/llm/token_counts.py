@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Encoding
 
 from platecheck.llm.pretokens import WORD_LEVEL, PretokenTable, Splitter
+from platecheck.llm.staging import add_from_text
 
 WORDS = Splitter(WORD_LEVEL, lower=True)
 #: Pre-tokens that a task reports, and those in the broadcast table.
@@ -53,11 +54,11 @@ def frequent_pretokens(docs: DataFrame, path: str, text_column: str = "text", sp
     return {row.piece: table.whole(row.piece) for row in top.select("piece").collect()}
 
 
-def _count(path: str, splitter: Splitter, known: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count(path: str, splitter: Splitter, known: Broadcast, text_at: int, kept: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     table = PretokenTable(path, splitter, _length, known.value)
     for batch in batches:
-        counts = [sum(table.values(text.as_py() or "")) for text in batch.column(batch.num_columns - 1)]
-        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(counts, pa.int64())], names=[*batch.schema.names[:-1], "n_tokens"])
+        counts = [sum(table.values(text.as_py() or "")) for text in batch.column(text_at)]
+        yield pa.RecordBatch.from_arrays([*batch.columns[:kept], pa.array(counts, pa.int64())], names=[*batch.schema.names[:kept], "n_tokens"])
 
 
 def count_tokens(docs: DataFrame, path: str, keep: list[str], text_column: str = "text", splitter: Splitter = WORDS) -> DataFrame:
@@ -69,6 +70,5 @@ def count_tokens(docs: DataFrame, path: str, keep: list[str], text_column: str =
     """
     known = docs.sparkSession.sparkContext.broadcast(frequent_pretokens(docs, path, text_column, splitter))
     size = F.coalesce(F.octet_length(text_column), F.lit(0)).cast("long")
-    columns = docs.select(*keep, size.alias("n_bytes"), F.col(text_column).alias("_text"))
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in columns.schema.fields[:-1])
-    return columns.mapInArrow(partial(_count, path, splitter, known), f"{schema}, n_tokens long")
+    sized = docs.withColumn("n_bytes", size)
+    return add_from_text(sized, [*keep, "n_bytes"], text_column, partial(_count, path, splitter, known), "n_tokens long")

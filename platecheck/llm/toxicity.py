@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platecheck.llm.staging import staged
+from platecheck.llm.staging import add_from_text, staged
 
 LETTERS = re.compile(r"[^\W\d_]+")
 STEM = 5
@@ -126,13 +126,13 @@ def train_severity_model(docs: DataFrame, labels: DataFrame, id_column: str = "d
     return SeverityModel(dict(zip(names, weights.tolist())), thresholds)
 
 
-def _score(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _score(shared: Broadcast, text_at: int, kept: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     model = shared.value
     words = {f for f in model.weights if f[0] != "~"}
     stems = {f[1:] for f in model.weights if f[0] == "~"}
     for batch in batches:
         lean = []
-        for text in batch.column(batch.num_columns - 1):
+        for text in batch.column(text_at):
             found = set(LETTERS.findall((text.as_py() or "").lower()))
             total = sum(model.weights[w] for w in found & words)
             if stems:
@@ -140,8 +140,8 @@ def _score(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
             lean.append(total)
         above = 1 / (1 + np.exp(-np.clip(np.array(lean)[:, None] - model.thresholds, -30, 30)))
         yield pa.RecordBatch.from_arrays(
-            [*batch.columns[:-1], pa.array(above.sum(axis=1)), pa.array(above[:, 0] >= 0.5)],
-            names=[*batch.schema.names[:-1], "expected_severity", "toxic"],
+            [*batch.columns[:kept], pa.array(above.sum(axis=1)), pa.array(above[:, 0] >= 0.5)],
+            names=[*batch.schema.names[:kept], "expected_severity", "toxic"],
         )
 
 
@@ -151,7 +151,4 @@ def score_severity(docs: DataFrame, model: SeverityModel, keep: list[str], text_
     ``toxic`` says that a grade above 0 is likelier than not.  Null and empty
     texts hold no feature and are not toxic.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    columns = docs.select(*keep, F.col(text_column).alias("_text"))
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in columns.schema.fields[:-1])
-    return columns.mapInArrow(partial(_score, shared), f"{schema}{', ' if schema else ''}expected_severity double, toxic boolean")
+    return add_from_text(docs, keep, text_column, partial(_score, docs.sparkSession.sparkContext.broadcast(model)), "expected_severity double, toxic boolean")

@@ -18,8 +18,8 @@ from platecheck.llm.components import connected_components
 from platecheck.llm.decontamination import drop_contaminated, find_contamination
 from platecheck.llm.language_id import identify_language, train_language_model
 from platecheck.llm.ngram_join import keep_first_of_groups, near_duplicate_groups
-from platecheck.llm.packing import BYTES, pack_pieces, packed_sequences, plan_best_fit, token_pieces
-from platecheck.llm.pretokens import PretokenTable, vocabulary_path
+from platecheck.llm.packing import pack_pieces, packed_sequences, plan_best_fit, token_pieces
+from platecheck.llm.pretokens import ByteLevelEncoder, PretokenTable, vocabulary_path
 from platecheck.llm.sharding import assign_shards, jump_shards
 from platecheck.llm.shingles import find_words, shingle_sets, text_slices
 from platecheck.llm.token_counts import WORDS, count_tokens
@@ -187,13 +187,20 @@ ODD_TEXTS = [
 ]
 
 
-@pytest.mark.parametrize("name, splitter", [("byte_bpe_50k.json", BYTES), ("word_bpe_49k.json", WORDS)])
-def test_pretoken_table_equals_the_tokenizer(name, splitter):
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_fast_paths_equal_the_tokenizer(name):
     path, rng = vocabulary_path(name), random.Random(5)
-    table, library = PretokenTable(path, splitter, lambda e: e.ids, room=100), Tokenizer.from_file(path)
+    library = Tokenizer.from_file(path)
+    if name.startswith("byte"):
+        encoder = ByteLevelEncoder(path)
+        assert encoder.fast
+        ids = lambda text: np.frombuffer(encoder.encode(text), "<u4").tolist()
+    else:
+        table = PretokenTable(path, WORDS, lambda e: e.ids, room=100)
+        ids = lambda text: [i for found in table.values(text) for i in found]
     letters = [chr(c) for c in range(1, 0x250)] + list(" " * 60 + "'st" * 9)
-    for text in [t or "" for t in ODD_TEXTS] + ["".join(rng.choices(letters, k=40)) for _ in range(500)]:
-        assert [i for ids in table.values(text) for i in ids] == library.encode(text, add_special_tokens=False).ids, ascii(text)
+    for text in [t or "" for t in ODD_TEXTS] + ["".join(rng.choices(letters, k=40)) for _ in range(2000)]:
+        assert ids(text) == library.encode(text, add_special_tokens=False).ids, ascii(text)
 
 
 def test_token_counts_equal_the_tokenizer(spark):
