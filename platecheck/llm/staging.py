@@ -40,6 +40,9 @@ def add_from_text(df: DataFrame, keep: list[str], text_column: str, function: Ca
     ``function(text_at, kept, batches)`` gets Arrow batches whose first
     ``kept`` columns are to be returned; the text, sent once, is at ``text_at``.
     """
-    columns = df.select(*keep, *([] if text_column in keep else [text_column]))
-    schema = [f"`{f.name}` {f.dataType.simpleString()}" for f in columns.schema.fields[:len(keep)]]
-    return columns.mapInArrow(partial(function, columns.columns.index(text_column), len(keep)), ", ".join([*schema, added]))
+    sent = [*keep, *([] if text_column in keep else [text_column])]
+    # Under neutral names, as a kept column may be called like an added one.
+    columns = df.select(*sent).toDF(*[f"_{k}" for k in range(len(sent))])
+    schema = [f"{f.name} {f.dataType.simpleString()}" for f in columns.schema.fields[:len(keep)]]
+    found = columns.mapInArrow(partial(function, sent.index(text_column), len(keep)), ", ".join([*schema, added]))
+    return found.toDF(*keep, *found.columns[len(keep):])

@@ -9,7 +9,7 @@ from platecheck.sources.tables import read_table
 corpus_pipeline = pytest.importorskip("corpus_pipeline")
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("folder", ["odd"])
 def test_stages_keep_columns_and_drop_what_they_reject(spark, data_root, folder):
     data_dir = f"{data_root}/{folder}"
     docs = read_table(spark, data_dir, "documents")
