@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Parts of a key's rows that need a value, and of its other rows.
+SPREAD, REST = 8, 1024
+
 
 def first_non_null_by_group(df: DataFrame, key: str, order_col: str, cols: list[str]) -> DataFrame:
     """One row per non-null ``key``: for each column, the value of the row
@@ -33,9 +36,10 @@ def backfill_from_group(
     the least ``order_col``, earlier or later than the filled row.  Existing
     values stay, and rows whose key is NULL are never filled.
 
-    The donors table has one row per key.  The left join lets adaptive query
-    execution choose at run time: a broadcast when the measured donors table
-    is small, else a sort-merge join whose hot-key partitions are split.
+    The donors table has one row per key.  It is repeated ``SPREAD`` times, and
+    the rows of a key that need a value are dealt over the repeats; all other
+    rows get a part of their own that has no donor.  So a key with a large
+    share of the rows is never joined in one task, however the join runs.
 
     ``donors_from`` may name a cheaper frame with the same first values per
     key - for example the raw rows before exact copies were collapsed, which
@@ -44,6 +48,10 @@ def backfill_from_group(
     key, order and filled columns.
     """
     donors = first_non_null_by_group(df if donors_from is None else donors_from, key, order_col, cols)
-    joined = df.join(donors, on=key, how="left")
+    place = F.xxhash64(order_col)
+    needy = F.coalesce(*[F.when(F.col(c).isNull(), True) for c in cols], F.lit(False))
+    part = F.when(needy, F.pmod(place, F.lit(SPREAD))).otherwise(-1 - F.pmod(place, F.lit(REST)))
+    dealt = donors.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)).cast("array<bigint>")))
+    joined = df.withColumn("_part", part).join(dealt, on=[key, "_part"], how="left").drop("_part")
     filled = joined.withColumns({c: F.coalesce(F.col(c), F.col(f"_first_{c}")) for c in cols})
     return filled.drop(*[f"_first_{c}" for c in cols]).select(*df.columns)

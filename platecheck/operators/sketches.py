@@ -2,14 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platecheck.operators.quality import one_row_lookup
-
 
 def approx_distinct_per_key(df: DataFrame, key: str, value: str, lg_k: int = 14) -> DataFrame:
     """(key, distinct estimate as double, exact row count) per key.
@@ -32,39 +27,20 @@ def approx_quantiles(value: Column, probs: list[float], accuracy: int = 10_000)
     return F.percentile_approx(value, probs, accuracy)
 
 
-def heavy_hitters(df: DataFrame, col: str, support: float = 0.01, counters: int = 1000) -> DataFrame:
+def heavy_hitters(df: DataFrame, col: str, support: float = 0.01, counters: int = 10_000) -> DataFrame:
     """Values whose estimated frequency is at least ``support`` of all rows.
 
-    Each task keeps a Misra-Gries summary of at most ``counters`` values
-    (memory bounded by ``counters`` plus one Arrow batch) and emits it with
-    its row count; summaries are merged by summing.  Estimates never exceed
-    the true count and fall short by at most ``rows / (counters + 1)``.
+    One aggregation with a frequent-items sketch of at most ``counters``
+    values, built per task and merged; estimates are off by a few
+    ``rows / counters`` at most.  NULLs count as rows but aren't reported.
     Returns (value, estimate as double, rows).
     """
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict = {}
-        total = 0
-        for batch in batches:
-            values = batch[col]
-            total += len(values)
-            for v, c in values.value_counts(dropna=True).items():
-                counts[v] = counts.get(v, 0) + int(c)
-            if len(counts) > counters:
-                # Misra-Gries step: subtract the (counters+1)-th largest count.
-                cut = sorted(counts.values(), reverse=True)[counters]
-                counts = {v: c - cut for v, c in counts.items() if c > cut}
-        items = pd.DataFrame(
-            {"value": list(counts.keys()), "estimate": list(counts.values()), "is_total": False}
-        )
-        marker = pd.DataFrame({"value": [None], "estimate": [total], "is_total": [True]})
-        yield pd.concat([items, marker], ignore_index=True).astype({"estimate": "int64", "is_total": "bool"})
-
-    schema = "value string, estimate long, is_total boolean"
-    partial = df.select(F.col(col).cast("string").alias(col)).mapInPandas(summarize, schema)
-    merged = partial.where(~F.col("is_total")).groupBy("value").agg(F.sum("estimate").alias("estimate"))
-    total = partial.where(F.col("is_total")).agg(F.sum("estimate").alias("rows"))
-    out = one_row_lookup(merged, total)
-    return out.where(F.col("estimate") >= F.col("rows") * F.lit(support)).select(
-        "value", F.col("estimate").cast("double").alias("estimate"), F.col("rows").cast("long")
+    most = int(1 / support) + 1
+    text = F.col(col).cast("string")
+    top = df.agg(
+        F.count(F.lit(1)).cast("long").alias("rows"),
+        F.call_function("approx_top_k", text, F.lit(most), F.lit(counters)).alias("top"),
     )
+    return top.select("rows", F.explode("top").alias("t")).select(
+        F.col("t.item").alias("value"), F.col("t.count").cast("double").alias("estimate"), "rows"
+    ).where(F.col("value").isNotNull() & (F.col("estimate") >= F.col("rows") * F.lit(support)))

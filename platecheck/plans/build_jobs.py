@@ -55,10 +55,15 @@ def pull_grades_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconciliation(pull_rows: PullRows) -> DataFrame:
-    """One row: raw rows counted directly, duplicates, quarantined, kept, ok."""
-    raw = pull_rows.raw.agg(F.count(F.lit(1)).alias("raw_rows"))
+    """One row: raw rows counted directly, duplicates, quarantined, kept, ok.
+
+    Groups of copies are counted before cleaning and routing, so a row lost
+    by either shows.
+    """
+    raw = one_row(
+        pull_rows.raw.agg(F.count(F.lit(1)).alias("raw_rows")), pull_rows.deduplicated.agg(F.count(F.lit(1)).alias("_groups"))
+    )
     routed = pull_rows.routed.agg(
-        F.count(F.lit(1)).alias("_groups"),
         F.count_if(F.col("reject_reason").isNotNull()).alias("quarantined"),
         F.count_if(F.col("reject_reason").isNull()).alias("kept"),
     )

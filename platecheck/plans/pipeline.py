@@ -12,12 +12,11 @@ from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from platecheck.operators import cleaning, model, quarantine, structure
 from platecheck.operators.sequence import value_range
-from platecheck.schemas import LOAD_DATE, ROW_ID
-from platecheck.sources.snapshots import NoPullError, named_pull, pull, read_feed
+from platecheck.schemas import ROW_ID
+from platecheck.sources.snapshots import latest_pull, named_pull, read_feed
 
 
 @dataclass
@@ -30,16 +29,9 @@ class PullRows:
 
     @classmethod
     def latest(cls, spark: SparkSession, data_dir: str) -> "PullRows":
-        """The newest pull.  One small job reads the newest ``load_date`` and
-        a ``_row_id`` range covering every pull (a superset is all the id
-        numbering needs), from two narrow columns."""
-        feed = read_feed(spark, data_dir)
-        stats = feed.agg(
-            F.max(LOAD_DATE).alias("d"), F.min(ROW_ID).alias("lo"), F.max(ROW_ID).alias("hi")
-        ).first()
-        if stats["d"] is None:
-            raise NoPullError("the feed holds no pull")
-        return cls(pull(feed, stats["d"]), stats["d"], (int(stats["lo"]), int(stats["hi"])))
+        """The newest pull.  Its date comes first, from ``load_date`` alone,
+        so that everything else reads only that pull."""
+        return cls(*latest_pull(read_feed(spark, data_dir)))
 
     @classmethod
     def named(cls, spark: SparkSession, data_dir: str, load_date: str) -> "PullRows":

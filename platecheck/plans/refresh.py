@@ -65,6 +65,22 @@ def stamp(df: DataFrame, name: str, run_ts: dt.datetime) -> DataFrame:
     return df.withColumn("loaded_at", F.lit(naive).cast("timestamp_ntz"))
 
 
+def inspection_gates(table: DataFrame) -> DataFrame:
+    """Grain and column constraints of an inspection table, as (check, violations, ok) rows."""
+    name = "fct_inspection"
+    grain = quality.grain_report(table, name, INSPECTION_KEY).select(
+        F.lit("grain").alias("check"), F.col("excess_rows").alias("violations"), "ok"
+    )
+    checks = {
+        **quality.not_null_checks(NOT_NULL[name]),
+        **quality.length_checks(LENGTH_LIMITS[name]),
+        "score_non_negative": F.coalesce(F.col("score") < 0, F.lit(False)),
+        "grade_valid": quality.domain_violation("grade", VALID_GRADES),
+    }
+    constraints = quality.constraint_report(table, name, checks)
+    return grain.unionByName(constraints.select(F.col("constraint_name").alias("check"), "violations", "ok"))
+
+
 def warehouse_gates(tables: dict[str, DataFrame]) -> DataFrame:
     """Grain, referential and column-constraint checks over built tables,
     as (check, violations, ok) rows."""
@@ -128,9 +144,10 @@ def publish_pull(
     quarantined = acct["groups"] - acct["kept"]
     duplicates = acct["copies"] - acct["groups"]
     if acct["kept"] + quarantined + duplicates != raw_rows:
+        surplus = acct["copies"] - raw_rows
         raise GateError(
-            f"row reconciliation failed: {raw_rows} raw vs {acct['kept']} kept + {quarantined} quarantined + "
-            f"{duplicates} duplicates"
+            f"version {version} of pull {pull_rows.load_date} was not published: "
+            f"{abs(surplus)} rows {'too many' if surplus > 0 else 'missing'} after routing"
         )
 
     kept = routed.where(F.col("reject_reason").isNull()).drop("reject_reason")

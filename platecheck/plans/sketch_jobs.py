@@ -17,13 +17,13 @@ def approx_restaurants_per_code(spark: SparkSession, data_dir: str, lg_k: int =
 
 
 def approx_top_violation_codes(
-    spark: SparkSession, data_dir: str, support: float = 0.01, counters: int = 1000
+    spark: SparkSession, data_dir: str, support: float = 0.01, counters: int = 10_000
 ) -> DataFrame:
     """Heavy-hitter violation codes over the whole violation fact.
 
-    Reports codes whose Misra-Gries estimate reaches ``support`` of all
-    rows.  With the defaults the estimate is at most 0.1% of all rows below
-    the true count, so every code above 2% is reported and none below 0.5%.
+    Reports codes whose estimate reaches ``support`` of all rows.  With the
+    defaults it is within 0.1% of all rows of the true count, so every code
+    above 2% is reported and none below 0.5%.
     """
     v = read_table(spark, data_dir, "published_violation")
     hits = heavy_hitters(v, "violation_code", support, counters)

@@ -79,9 +79,12 @@ def page_records(pages: DataFrame, extra_keys: bool = False) -> DataFrame:
 
 
 class _Page(InputPartition):
-    def __init__(self, offset: int, limit: int):
+    """One page; with ``onward``, also those after it until a short one."""
+
+    def __init__(self, offset: int, limit: int, onward: bool):
         self.offset = offset
         self.limit = limit
+        self.onward = onward
 
 
 class _PagedReader(DataSourceReader):
@@ -92,14 +95,21 @@ class _PagedReader(DataSourceReader):
     def partitions(self):
         limit = int(self.options.get("pageSize", "1000"))
         total = int(self.options["totalRecords"])
-        return [_Page(o, limit) for o in range(0, max(total, 1), limit)]
+        # The count is only a plan: the last partition reads on to the source's true end.
+        offsets = range(0, max(total, 1), limit)
+        return [_Page(o, limit, o == offsets[-1]) for o in offsets]
 
     def read(self, partition: _Page) -> Iterator[tuple]:
         fetch = _resolve_fetcher(self.options["fetcher"])
-        records = fetch(partition.offset, partition.limit, self.options)
         names = [f.name for f in self.schema.fields if f.name != ROW_ID]
-        for pos, rec in enumerate(records):
-            yield (partition.offset + pos, *[_as_text(rec.get(n)) for n in names])
+        offset = partition.offset
+        while True:
+            records = fetch(offset, partition.limit, self.options)
+            for pos, rec in enumerate(records):
+                yield (offset + pos, *[_as_text(rec.get(n)) for n in names])
+            offset += partition.limit
+            if not partition.onward or len(records) < partition.limit:
+                break
 
 
 def _as_text(v) -> str | None:
@@ -118,8 +128,9 @@ class PagedJsonDataSource(DataSource):
 
     Options: ``fetcher`` (dotted path of a function ``(offset, limit,
     options) -> list[dict]`` that performs one request and raises on an
-    error status), ``pageSize`` and ``totalRecords`` (the record count,
-    taken up front so pages can be planned in parallel).  Every value is
+    error status), ``pageSize`` and ``totalRecords`` (a record count
+    taken up front so pages can be planned in parallel; records added since
+    are read too).  Every value is
     read as text; nested values are kept as JSON text.  Tokens belong in
     the fetcher's environment, not in options, so they are never logged.
     """

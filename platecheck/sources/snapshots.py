@@ -25,19 +25,26 @@ class NoPullError(LookupError):
     """Raised when the feed holds no pull, or not the requested one."""
 
 
+def _text_dates(feed: DataFrame) -> DataFrame:
+    """``load_date`` as ``yyyy-MM-dd`` text.
+
+    Partition discovery types it as a date in ``load_date=...`` folders.
+    Filters on the text still prune those, because they reference the
+    partition column only.
+    """
+    if feed.schema[LOAD_DATE].dataType.typeName() == "string":
+        return feed
+    return feed.withColumn(LOAD_DATE, F.date_format(F.col(LOAD_DATE), "yyyy-MM-dd"))
+
+
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every pull of the raw feed."""
-    return read_table(spark, data_dir, FEED_TABLE)
+    """Every pull of the raw feed, stored as one file, a folder or dated folders."""
+    return _text_dates(read_table(spark, data_dir, FEED_TABLE))
 
 
 def read_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    """Every pull stored under ``root`` by :func:`write_raw_snapshot`.
-
-    Partition discovery would type ``load_date`` as a date; it is kept as
-    ``yyyy-MM-dd`` text like the rest of the raw layer.  Filters on it still
-    prune folders, because they reference the partition column only.
-    """
-    return spark.read.parquet(root).withColumn(LOAD_DATE, F.date_format(F.col(LOAD_DATE), "yyyy-MM-dd"))
+    """Every pull stored under ``root`` by :func:`write_raw_snapshot`."""
+    return _text_dates(spark.read.parquet(root))
 
 
 def load_dates(feed: DataFrame, limit: int | None = None) -> list[str]:

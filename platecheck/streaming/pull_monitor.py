@@ -28,16 +28,21 @@ from pyspark.sql import functions as F
 from platecheck.operators import cleaning
 from platecheck.schemas import FEED_SCHEMA, LOAD_DATE, LOADED_AT
 from platecheck.sinks.shared import shared_work_dir
+from platecheck.sources.snapshots import FEED_TABLE
+from platecheck.sources.tables import table_path
 
 
-def feed_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet") -> DataFrame:
-    """The feed's Parquet files under ``source_dir`` as a stream, one file per trigger."""
-    return (
-        spark.readStream.schema(FEED_SCHEMA)
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", 1)
-        .parquet(source_dir)
-    )
+def feed_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+    """The Parquet files of ``source`` (a file, a folder or dated folders) as a
+    stream; all new files make one batch unless ``files_per_batch`` is set."""
+    reader = spark.readStream.schema(FEED_SCHEMA)
+    folder, _, name = source.rstrip("/").rpartition("/")
+    if [path.rpartition("/")[2] for path in spark.read.schema(FEED_SCHEMA).parquet(source).inputFiles()] == [name]:
+        # Streams read folders only, so a single file is picked from its folder.
+        reader, source = reader.option("pathGlobFilter", name), folder
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source)
 
 
 def per_restaurant_counts(stream: DataFrame) -> DataFrame:
@@ -87,17 +92,16 @@ SUMMARY_SCHEMA = (
 
 
 def run_pull_monitor(
-    spark: SparkSession, source_dir: str, state_dir: str, file_glob: str = "*.parquet"
+    spark: SparkSession, source: str, state_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Process every feed file under ``source_dir`` (leaf names matching
-    ``file_glob``) not yet seen, then return the per-pull summary."""
+    """Process every feed file of ``source`` not yet seen, then return the per-pull summary."""
     out = f"{state_dir.rstrip('/')}/batches"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
     query = (
-        per_restaurant_counts(feed_stream(spark, source_dir, file_glob))
+        per_restaurant_counts(feed_stream(spark, source, files_per_batch))
         .writeStream.outputMode("update")
         .foreachBatch(write_batch)
         .option("checkpointLocation", f"{state_dir.rstrip('/')}/checkpoint")
@@ -134,7 +138,7 @@ def run_pull_monitor(
 
 # Version of the state folder layout (checkpoint, batches, compactions).
 # A new layout starts from a fresh checkpoint instead of reading old state.
-STATE_LAYOUT = "layout2"
+STATE_LAYOUT = "layout3"
 
 
 def streaming_pull_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,4 +147,4 @@ def streaming_pull_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     layout, so a rerun resumes where the last run stopped."""
     key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
     state_dir = f"{shared_work_dir(spark)}/pull_monitor/{STATE_LAYOUT}-{key}"
-    return run_pull_monitor(spark, data_dir, state_dir, file_glob="inspection_feed*.parquet")
+    return run_pull_monitor(spark, table_path(data_dir, FEED_TABLE), state_dir)
