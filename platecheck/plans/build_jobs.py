@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from platecheck.operators import cleaning, model
 from platecheck.operators.quarantine import rejected, route
-from platecheck.operators.quality import GateError, one_row, require_ok
+from platecheck.operators.quality import one_row, require_ok
 from platecheck.plans.analytics import grades_by_borough_of
 from platecheck.plans.pipeline import PullRows
 from platecheck.schemas import ROW_ID
