@@ -26,17 +26,17 @@ def normalize_column_names(df: DataFrame) -> DataFrame:
 
 
 def nested_columns(df: DataFrame) -> list[str]:
-    """Columns whose type is a struct, array or map.
+    """Columns whose type is a struct, array, map or variant.
 
     Decided from the schema, so a nested column is dropped even when every
     value in it happens to be NULL.
     """
-    nested = (T.StructType, T.ArrayType, T.MapType)
+    nested = (T.StructType, T.ArrayType, T.MapType, T.VariantType)
     return [f.name for f in df.schema.fields if isinstance(f.dataType, nested)]
 
 
 def drop_nested_columns(df: DataFrame) -> DataFrame:
-    """Drop every struct, array or map column."""
+    """Drop every nested column."""
     return df.drop(*nested_columns(df))
 
 

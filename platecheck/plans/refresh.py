@@ -117,18 +117,9 @@ def warehouse_gates(tables: dict[str, DataFrame]) -> DataFrame:
     return grain.unionByName(refs).unionByName(constraints)
 
 
-def publish_pull(
-    spark: SparkSession,
-    pull_rows: PullRows,
-    root: str | None = None,
-    run_ts: dt.datetime | None = None,
-) -> DataFrame:
-    """Refresh the warehouse at ``root`` from one pull; returns
-    (table_name, row_count) of the committed version."""
-    run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
-    store = VersionedWarehouse(spark, root or default_root(spark))
-    version = new_version_id(run_ts, pull_rows.load_date)
-
+def stage_routed(spark: SparkSession, pull_rows: PullRows, version: str) -> DataFrame:
+    """The pull's routed rows, written once; raises when the raw rows,
+    counted on their own, don't all reappear in them."""
     staged_path = f"{shared_work_dir(spark)}/refresh/{version}/routed"
     with _step("stage routed rows", version):
         pull_rows.routed.write.mode("errorifexists").parquet(staged_path)
@@ -136,50 +127,72 @@ def publish_pull(
 
     with _step("reconcile", version):
         raw_rows = pull_rows.raw.count()
-        acct = routed.agg(
-            F.count(F.lit(1)).alias("groups"),
-            F.coalesce(F.sum("copies"), F.lit(0)).alias("copies"),
-            F.count_if(F.col("reject_reason").isNull()).alias("kept"),
-        ).first()
-    quarantined = acct["groups"] - acct["kept"]
-    duplicates = acct["copies"] - acct["groups"]
-    if acct["kept"] + quarantined + duplicates != raw_rows:
-        surplus = acct["copies"] - raw_rows
+        copies = routed.agg(F.coalesce(F.sum("copies"), F.lit(0)).alias("copies")).first()["copies"]
+    if copies != raw_rows:
+        surplus = copies - raw_rows
         raise GateError(
             f"version {version} of pull {pull_rows.load_date} was not published: "
             f"{abs(surplus)} rows {'too many' if surplus > 0 else 'missing'} after routing"
         )
+    return routed
 
+
+def build_tables(routed: DataFrame, bounds: tuple[int, int] | None, run_ts: dt.datetime) -> dict[str, DataFrame]:
+    """The four warehouse tables of staged routed rows, stamped and in warehouse types."""
     kept = routed.where(F.col("reject_reason").isNull()).drop("reject_reason")
     rejected = routed.where(F.col("reject_reason").isNotNull())
-    bounds = pull_rows.row_id_bounds
     built = {
         "dim_restaurant": model.build_dim_restaurant(kept),
         "fct_inspection": model.build_fct_inspection(kept, bounds),
         "fct_violation": model.build_fct_violation(kept, bounds),
         "quarantine": quarantine_records(rejected, bounds),
     }
-    tables = {name: conform(stamp(built[name], name, run_ts), WAREHOUSE_TABLES[name]) for name in PUBLISH_ORDER}
+    return {name: conform(stamp(built[name], name, run_ts), WAREHOUSE_TABLES[name]) for name in PUBLISH_ORDER}
+
+
+def publish_tables(store: VersionedWarehouse, version: str, tables: dict[str, DataFrame],
+                   stored_names: dict[str, str] | None = None) -> dict[str, int]:
+    """Write the tables, check them as stored and commit them as one version.
+
+    ``tables`` has the names of ``PUBLISH_ORDER``; ``stored_names`` may give
+    some another name in the store.  Returns the stored rows by table.  Any
+    failure leaves the version before as the published one.
+    """
+    place = {name: (stored_names or {}).get(name, name) for name in PUBLISH_ORDER}
     # The four writes are independent jobs; submitting them together lets
     # the scheduler fill the cluster instead of running them one by one.
     with _step("write tables", version), ThreadPoolExecutor(max_workers=len(PUBLISH_ORDER)) as pool:
-        futures = {name: pool.submit(store.write_table, version, name, tables[name]) for name in PUBLISH_ORDER}
+        futures = {place[name]: pool.submit(store.write_table, version, place[name], tables[name]) for name in PUBLISH_ORDER}
         sent = {name: f.result() for name, f in futures.items()}
 
-    written = {name: spark.read.parquet(store.table_path(version, name)) for name in PUBLISH_ORDER}
+    written = {name: store.read(place[name], version) for name in PUBLISH_ORDER}
     with _step("gates", version):
-        require_ok(spark, warehouse_gates(written), "warehouse gates")
+        require_ok(store.spark, warehouse_gates(written), "warehouse gates")
 
     with _step("verify", version):
-        stored = store.stored_counts(version, PUBLISH_ORDER)
+        stored = store.stored_counts(version, list(sent))
     if stored != sent:
         raise GateError(f"stored row counts {stored} differ from rows sent {sent}")
 
     with _step("commit", version):
         store.commit(version, stored, dt.datetime.now(dt.timezone.utc))
-    return spark.createDataFrame(
-        [(name, stored[name]) for name in PUBLISH_ORDER], "table_name string, row_count bigint"
-    )
+    return {name: stored[place[name]] for name in PUBLISH_ORDER}
+
+
+def publish_pull(
+    spark: SparkSession,
+    pull_rows: PullRows,
+    root: str | None = None,
+    run_ts: dt.datetime | None = None,
+) -> DataFrame:
+    """Refresh the warehouse at ``root`` from one pull; returns
+    (table_name, row_count) of the committed version."""
+    run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
+    store = VersionedWarehouse(spark, root or default_root(spark))
+    version = new_version_id(run_ts, pull_rows.load_date)
+    routed = stage_routed(spark, pull_rows, version)
+    stored = publish_tables(store, version, build_tables(routed, pull_rows.row_id_bounds, run_ts))
+    return spark.createDataFrame(list(stored.items()), "table_name string, row_count bigint")
 
 
 def daily_warehouse_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

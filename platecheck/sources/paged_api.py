@@ -7,6 +7,8 @@ http_status, body), one per attempt; a page may be retried after an error.
 * :func:`page_audit` - attempts, final status and record count per offset.
 * :func:`page_records` - the records of each offset's final successful
   response, as raw feed rows with ``_row_id = offset + position``.
+* :func:`whole_records` - the same for a complete pull, with every key the
+  records hold.
 * :class:`PagedJsonDataSource` - a Spark Python data source that fetches
   pages in parallel, one input partition per page, through a pluggable
   fetch function.
@@ -30,6 +32,10 @@ LOCATION_TYPE = T.StructType([
 ])
 
 
+class IncompletePullError(RuntimeError):
+    """A page of the pull was never answered successfully."""
+
+
 def page_audit(pages: DataFrame) -> DataFrame:
     """One row per request offset: attempts, the status and record count of
     the latest attempt, first and last request times, and whether it was
@@ -78,6 +84,32 @@ def page_records(pages: DataFrame, extra_keys: bool = False) -> DataFrame:
     return exploded.select(*cols)
 
 
+def whole_records(pages: DataFrame) -> DataFrame:
+    """Every record of the pull with the union of the records' keys as columns.
+
+    Raises :class:`IncompletePullError` when an offset's latest response
+    failed.  The known columns are always there and ``location`` is a point.
+    Other keys are text, or variants where any record nests a value in them;
+    a key missing from a record is NULL.  Only the key names, as many as the
+    source has fields, come to the driver.
+    """
+    failed = page_audit(pages).where("final_status is null or final_status <> 200")
+    if open_offsets := [r.request_offset for r in failed.select("request_offset").orderBy("request_offset").limit(10).collect()]:
+        raise IncompletePullError(f"the latest responses failed at offsets {open_offsets} (the first ten are listed)")
+    records = page_records(pages, extra_keys=True)
+    nested = F.coalesce(F.schema_of_variant(F.try_parse_json("value")).rlike("^(OBJECT|ARRAY)"), F.lit(False))
+    keys = (
+        records.select(F.explode("record")).where(~F.col("key").isin([*RAW_TEXT_COLS, "location"]))
+        .groupBy("key").agg(F.bool_or(nested).alias("nested")).orderBy("key").collect()
+    )
+    value = {k.key: F.col("record").getItem(k.key) for k in keys}
+    extra = [
+        (F.coalesce(F.try_parse_json(value[k.key]), value[k.key].cast("variant")) if k.nested else value[k.key]).alias(k.key)
+        for k in keys
+    ]
+    return records.select(*[c for c in records.columns if c != "record"], *extra)
+
+
 class _Page(InputPartition):
     """One page; with ``onward``, also those after it until a short one."""
 

@@ -47,6 +47,11 @@ def read_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return _text_dates(spark.read.parquet(root))
 
 
+def read_snapshot(spark: SparkSession, root: str, load_date: str) -> DataFrame:
+    """One pull stored under ``root``, with the columns of that pull alone."""
+    return _text_dates(spark.read.option("basePath", root).parquet(f"{root.rstrip('/')}/{LOAD_DATE}={load_date}"))
+
+
 def load_dates(feed: DataFrame, limit: int | None = None) -> list[str]:
     """Distinct pull dates, newest first (only the small key column is read)."""
     dates = feed.select(LOAD_DATE).where(F.col(LOAD_DATE).isNotNull()).distinct()
