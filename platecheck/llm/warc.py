@@ -53,7 +53,8 @@ def _chunks(buffer: pa.Buffer | None, size: int) -> Iterator[memoryview]:
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [_base32(hashlib.sha1(memoryview(p.as_buffer() or b""))) for p in batch.column(1)]
-        yield pa.record_batch({"id": batch.column(0), "size": pa.array([len(p.as_buffer() or b"") for p in batch.column(1)]), "digest": pa.array(found, pa.string())})
+        sizes = pa.array([len(p.as_buffer() or b"") for p in batch.column(1)], pa.int64())
+        yield pa.record_batch({"id": batch.column(0), "print": batch.column(2), "size": sizes, "digest": pa.array(found, pa.string())})
 
 
 def _header(fields: list[tuple[str, object]]) -> bytes:
@@ -104,22 +105,23 @@ def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", ur
     Of rows with equal payloads of at least ``least_revisit_bytes`` bytes, the
     one with the smallest id is a ``response``; the others become ``revisit``
     records that refer to it and hold no payload.  A null payload is empty; a
-    row with a null id is always a response.  Returns the written files
+    row with a null id is always a response.  Rows that repeat an id are
+    written once each, with their own payloads.  Returns the written files
     (``path``, ``records``).
     """
     rows = pages.select(
         F.col(id_column).cast("long").alias("id"), F.col(uri_column).cast("string").alias("uri"),
         F.coalesce(F.col(payload_column).cast("binary"), F.lit(b"")).alias("payload"),
-    )
+    ).withColumn("print", F.xxhash64("payload"))
     digests = staged(
-        rows.where("id is not null").select("id", "payload").mapInArrow(_digests, "id long, size long, digest string")
+        rows.where("id is not null").select("id", "payload", "print").mapInArrow(_digests, "id long, print long, size long, digest string")
         .where(F.col("size") >= least_revisit_bytes), "digests",
     )
     first = digests.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
     # Staged, so that Spark moves the payloads only if there are too many copies to broadcast.
-    revisits = staged(digests.join(first, "digest").where("id <> first").select("id", "first").distinct(), "revisits")
+    revisits = staged(digests.join(first, "digest").where("id <> first").select("id", "print", "first").distinct(), "revisits")
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    written = rows.join(revisits, "id", "left").select("id", "uri", "first", "payload").mapInArrow(
+    written = rows.join(revisits, ["id", "print"], "left").select("id", "uri", "first", "payload").mapInArrow(
         partial(_write, folder, date, chunk_bytes, file_bytes), "path string, records long"
     )
     return staged(written, "archives")

@@ -44,6 +44,13 @@ def test_small_payloads_are_not_revisited_and_no_pages(spark, scratch_dir):
     assert read_chunks(write_archives(rows.limit(0), f"{scratch_dir}/b"), f"{scratch_dir}/b").collect() == []
 
 
+def test_rows_that_repeat_a_page_id_keep_their_own_payloads(spark, scratch_dir):
+    rows = spark.createDataFrame([(1, "u", "a", None), (2, "u", "b", None), (5, "u", "a", None), (5, "u", "b", None), (5, "u", "c", None)], PAGES)
+    found = read_chunks(write_archives(rows, f"{scratch_dir}/again"), f"{scratch_dir}/again").collect()
+    sha1 = {base64.b32encode(hashlib.sha1(x.encode()).digest()).decode(): x for x in "abc"}
+    assert sorted((r.id, sha1[r.digest_so_far], r.refers_to or 0) for r in found) == [(1, "a", 0), (2, "b", 0), (5, "a", 1), (5, "b", 2), (5, "c", 0)]
+
+
 def test_embedding_links_equal_all_pairs(spark):
     rng = np.random.default_rng(1)
     centres = rng.standard_normal((12, 32))
