@@ -244,8 +244,13 @@ def keep_first_of_groups(docs: DataFrame, id_column: str = "doc_id", text_column
                          words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, the one with the smallest id.
 
-    All rows with a null id stay.
+    Of rows that repeat an id and its text one stays.  All rows with a null id stay.
     """
     groups = near_duplicate_groups(docs, id_column, text_column, words, percent)
-    dropped = staged(groups.where(F.col(id_column) != F.col("component_id")).select(id_column).distinct(), "dropped")
-    return docs.join(dropped, id_column, "left_anti").select(docs.columns)
+    ids = groups.groupBy(id_column).agg(F.min("component_id").alias("component_id"), F.count("*").alias("rows"))
+    # Staged, so that Spark broadcasts these ids only if their size allows it.
+    ids = staged(ids.withColumn("first", F.col(id_column) == F.col("component_id")).where("not first or rows > 1"), "copies")
+    repeated = docs.join(ids.where("first").select(id_column), id_column, "left_semi").select(docs.columns)
+    return docs.join(ids.select(id_column), id_column, "left_anti").select(docs.columns).union(
+        repeated.dropDuplicates([id_column, text_column])
+    )

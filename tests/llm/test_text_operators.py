@@ -91,6 +91,8 @@ def test_repeated_rows_and_no_rows(spark):
     found = near_duplicate_groups(spark.createDataFrame(rows, DOCS)).collect()
     assert sorted(r.component_id for r in found if r.doc_id) == [1, 1, 1, 1] and len(found) == 5
     assert near_duplicate_groups(spark.createDataFrame([], DOCS)).collect() == []
+    kept = keep_first_of_groups(spark.createDataFrame([*rows, (5, "other", None, None), (5, "other", None, None)], DOCS)).collect()
+    assert sorted(r.doc_id or 0 for r in kept) == [0, 1, 5]
 
 
 def test_shingles_do_not_depend_on_slices():
