@@ -1,15 +1,19 @@
 """Finding benchmark questions in documents, also with other numbers and names.
 
 Numbers, names and units become typed placeholders, so a question and its
-re-parameterised copy have the same template.  Windows of template words are
-hash-joined between documents and benchmark items; the values in the slots of
-a matched stretch must map consistently from the item to the document.
+re-parameterised copy have the same template.  Runs of up to three template
+words that a document shares with an item show where to compare the two; there
+their words are aligned, and the item counts as held when enough of its words
+have a partner.  Values must be replaced consistently.
 """
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from difflib import SequenceMatcher
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,15 +31,16 @@ UNITS = (
 ).split()
 #: Template codes of the slots, far from any word's hash by chance.
 NUMBER, NAME, UNIT = np.uint64(1), np.uint64(2), np.uint64(3)
-#: Bits of the filter that tells which windows may be a benchmark's: 8 MB at any input size.
-FILTER_BITS = 26
+#: Bits of the filter that tells which runs of words may be a benchmark's.
+FILTER_BITS = 22
+#: Bytes of benchmark text that documents are compared with in one pass.
+PASS_BYTES = 8 << 20
 
 _ASCII = np.arange(256)
 _DIGIT = (_ASCII >= 48) & (_ASCII <= 57)
 _UPPER = (_ASCII >= 65) & (_ASCII <= 90)
 _LETTER = _UPPER | ((_ASCII >= 97) & (_ASCII <= 122)) | (_ASCII >= 128)
 _MARK = ~_DIGIT & ~_LETTER
-_STOP = np.isin(_ASCII, [ord(c) for c in ".!?:\n"])
 #: Punctuation doesn't count in a word's hash.
 _CODES = np.where(_MARK, np.uint64(0), BYTE_CODES)
 
@@ -56,12 +61,21 @@ def _hash_words(words: list[str]) -> np.ndarray:
 _UNIT_HASHES = np.sort(_hash_words(UNITS))
 
 
-def templates(data: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Template code and value hash of each word.
+class Template(NamedTuple):
+    """One entry per template word: row in the slice, code, value hash."""
 
-    A number has digits and no letter; a unit is a unit word after a number; a
-    name is a capitalised word that doesn't begin a sentence or line.  All
-    others stand for themselves, without case and outer punctuation.
+    row: np.ndarray
+    code: np.ndarray
+    value: np.ndarray
+
+
+def templates(data: np.ndarray, words: Words, names: bool) -> Template:
+    """The template words of each text.
+
+    A number has digits and no letter; a unit is a unit word after a number.
+    With ``names``, capitalised words are names, also where they begin a
+    sentence, and neighbouring ones without punctuation between are one name.
+    All others stand for themselves, without case and outer punctuation.
     """
     start = words.start.copy()
     for _ in range(3):  # opening brackets and quotes
@@ -69,57 +83,130 @@ def templates(data: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
     value = hash_spans(lower_accents(data), start, words.end, _CODES)
     digits, letters = (np.concatenate([[0], np.cumsum(kind[data], dtype=np.int32)]) for kind in (_DIGIT, _LETTER))
     number = (digits[words.end] > digits[start]) & (letters[words.end] == letters[start])
+    row, end, opened = words.row, words.end, start > words.start
     after = np.zeros(len(start), bool)
-    after[1:] = words.row[1:] == words.row[:-1]
+    after[1:] = row[1:] == row[:-1]
     unit = np.zeros(len(start), bool)
     unit[1:] = after[1:] & number[:-1]
     unit &= _UNIT_HASHES[np.minimum(np.searchsorted(_UNIT_HASHES, value), len(_UNIT_HASHES) - 1)] == value
-    inner = after & ~_STOP[data[np.maximum(words.start - 1, 0)]]
-    inner[1:] &= ~_STOP[data[words.end[:-1] - 1]]
+    if not names:
+        return Template(row, np.select([number, unit], [NUMBER, UNIT], value), value)
     second = data[np.minimum(start + 1, len(data) - 1)]
-    name = inner & _UPPER[data[start]] & (start + 1 < words.end) & ~_UPPER[second]
-    return np.select([number, unit, name], [NUMBER, UNIT, NAME], value), value
+    name = _UPPER[data[start]] & (start + 1 < end) & ~_UPPER[second] & ~unit
+    more = name & after & ~opened
+    more[1:] &= name[:-1] & ~_MARK[data[end[:-1] - 1]]
+    first = np.flatnonzero(~more)
+    code = np.select([number, unit, name], [NUMBER, UNIT, NAME], value)
+    return Template(row[first], code[first], np.add.reduceat(value, first) if len(first) else value)
 
 
-def _windows(size: int, wanted: Broadcast | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Template windows of each text: hash, word position, codes' slot values.
+def _runs(words: Template, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of each run of ``size`` words, whether it lies in one text, and whether it has slots only.
 
-    Windows need three words that stand for themselves.  With ``wanted``, only
-    windows that pass its filter.
+    Runs of slots only are told apart by their values.
     """
-    bits = wanted.value if wanted else None
+    code = roll(words.code, size)
+    slots = np.concatenate([[0], np.cumsum(words.code <= UNIT)])
+    bare = slots[size:] - slots[:-size] == size if len(code) else np.zeros(0, bool)
+    return np.where(bare, roll(words.value, size), code), words.row[:len(code)] == words.row[size - 1:], bare
+
+
+class Items:
+    """Benchmark items as templates, with an index of their runs of words."""
+
+    def __init__(self, rows: list, names: bool, window: int, least_share: float):
+        self.names, self.reach, self.least_share = names, window // 2, least_share
+        texts = pa.array([r.text for r in rows], pa.large_string())
+        self.ids = np.array([r.id for r in rows], np.int64)
+        parts = []
+        for first, data, offsets in text_slices(texts):
+            part = templates(data, find_words(data, offsets), names)
+            parts.append(part._replace(row=part.row + first))
+        words = self.words = Template(*(np.concatenate(x) for x in zip(*parts)))
+        self.bounds = np.searchsorted(words.row, np.arange(len(rows) + 1))
+        length = np.diff(self.bounds)
+        #: Words that a copy may lack.
+        self.spare = np.floor((1 - least_share) * length + 1e-9).astype(np.int64)
+        self.able = length >= window
+        # A changed word breaks ``size`` runs; the longest runs of which some must be left are looked for.
+        self.needed, sizes = np.ones(len(rows), np.int64), np.ones(len(rows), np.int64)
+        for size in (2, 3):
+            _, whole, bare = _runs(words, size)
+            lost = np.bincount(words.row[:len(bare)][bare & whole], minlength=len(rows))
+            left = length - size + 1 - lost - size * self.spare
+            self.needed, sizes = np.where(left > 0, left, self.needed), np.where(left > 0, size, sizes)
+        self.index = {}
+        for size in np.unique(sizes[self.able]).tolist():
+            run, whole, _ = _runs(words, size)
+            at = np.flatnonzero(whole & (sizes == size)[words.row[:len(run)]] & self.able[words.row[:len(run)]])
+            at = at[np.argsort(run[at], kind="stable")]
+            known = np.zeros(1 << FILTER_BITS, bool)
+            known[(run[at] >> np.uint64(64 - FILTER_BITS)).astype(np.int64)] = True
+            self.index[size] = known, run[at], at
+
+    def places(self, words: Template) -> Iterator[tuple[int, int, int]]:
+        """(row, item, first word) where a text shares enough runs with an item."""
+        for size, (known, runs, at) in self.index.items():
+            run, whole, _ = _runs(words, size)
+            here = np.flatnonzero(known[(run >> np.uint64(64 - FILTER_BITS)).astype(np.int64)] & whole)
+            low, high = (np.searchsorted(runs, run[here], side) for side in ("left", "right"))
+            count = high - low
+            here = np.repeat(here, count)
+            hit = at[np.arange(len(here)) - np.repeat(np.cumsum(count) - count, count) + np.repeat(low, count)]
+            item = self.words.row[hit]
+            pair = words.row[here] * len(self.ids) + item
+            order = np.lexsort((here, pair))
+            here, hit, item, pair = here[order], hit[order], item[order], pair[order]
+            last = np.arange(len(here)) + self.needed[item] - 1
+            near = last < len(here)
+            last = np.minimum(last, len(here) - 1)
+            near &= (pair[last] == pair) & (here[last] - here <= np.diff(self.bounds)[item] + 2 * self.spare[item])
+            begin = (here - hit + self.bounds[item])[near]
+            # Neighbouring beginnings are covered by one comparison.
+            step = self.spare[item[near]] + 1
+            _, some = np.unique(np.stack([pair[near], begin // step]), axis=1, return_index=True)
+            yield from zip(words.row[here[near][some]].tolist(), item[near][some].tolist(), begin[some].tolist())
+
+    def share(self, item: int, code: np.ndarray, value: np.ndarray) -> tuple[float, bool]:
+        """Share of the item's words that have a partner, and whether all are there unchanged."""
+        a, b = self.bounds[item:item + 2]
+        asked, own = self.words.code[a:b], self.words.value[a:b]
+        blocks = SequenceMatcher(None, asked.tolist(), code.tolist(), autojunk=False).get_matching_blocks()
+        i = np.concatenate([np.arange(k.a, k.a + k.size) for k in blocks]).astype(np.int64)
+        j = np.concatenate([np.arange(k.b, k.b + k.size) for k in blocks]).astype(np.int64)
+        held = np.zeros(len(asked), bool)
+        held[i] = True
+        slot = asked[i] <= UNIT
+        found: dict[int, Counter] = defaultdict(Counter)
+        pairs = list(zip(i[slot].tolist(), own[i[slot]].tolist(), value[j[slot]].tolist()))
+        for _, old, new in pairs:
+            found[old][new] += 1
+        usual = {old: news.most_common(1)[0][0] for old, news in found.items()}
+        for k, old, new in pairs:
+            if new != usual[old]:  # the words around a value that is replaced in another way don't count
+                held[max(0, k - self.reach):k + self.reach + 1] = False
+        return float(held.mean()), bool(held.all() and (own[i] == value[j]).all())
+
+
+def _find(wanted: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The items that each text holds."""
     for batch in batches:
         for first, data, offsets in text_slices(batch.column(1)):
             words = find_words(data, offsets)
-            if len(words.row) < size:
-                continue
-            codes, values = templates(data, words)
-            window = roll(codes, size)
-            slot = codes <= UNIT
-            slots = np.concatenate([[0], np.cumsum(slot)])
-            keep = (words.row[:len(window)] == words.row[size - 1:]) & (slots[size:] - slots[:-size] <= size - 3)
-            if bits is not None:
-                cell = window >> np.uint64(64 - FILTER_BITS)
-                keep &= (bits[(cell >> np.uint64(3)).astype(np.int64)] >> (cell & np.uint64(7)).astype(np.uint8)) & 1 == 1
-            at = np.flatnonzero(keep)
-            if not len(at):
-                continue
-            held = np.where(slot, values, np.uint64(0)).view(np.int64)
-            inside = held[at[:, None] + np.arange(size)]
-            row = words.row[at]
-            yield pa.record_batch({
-                "id": batch.column(0).slice(first, len(offsets) - 1).take(pa.array(row)),
-                "template": pa.array(window[at].view(np.int64)),
-                "at": pa.array(at - np.searchsorted(words.row, row)),
-                "slots": pa.FixedSizeListArray.from_arrays(pa.array(inside.ravel()), size).cast(pa.list_(pa.int64())),
-            })
-
-
-def _filter_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The filter bytes that the templates set, each with its bits."""
-    for batch in batches:
-        cell = np.unique(batch.column(0).to_numpy().view(np.uint64) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-        yield pa.record_batch({"byte": pa.array(cell >> 3), "bit": pa.array((1 << (cell & 7)).astype(np.int32))})
+            rows = []
+            for items in wanted.value:
+                found = templates(data, words, items.names)
+                bounds = np.searchsorted(found.row, np.arange(len(offsets)))
+                for row, item, begin in items.places(found):
+                    slack = int(items.spare[item]) * 2 + 1
+                    a = max(begin - slack, bounds[row])
+                    b = min(begin + int(items.bounds[item + 1] - items.bounds[item]) + slack, bounds[row + 1])
+                    share, verbatim = items.share(item, found.code[a:b], found.value[a:b])
+                    if share >= items.least_share:
+                        rows.append((first + row, int(items.ids[item]), share, verbatim))
+            if rows:
+                at, item, share, verbatim = (pa.array(x) for x in zip(*rows))
+                yield pa.record_batch({"doc": batch.column(0).take(at), "item": item, "share": share, "verbatim": verbatim})
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -127,41 +214,28 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "
                        window: int = 5, least_share: float = 0.8) -> DataFrame:
     """Pairs (``id_column``, ``item_column``) where the document holds the item.
 
-    ``share`` is the part of the item's distinct template windows found in the
-    document with consistent slots, at least ``least_share``; ``verbatim`` says
-    that every matched slot has the item's own value.  Items and documents of
-    fewer than ``window`` words, null texts and null ids match nothing.  Rows
-    that repeat an id are one document (or item).
+    ``share`` is the part of the item's template words found in order in one
+    place of the document, at least ``least_share``; ``verbatim`` says that all
+    of them are there with the item's own values.  Where a value is replaced in
+    more than one way, ``window`` words around each rarer replacement don't
+    count.  Items of fewer than ``window`` words, null texts and null ids match
+    nothing.  Rows that repeat an id are one document (or item), found by any
+    of its texts.
     """
-    schema = "id long, template long, at long, slots array<long>"
-
-    def windows(df: DataFrame, key: str, text: str, wanted: Broadcast | None) -> DataFrame:
-        rows = df.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null and text is not null")
-        return rows.mapInArrow(partial(_windows, window, wanted), schema)
-
-    items = staged(windows(benchmark, item_column, item_text_column, None).distinct(), "items")
-    bits = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
-    cells = items.select("template").mapInArrow(_filter_cells, "byte long, bit int").groupBy("byte").agg(F.bit_or("bit").alias("bits"))
-    for row in cells.toLocalIterator():
-        bits[row.byte] = row.bits
-    wanted = docs.sparkSession.sparkContext.broadcast(bits)
-
-    hits = windows(docs, id_column, text_column, wanted).alias("d").join(items.alias("i"), "template").select(
-        F.col("d.id").alias("doc"), F.col("i.id").alias("item"), "template", (F.col("d.at") - F.col("i.at")).alias("shift"),
-        F.col("d.slots").alias("found"), F.col("i.slots").alias("asked"),
-    )
-    hits = staged(hits, "hits")
-    # On one alignment of document and item, an item's value must always be replaced by the same value.
-    pairs = hits.select("doc", "item", "shift", F.explode(F.arrays_zip("asked", "found")).alias("s")).where("s.asked <> 0")
-    broken = pairs.groupBy("doc", "item", "shift", "s.asked").agg(F.min("s.found").alias("a"), F.max("s.found").alias("b")).where("a <> b")
-    broken = broken.groupBy("doc", "item", "shift").agg(F.collect_set("asked").alias("broken"))
-    sizes = items.groupBy(F.col("id").alias("item")).agg(F.countDistinct("template").alias("windows"))
-    return (
-        hits.join(broken, ["doc", "item", "shift"], "left")
-        .where("broken is null or not arrays_overlap(asked, broken)")
-        .groupBy("doc", "item").agg(F.countDistinct("template").alias("matched"), F.bool_and(F.expr("asked = found")).alias("verbatim"))
-        .join(sizes, "item").withColumn("share", F.col("matched") / F.col("windows")).where(F.col("share") >= least_share)
-        .select(F.col("doc").alias(id_column), F.col("item").alias(item_column), "share", "verbatim")
+    def rows(df: DataFrame, key: str, text: str) -> DataFrame:
+        return df.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null and text is not null")
+
+    texts, items = rows(docs, id_column, text_column), rows(benchmark, item_column, item_text_column)
+    passes = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PASS_BYTES
+    found = None
+    for k in range(passes):
+        part = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(passes)) == k).distinct().collect()
+        # Names as words also find copies in other case, names as slots those with other names.
+        wanted = docs.sparkSession.sparkContext.broadcast([Items(part, names, window, least_share) for names in (False, True)] if part else [])
+        pairs = texts.mapInArrow(partial(_find, wanted), "doc long, item long, share double, verbatim boolean")
+        found = found.union(pairs) if found else pairs
+    return found.groupBy("doc", "item").agg(F.max("share").alias("share"), F.bool_or("verbatim").alias("verbatim")).select(
+        F.col("doc").alias(id_column), F.col("item").alias(item_column), "share", "verbatim"
     )
 
 

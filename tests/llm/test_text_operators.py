@@ -138,6 +138,18 @@ def test_slots_must_map_consistently(spark):
     assert [r.doc_id for r in find_contamination(docs, benchmark).collect()] == [1]
 
 
+def test_edited_and_renamed_questions_are_found_by_default(spark):
+    # Questions made up for the test.
+    apples = "Tom has 5 apples. Tom gives 2 of them to Anna. Anna eats one and puts the rest into a basket."
+    trains = "how many trains leave the old station before noon when every second one is late"
+    benchmark = spark.createDataFrame([(1, apples), (2, trains)], "item_id long, text string")
+    renamed = apples.replace("Tom", "Mary Ann").replace("Anna", "Joe").replace("5", "9")
+    docs = [(1, f"Here it is: {renamed} So far."), (2, f"so {trains.replace('station', 'harbour')} then"), (3, trains.upper()), (4, apples.upper()),
+            (5, "Tom has 5 apples. Tom likes the old station before noon and puts the rest of the trains aside."), (6, " ".join(trains.split()[::-1]))]
+    found = {(r.doc_id, r.item_id): r.verbatim for r in find_contamination(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()}
+    assert found == {(1, 1): False, (2, 2): False, (3, 2): True, (4, 1): True}
+
+
 def language_rows(count: int, seed: int) -> list[tuple]:
     rng, ends = random.Random(seed), {"aa": "tion ness ing".split(), "bb": "heit ung lich".split()}
     return [
