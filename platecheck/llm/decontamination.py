@@ -52,6 +52,17 @@ def lower_accents(data: np.ndarray) -> np.ndarray:
     return data + (capital * np.uint8(32))
 
 
+def plain_marks(data: np.ndarray) -> np.ndarray:
+    """UTF-8 text with typographic quotes, dashes, currency signs and operators as ASCII marks."""
+    wide, pair = np.zeros((2, len(data)), bool)
+    wide[:-2] = (data[:-2] == 0xE2) & (data[1:-1] <= 0x8B)
+    pair[:-1] = (data[:-1] == 0xC3) & ((data[1:] == 0x97) | (data[1:] == 0xB7))
+    mark = wide | pair
+    mark[1:] |= wide[:-1] | pair[:-1]
+    mark[2:] |= wide[:-2]
+    return np.where(mark, np.uint8(ord("-")), data)
+
+
 def _hash_words(words: list[str]) -> np.ndarray:
     data = np.frombuffer("".join(words).encode(), np.uint8)
     end = np.cumsum([len(w.encode()) for w in words])
@@ -75,10 +86,14 @@ def templates(data: np.ndarray, words: Words, names: bool) -> Template:
     A number has digits and no letter; a unit is a unit word after a number.
     With ``names``, capitalised words are names, also where they begin a
     sentence, and neighbouring ones without punctuation between are one name.
-    All others stand for themselves, without case and outer punctuation.
+    All others stand for themselves, without case and outer punctuation; bare
+    punctuation is left out.
     """
+    data = plain_marks(data)
+    marks = np.concatenate([[0], np.cumsum(_MARK[data], dtype=np.int32)])
+    words = Words(*(x[marks[words.end] - marks[words.start] < words.end - words.start] for x in words))
     start = words.start.copy()
-    for _ in range(3):  # opening brackets and quotes
+    for _ in range(6):  # opening brackets and quotes
         start += _MARK[data[start]] & (start + 1 < words.end)
     value = hash_spans(lower_accents(data), start, words.end, _CODES)
     digits, letters = (np.concatenate([[0], np.cumsum(kind[data], dtype=np.int32)]) for kind in (_DIGIT, _LETTER))
@@ -125,20 +140,24 @@ class Items:
         words = self.words = Template(*(np.concatenate(x) for x in zip(*parts)))
         self.bounds = np.searchsorted(words.row, np.arange(len(rows) + 1))
         length = np.diff(self.bounds)
+        #: Items that are looked for as one whole run.
+        self.short = length < window
         #: Words that a copy may lack.
-        self.spare = np.floor((1 - least_share) * length + 1e-9).astype(np.int64)
-        self.able = length >= window
+        self.spare = np.where(self.short, 0, np.floor((1 - least_share) * length + 1e-9)).astype(np.int64)
+        plain = np.bincount(words.row[words.code > UNIT], minlength=len(rows))
+        #: Items with too few words of their own to be told by them; their values must be equal.
+        self.dense = plain < np.maximum(3, 0.4 * length)
         # A changed word breaks ``size`` runs; the longest runs of which some must be left are looked for.
         self.needed, sizes = np.ones(len(rows), np.int64), np.ones(len(rows), np.int64)
         for size in (2, 3):
             _, whole, bare = _runs(words, size)
             lost = np.bincount(words.row[:len(bare)][bare & whole], minlength=len(rows))
-            left = length - size + 1 - lost - size * self.spare
+            left = length - size + 1 - np.where(self.dense, 0, lost) - size * self.spare
             self.needed, sizes = np.where(left > 0, left, self.needed), np.where(left > 0, size, sizes)
         self.index = {}
-        for size in np.unique(sizes[self.able]).tolist():
+        for size in np.unique(sizes).tolist():
             run, whole, _ = _runs(words, size)
-            at = np.flatnonzero(whole & (sizes == size)[words.row[:len(run)]] & self.able[words.row[:len(run)]])
+            at = np.flatnonzero(whole & (sizes == size)[words.row[:len(run)]])
             at = at[np.argsort(run[at], kind="stable")]
             known = np.zeros(1 << FILTER_BITS, bool)
             known[(run[at] >> np.uint64(64 - FILTER_BITS)).astype(np.int64)] = True
@@ -171,11 +190,15 @@ class Items:
         """Share of the item's words that have a partner, and whether all are there unchanged."""
         a, b = self.bounds[item:item + 2]
         asked, own = self.words.code[a:b], self.words.value[a:b]
-        blocks = SequenceMatcher(None, asked.tolist(), code.tolist(), autojunk=False).get_matching_blocks()
-        i = np.concatenate([np.arange(k.a, k.a + k.size) for k in blocks]).astype(np.int64)
-        j = np.concatenate([np.arange(k.b, k.b + k.size) for k in blocks]).astype(np.int64)
+        if self.short[item]:
+            whole = [k for k in range(len(code) - len(asked) + 1) if (code[k:k + len(asked)] == asked).all()]
+            blocks = [(0, max(whole, key=lambda k: (value[k:k + len(own)] == own).sum()), len(asked))] if whole else [(0, 0, 0)]
+        else:
+            blocks = SequenceMatcher(None, asked.tolist(), code.tolist(), autojunk=False).get_matching_blocks()
+        i = np.concatenate([np.arange(a, a + size) for a, _, size in blocks]).astype(np.int64)
+        j = np.concatenate([np.arange(b, b + size) for _, b, size in blocks]).astype(np.int64)
         held = np.zeros(len(asked), bool)
-        held[i] = True
+        held[i] = (own[i] == value[j]) | (not self.dense[item])
         slot = asked[i] <= UNIT
         found: dict[int, Counter] = defaultdict(Counter)
         pairs = list(zip(i[slot].tolist(), own[i[slot]].tolist(), value[j[slot]].tolist()))
@@ -202,7 +225,7 @@ def _find(wanted: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
                     a = max(begin - slack, bounds[row])
                     b = min(begin + int(items.bounds[item + 1] - items.bounds[item]) + slack, bounds[row + 1])
                     share, verbatim = items.share(item, found.code[a:b], found.value[a:b])
-                    if share >= items.least_share:
+                    if share >= (1 if items.short[item] else items.least_share):
                         rows.append((first + row, int(items.ids[item]), share, verbatim))
             if rows:
                 at, item, share, verbatim = (pa.array(x) for x in zip(*rows))
@@ -218,9 +241,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "
     place of the document, at least ``least_share``; ``verbatim`` says that all
     of them are there with the item's own values.  Where a value is replaced in
     more than one way, ``window`` words around each rarer replacement don't
-    count.  Items of fewer than ``window`` words, null texts and null ids match
-    nothing.  Rows that repeat an id are one document (or item), found by any
-    of its texts.
+    count.  Items made mostly of numbers and names must have their own values.
+    Items of fewer than ``window`` words must be there as a whole, so one of a
+    single word is in every document with that word.  Null texts, texts of bare
+    punctuation and null ids match nothing.  Rows that repeat an id are one
+    document (or item), found by any of its texts.
     """
     def rows(df: DataFrame, key: str, text: str) -> DataFrame:
         return df.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null and text is not null")

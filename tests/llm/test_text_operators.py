@@ -150,6 +150,16 @@ def test_edited_and_renamed_questions_are_found_by_default(spark):
     assert found == {(1, 1): False, (2, 2): False, (3, 2): True, (4, 1): True}
 
 
+def test_short_and_slot_dense_questions_need_their_own_values(spark):
+    # Questions made up for the test.
+    items = [(1, "Evaluate 12 + 7 * 3 - 4 / 2 and round."), (2, "Anna, Ben, Carl, Dora, Emil, Fritz"), (3, "Who wrote Hamlet?"), (4, "3 5 7 9 11 13"), (5, "+ = -"), (6, "")]
+    docs = [(k, f"Now: {text} Then more of it.") for k, text in items] + [
+        (11, "Evaluate 10 + 8 * 9 - 5 / 6 and round."), (12, "Gus, Hans, Ida, Jon, Kim, Lea"), (13, "Who wrote Faust?"), (14, "2 4 6 8 10 12"), (15, "who \u2013 wrote \u201cHamlet\u201d"),
+    ]
+    benchmark, docs = spark.createDataFrame(items, "item_id long, text string"), spark.createDataFrame(docs, "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_contamination(docs, benchmark).collect()} == {(1, 1), (2, 2), (3, 3), (4, 4), (15, 3)}
+
+
 def language_rows(count: int, seed: int) -> list[tuple]:
     rng, ends = random.Random(seed), {"aa": "tion ness ing".split(), "bb": "heit ung lich".split()}
     return [
