@@ -87,3 +87,16 @@ def test_conversations_follow_quotes(spark):
     assert found[3].text == "So do I." and found[6].text is None and found[7].conversation_id == 7 and found[None].depth == 0
     assert all((found[100 + k].conversation_id, found[100 + k].depth) == (100, k) for k in range(70))
     assert rebuild_conversations(df.limit(0)).collect() == []
+
+
+def test_common_passages_are_told_apart_by_what_surrounds_them(spark):
+    # Messages made up for the test.
+    messages = [
+        (1, "Shall we meet on Monday?"), (2, "Is the report done?"), (3, "> Shall we meet on Monday?\n\nYes."), (4, "> Is the report done?\n\nYes."),
+        (5, ">> Shall we meet on Monday?\n\n> Yes.\n\nFine."), (6, "> Yes.\n\nGood."), (7, "Yes.\n\nAt noon."), (8, "Yes."), (9, "> Yes.\n\n> At noon.\n\nAgreed."),
+    ]
+    many = [(100 + k, "Hello." if k % 2 == 0 else "> Hello.\n\nHello to you.") for k in range(2000)]
+    df = spark.createDataFrame(messages + many, "message_id long, text string")
+    found = {r.message_id: r.reply_to for r in rebuild_conversations(df).collect()}
+    assert [found[k] for k in range(1, 10)] == [None, None, 1, 2, 3, 4, None, None, 7]
+    assert all(found[100 + k] == (99 + k if k % 2 else None) for k in range(2000))
