@@ -68,7 +68,7 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for level, passage in passages:
                 if words := normalise(passage):
                     levels.setdefault(level, []).append(_digest(words.encode("utf-8", "replace")))
-            keys.append([{"level": k, "key": key} for k in levels if k < 2 for key in passage_keys(levels[k], levels.get(k + 1, []))])
+            keys.append([{"level": k, "key": key} for k in levels for key in passage_keys(levels[k], levels.get(k + 1, []))])
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bare, pa.string()), pa.array(keys, kind)], names=["id", "text", "keys"])
 
 
@@ -96,7 +96,9 @@ def rebuild_conversations(messages: DataFrame, id_column: str = "message_id", te
     """One row per message: ``id_column``, ``conversation_id``, ``reply_to``, ``depth`` and ``text`` without quotes.
 
     A message replies to an earlier message (ids ascend with time) that wrote
-    what it quotes at the first level, or to none.  Among several writers, the
+    what it quotes, at the shallowest level for which there is one, or to
+    none: where the message it answers is missing, it follows the one before.
+    Among several writers, the
     one counts that shares most passages with the quote, also in what both
     quote below and in the order of passages; then the latest.
     ``conversation_id`` is the id of the message that began it; ordered by

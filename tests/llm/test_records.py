@@ -100,3 +100,11 @@ def test_common_passages_are_told_apart_by_what_surrounds_them(spark):
     found = {r.message_id: r.reply_to for r in rebuild_conversations(df).collect()}
     assert [found[k] for k in range(1, 10)] == [None, None, 1, 2, 3, 4, None, None, 7]
     assert all(found[100 + k] == (99 + k if k % 2 else None) for k in range(2000))
+
+
+def test_replies_to_missing_messages_follow_deeper_quotes(spark):
+    # Messages made up for the test; 2 is missing, 5 has no words.
+    messages = [(1, "Where is the key?"), (3, ">> Where is the key?\n\n> Under the mat.\n\nThanks."), (4, "Who is there?"), (5, None),
+                (6, ">> Who is there?\n\n> ...\n\nHello?"), (7, ">>> Who is there?\n\n>> ...\n\n> Hello?\n\nMe.")]
+    found = {r.message_id: r for r in rebuild_conversations(spark.createDataFrame(messages, "message_id long, text string")).collect()}
+    assert [(found[k].conversation_id, found[k].reply_to) for k in (1, 3, 4, 5, 6, 7)] == [(1, None), (1, 1), (4, None), (5, None), (4, 4), (4, 6)]
