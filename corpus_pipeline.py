@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from platecheck.llm.decontamination import drop_contaminated
-from platecheck.llm.jobs import pack_documents
+from platecheck.llm.jobs import SEQUENCE_TOKENS
 from platecheck.llm.language_id import UNKNOWN, identify_language, train_language_model
 from platecheck.llm.ngram_join import keep_first_of_groups
+from platecheck.llm.packing import packed_sequences
+from platecheck.llm.pretokens import vocabulary_path
 from platecheck.llm.staging import staged
 from platecheck.llm.toxicity import score_severity, train_severity_model
 from platecheck.sources.tables import read_table
@@ -51,8 +53,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Places of the remaining documents' tokens in training sequences."""
-    return pack_documents(docs)
+    """Training sequences of the remaining documents' token ids."""
+    return packed_sequences(docs, vocabulary_path("byte_bpe_50k.json"), size=SEQUENCE_TOKENS)
 
 
 STAGES = [

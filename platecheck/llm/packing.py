@@ -119,10 +119,10 @@ def pack_pieces(pieces: DataFrame, size: int = 1024) -> DataFrame:
 
 def packed_sequences(docs: DataFrame, path: str, id_column: str = "doc_id", text_column: str = "text",
                      size: int = 1024, end_id: int = 2) -> DataFrame:
-    """Training sequences: ``sequence_id``, ``ids`` (binary, in order) and ``docs`` (id, piece, offset of each piece)."""
+    """Training sequences: ``sequence_id``, ``ids`` (binary, in order) and ``docs`` (``id_column``, piece, offset of each piece)."""
     pieces = staged(token_pieces(docs, path, id_column, text_column, size, end_id), "pieces")
     parts = F.array_sort(F.collect_list(F.struct("offset", "id", "piece", "ids")))
     return pack_pieces(pieces, size).groupBy("sequence_id").agg(parts.alias("parts")).select(
         "sequence_id", F.aggregate("parts.ids", F.lit(b""), lambda s, x: F.concat(s, x)).alias("ids"),
-        F.transform("parts", lambda p: F.struct(p["id"].alias("id"), p["piece"].alias("piece"), p["offset"].alias("offset"))).alias("docs"),
+        F.transform("parts", lambda p: F.struct(p["id"].alias(id_column), p["piece"].alias("piece"), p["offset"].alias("offset"))).alias("docs"),
     )

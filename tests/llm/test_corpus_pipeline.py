@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from tokenizers import Tokenizer
 
+from platecheck.llm.pretokens import vocabulary_path
 from platecheck.sources.tables import read_table
 
 corpus_pipeline = pytest.importorskip("corpus_pipeline")
@@ -22,8 +24,11 @@ def test_stages_keep_columns_and_drop_what_they_reject(spark, data_root, folder)
         docs = spark.createDataFrame(kept.collect(), docs.schema)
         sizes.append(docs.count())
     assert sizes == sorted(sizes, reverse=True) and sizes[-1] < sizes[0] < 2 * sizes[-1]
-    packed = corpus_pipeline.pack_sequences(spark, docs, data_dir)
-    assert packed.where("piece = 0").count() == sizes[-1]
+    packed = corpus_pipeline.pack_sequences(spark, docs, data_dir).collect()
+    assert sum(part.piece == 0 for r in packed for part in r.docs) == sizes[-1]
+    library = Tokenizer.from_file(vocabulary_path("byte_bpe_50k.json"))
+    tokens = sum(len(library.encode(r.text or "", add_special_tokens=False).ids) + 1 for r in docs.collect())
+    assert sum(len(r.ids) for r in packed) == 4 * tokens
 
 
 def test_no_documents(spark, small_dir):

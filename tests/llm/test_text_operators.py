@@ -251,7 +251,7 @@ def test_packed_sequences_hold_every_token_once(spark):
     assert sum(len(r.ids) for r in sequences) == sum(4 * p.length for p in pieces.values())
     for r in sequences:
         for part in r.docs:
-            ids = pieces[part.id, part.piece].ids
+            ids = pieces[part.doc_id, part.piece].ids
             assert r.ids[4 * part.offset:4 * part.offset + len(ids)] == ids
     assert pack_pieces(token_pieces(docs.limit(0), path)).collect() == []
 
