@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platecheck.llm.decontamination import drop_contaminated
 from platecheck.llm.jobs import SEQUENCE_TOKENS
-from platecheck.llm.language_id import UNKNOWN, identify_language, train_language_model
+from platecheck.llm.language_id import identify_language, train_language_model
 from platecheck.llm.ngram_join import keep_first_of_groups
 from platecheck.llm.packing import packed_sequences
 from platecheck.llm.pretokens import vocabulary_path
@@ -18,6 +18,9 @@ from platecheck.llm.staging import staged
 from platecheck.llm.toxicity import score_severity, train_severity_model
 from platecheck.sources.tables import read_table
 
+#: Share of known words below which a document is in none of the labelled languages.
+LEAST_KNOWN = 0.1
+
 
 def _where(found: DataFrame, docs: DataFrame, condition: str) -> DataFrame:
     """The rows of ``docs`` in ``found``, whose columns they begin, that meet the condition.
@@ -31,9 +34,9 @@ def _where(found: DataFrame, docs: DataFrame, condition: str) -> DataFrame:
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a word in any language of the corpus' labels."""
+    """Drop documents with hardly a word in any language of the corpus' labels."""
     found = identify_language(docs, train_language_model(docs), docs.columns)
-    return _where(found, docs, f"added_0 <> '{UNKNOWN}'")
+    return _where(found, docs, f"added_2 >= {LEAST_KNOWN}")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

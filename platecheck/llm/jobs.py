@@ -32,7 +32,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document, from a model of the other three quarters' labels."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     model = train_language_model(docs.where(~held_out_fold()))
-    return identify_language(docs.withColumn("held_out", held_out_fold()), model, ["doc_id", "held_out"])
+    return identify_language(docs.withColumn("held_out", held_out_fold()), model, ["doc_id", "held_out"]).drop("known_share")
 
 
 def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,27 +78,35 @@ class LanguageModel:
     def __init__(self, languages: list[str], words: Terms, grams: Terms):
         self.languages, self.words, self.grams = languages, words, grams
 
-    def back_off(self, word: str) -> np.ndarray:
-        """Mean log frequency of the word's longest known n-grams."""
+    def back_off(self, word: str) -> tuple[np.ndarray, bool]:
+        """Mean log frequency of the word's longest known n-grams, and whether they tell more than its alphabet.
+
+        That takes two letters, or all of a shorter word; padding alone is no n-gram.
+        """
         for size in range(min(LONGEST, len(word) + 2), 0, -1):
-            known = [self.grams.row[g] for g in _grams(word, size) if g in self.grams.row]
+            grams = [g for g in _grams(word, size) if g in self.grams.row and g != " "]
+            known = [self.grams.row[g] for g in grams]
             if known:
-                return self.grams.logs[known].mean(axis=0)
-        return np.zeros(len(self.languages))
+                return self.grams.logs[known].mean(axis=0), max(len(g.strip()) for g in grams) >= min(2, len(word))
+        return np.zeros(len(self.languages)), False
 
 
 class _Rows(dict):
-    """Word to row of a score table; unseen words get a row when first met."""
+    """Word to row of a score table; unseen words get a row when first met.
+
+    The table's last column is 1 for known words.
+    """
 
     def __init__(self, model: LanguageModel):
         super().__init__(model.words.row)
         self.model, self.known = model, len(model.words.row)
-        self.scores = np.zeros((self.known + CACHED_WORDS, len(model.languages)), np.float32)
-        self.scores[:self.known] = model.words.logs
+        self.scores = np.zeros((self.known + CACHED_WORDS, len(model.languages) + 1), np.float32)
+        self.scores[:self.known, :-1] = model.words.logs
+        self.scores[:self.known, -1] = 1
         self.next = self.known
 
     def __missing__(self, word: str) -> int:
-        self.scores[self.next] = self.model.back_off(word)
+        self.scores[self.next, :-1], self.scores[self.next, -1] = self.model.back_off(word)
         self[word] = row = self.next
         self.next += 1
         return row
@@ -118,20 +126,23 @@ class _Rows(dict):
 def _predict(model: Broadcast, text_at: int, kept: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, languages = _Rows(model.value), model.value.languages
     for batch in batches:
-        found, scores = [], []
+        found, scores, shares = [], [], []
         for text in batch.column(text_at):
             words = LETTERS.findall((text.as_py() or "").lower())
             if not words or not languages:
                 found.append(UNKNOWN)
                 scores.append(0.0)
+                shares.append(0.0)
                 continue
-            total = rows.total(words)
+            *total, known = rows.total(words)
+            total = np.array(total)
+            shares.append(float(known / len(words)))
             best = int(total.argmax())
             found.append(languages[best])
             scores.append(float(1 / np.exp(total - total[best]).sum()))
         yield pa.RecordBatch.from_arrays(
-            [*batch.columns[:kept], pa.array(found, pa.string()), pa.array(scores, pa.float64())],
-            names=[*batch.schema.names[:kept], "lang_pred", "score"],
+            [*batch.columns[:kept], pa.array(found, pa.string()), pa.array(scores, pa.float64()), pa.array(shares, pa.float64())],
+            names=[*batch.schema.names[:kept], "lang_pred", "score", "known_share"],
         )
 
 
@@ -161,9 +172,11 @@ def train_language_model(labelled: DataFrame, lang_column: str = "lang", text_co
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, keep: list[str], text_column: str = "text") -> DataFrame:
-    """The ``keep`` columns with ``lang_pred`` and ``score`` for every row's whole text.
+    """The ``keep`` columns with ``lang_pred``, ``score`` and ``known_share`` for every row's whole text.
 
-    ``score`` is the probability of the predicted language, from 0 to 1.  Null
-    texts and texts without a letter get ``und`` and 0.
+    ``score`` is the probability of the predicted language among the model's,
+    from 0 to 1.  ``known_share`` is the share of words that the model knows,
+    whole or by n-grams of two letters or more: near 0, the text is in none of
+    its languages.  Null texts and texts without a letter get ``und``, 0 and 0.
     """
-    return add_from_text(docs, keep, text_column, partial(_predict, docs.sparkSession.sparkContext.broadcast(model)), "lang_pred string, score double")
+    return add_from_text(docs, keep, text_column, partial(_predict, docs.sparkSession.sparkContext.broadcast(model)), "lang_pred string, score double, known_share double")

@@ -36,3 +36,12 @@ def test_no_documents(spark, small_dir):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, small_dir)
         assert docs.count() == 0
+
+
+def test_texts_in_unlabelled_scripts_are_dropped(spark, small_dir):
+    docs = read_table(spark, small_dir, "documents").select("doc_id", "text", "lang")
+    # Texts made up for the test.
+    other = [(-1, "Это предложение написано кириллицей и больше ничем", None), (-2, "αυτό είναι ένα κείμενο στα ελληνικά", None), (-3, "12 34", None)]
+    kept = corpus_pipeline.keep_known_language(spark, docs.union(spark.createDataFrame(other, docs.schema)), small_dir)
+    letters = docs.where("text rlike '[A-Za-z]'")
+    assert kept.where("doc_id < 0").count() == 0 and letters.join(kept, "doc_id", "left_anti").count() == 0
