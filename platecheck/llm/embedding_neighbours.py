@@ -114,8 +114,9 @@ def embedding_groups(vectors: DataFrame, id_column: str = "vec_id", vector_colum
     rows linked directly), ``component_id`` (smallest id reachable over links,
     its own included) and ``kept`` (it is that id).  Null, empty and zero
     vectors and those with null or non-finite components link with nothing, as
-    do rows with a null id.  Equal vectors are compared once.  Vectors of
-    different lengths don't link.
+    do rows with a null id.  Equal vectors are compared once.  Different
+    vectors that share an id link each on their own.  Vectors of different
+    lengths don't link.
     """
     rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"))
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
@@ -123,11 +124,12 @@ def embedding_groups(vectors: DataFrame, id_column: str = "vec_id", vector_colum
     marked = rows.withColumn("usable", F.coalesce(usable, F.lit(False)))
     prints = [F.xxhash64("vector").alias("p"), F.xxhash64(F.lit(1), "vector").alias("q")]
     keyed = staged(marked.select("id", "usable", *prints), "prints")
-    nodes = keyed.where("usable").groupBy("p", "q").agg(F.min("id").alias("node"), F.count("*").alias("copies"))
+    # A vector's node is its hash, as different vectors may share an id.
+    nodes = keyed.where("usable").groupBy("p", "q").agg(F.min("id").alias("first"), F.count("*").alias("copies")).withColumn("node", F.xxhash64("p", "q"))
     nodes = staged(nodes, "nodes")
     distinct = marked.where("usable").select("id", "vector", *prints).join(
-        nodes.withColumnRenamed("node", "id"), ["id", "p", "q"]
-    ).select(F.col("id").alias("node"), "copies", "vector").dropDuplicates(["node"])
+        nodes.withColumnRenamed("first", "id"), ["id", "p", "q"]
+    ).select("node", "copies", "vector").dropDuplicates(["node"])
     kind = dict(rows.dtypes)["vector"]
     buckets = staged(
         distinct.mapInArrow(partial(_buckets, seed), f"bucket long, table int, node long, copies long, codes binary, vector {kind}"), "buckets"
@@ -144,8 +146,10 @@ def embedding_groups(vectors: DataFrame, id_column: str = "vec_id", vector_colum
     )
     groups = connected_components(found.select(F.col("node").alias("a"), F.col("low").alias("b")))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    known = nodes.join(links, "node", "left").join(groups, "node", "left")
-    component = F.coalesce("component", "node", "id")
+    groups = staged(groups, "groups")
+    lowest = groups.join(nodes, "node").groupBy("component").agg(F.min("first").alias("lowest"))
+    known = nodes.join(links, "node", "left").join(groups.join(lowest, "component"), "node", "left")
+    component = F.coalesce("lowest", "first", "id")
     return keyed.join(known.withColumn("usable", F.lit(True)), ["p", "q", "usable"], "left").select(
         F.col("id").alias(id_column),
         (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),

@@ -108,3 +108,9 @@ def test_replies_to_missing_messages_follow_deeper_quotes(spark):
                 (6, ">> Who is there?\n\n> ...\n\nHello?"), (7, ">>> Who is there?\n\n>> ...\n\n> Hello?\n\nMe.")]
     found = {r.message_id: r for r in rebuild_conversations(spark.createDataFrame(messages, "message_id long, text string")).collect()}
     assert [(found[k].conversation_id, found[k].reply_to) for k in (1, 3, 4, 5, 6, 7)] == [(1, None), (1, 1), (4, None), (5, None), (4, 4), (4, 6)]
+
+
+def test_different_vectors_of_one_id_keep_their_links(spark):
+    rows = [(5, [1.0, 0.0, 0.0]), (5, [0.0, 1.0, 0.0]), (6, [1.0, 0.01, 0.0]), (7, [0.01, 1.0, 0.0]), (8, [0.0, 0.0, 1.0])]
+    found = embedding_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in found) == [(5, 1, 5), (5, 1, 5), (6, 1, 5), (7, 1, 5), (8, 0, 8)]
