@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platecheck.llm.collocations import find_collocations
 from platecheck.llm.decontamination import find_contamination
 from platecheck.llm.embedding_neighbours import embedding_groups
 from platecheck.llm.language_id import identify_language, train_language_model
@@ -13,6 +14,7 @@ from platecheck.llm.packing import pack_pieces, token_pieces
 from platecheck.llm.pretokens import vocabulary_path
 from platecheck.llm.sharding import assign_shards
 from platecheck.llm.staging import staged, work_folder
+from platecheck.llm.text_quality import score_quality, train_quality_model
 from platecheck.llm.token_counts import count_tokens
 from platecheck.llm.toxicity import score_severity, train_severity_model
 from platecheck.llm.warc import read_chunks, write_archives
@@ -86,3 +88,16 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of every document and whether it exceeds a context of 2048 tokens."""
     counts = count_tokens(read_table(spark, data_dir, "documents"), vocabulary_path("word_bpe_49k.json"), ["doc_id"])
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, from a model that two thirds of the labels may enter."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = train_quality_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return score_quality(docs.withColumn("held_out", held_out), model, ["doc_id", "held_out"])
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest collocations of each language."""
+    return find_collocations(read_table(spark, data_dir, "documents"))

@@ -76,19 +76,25 @@ def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray, codes: np.n
     return scramble((sums[end] - sums[start]) * downs[start])
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """Words are runs without ASCII white space; A-Z hash as a-z."""
-    if not len(data):
-        none = np.zeros(0, np.int64)
-        return Words(none, none, none, none.astype(np.uint64))
-    inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~SPACE[data]
-    edges = offsets[(offsets > 0) & (offsets < len(data))]
+def find_runs(member: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, first byte and end of each maximal run of marked bytes within a row."""
+    size = len(member)
+    inside = np.zeros(size + 2, bool)
+    inside[1:-1] = member
+    edges = offsets[(offsets > 0) & (offsets < size)]
     begins, ends = inside[1:-1] & ~inside[:-2], inside[1:-1] & ~inside[2:]
     begins[edges] = inside[1:-1][edges]
     ends[edges - 1] = inside[1:-1][edges - 1]
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    row = np.searchsorted(offsets, start, "right") - 1
+    return np.searchsorted(offsets, start, "right") - 1, start, end
+
+
+def find_words(data: np.ndarray, offsets: np.ndarray, space: np.ndarray = SPACE) -> Words:
+    """Words are runs without the bytes of ``space`` (ASCII white space); A-Z hash as a-z."""
+    if not len(data):
+        none = np.zeros(0, np.int64)
+        return Words(none, none, none, none.astype(np.uint64))
+    row, start, end = find_runs(~space[data], offsets)
     return Words(row, start, end, hash_spans(data, start, end))
 
 
