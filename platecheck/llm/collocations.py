@@ -37,8 +37,10 @@ APART[[9, 32]] = True
 MARK_BITS = 27
 #: Bits that Spark gathers in one row of a bitmap.
 ROW_BITS = 15
+#: Rows that go to Spark at a time.
+SENT = 1 << 16
 #: Entries a task collects before it sums equal ones.
-HELD = 1 << 20
+HELD = 1 << 19
 #: A word with more than this share of all counted words and pairs has its stripe cut into parts.
 HOT_SHARE, PARTS = 1_000, 64
 
@@ -59,6 +61,10 @@ def _positions(column: pa.Array, languages: np.ndarray) -> Iterator[tuple]:
         yield first, data, words, joined, single, pair
 
 
+def _in_parts(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    yield from (rows.slice(k, SENT) for k in range(0, rows.num_rows, SENT))
+
+
 def _count_keys(limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of words and pairs by their hash, summed over many texts of a task."""
     held, size = [], 0
@@ -73,9 +79,9 @@ def _count_keys(limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
             held += [single, pair[joined]]
             size += len(single) * 2
             if size > limit:
-                yield summed()
+                yield from _in_parts(summed())
                 size = 0
-    yield summed()
+    yield from _in_parts(summed())
 
 
 def _mark(frequent: DataFrame) -> np.ndarray:
@@ -159,10 +165,10 @@ def _build_stripes(shared: Broadcast, limit: int, batches: Iterator[pa.RecordBat
                 if h not in stripes.texts:
                     stripes.texts[h] = data[words.start[k]:words.end[k]].tobytes().lower()
             if stripes.size > limit:
-                yield stripes.merged(names)
+                yield from _in_parts(stripes.merged(names))
                 stripes = _Stripes(hot)
     if stripes.size:
-        yield stripes.merged(names)
+        yield from _in_parts(stripes.merged(names))
     yield pa.record_batch({
         "lang": pa.array([names[k] for k in totals], pa.string()), "first": pa.array([0] * len(totals), pa.int64()),
         "word": pa.array([""] * len(totals), pa.string()), "part": pa.array([0] * len(totals), pa.int32()),
@@ -244,8 +250,11 @@ def find_collocations(docs: DataFrame, text_column: str = "text", language_colum
         ).alias("cut"))
     )
     found = of_two.union(of_three).select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase"))
-    ranked = found.withColumn("rank", rank).where(F.col("rank") <= top)
+    order = [F.desc("score"), F.desc("a"), "phrase"]
+    # The best of each part first, so that one task ranks a bounded number of phrases of a language.
+    parted = found.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(PARTS)))
+    parted = parted.withColumn("rank", F.row_number().over(Window.partitionBy("lang", "part").orderBy(*order))).where(F.col("rank") <= top)
+    ranked = parted.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= top)
     return ranked.join(words.where("first = 0").select("lang", F.col("f").alias("n")), "lang").select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score"
     )
