@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 SPREAD, REST = 8, 1024
 
 
-def first_non_null_by_group(df: DataFrame, key: str, order_col: str, cols: list[str]) -> DataFrame:
+def first_non_null_by_group(df: DataFrame, key: list[str], order_col: str, cols: list[str]) -> DataFrame:
     """One row per non-null ``key``: for each column, the value of the row
     with the least ``order_col`` among rows where that column is not NULL.
 
@@ -24,11 +24,11 @@ def first_non_null_by_group(df: DataFrame, key: str, order_col: str, cols: list[
         .alias(f"_first_{c}")
         for c in cols
     ]
-    return df.where(F.col(key).isNotNull()).groupBy(key).agg(*firsts)
+    return df.dropna(subset=key).groupBy(*key).agg(*firsts)
 
 
 def backfill_from_group(
-    df: DataFrame, key: str, order_col: str, cols: list[str], donors_from: DataFrame | None = None
+    df: DataFrame, key: list[str], order_col: str, cols: list[str], donors_from: DataFrame | None = None
 ) -> DataFrame:
     """Fill NULLs in ``cols`` with the group's first non-null value.
 
@@ -52,6 +52,6 @@ def backfill_from_group(
     needy = F.coalesce(*[F.when(F.col(c).isNull(), True) for c in cols], F.lit(False))
     part = F.when(needy, F.pmod(place, F.lit(SPREAD))).otherwise(-1 - F.pmod(place, F.lit(REST)))
     dealt = donors.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)).cast("array<bigint>")))
-    joined = df.withColumn("_part", part).join(dealt, on=[key, "_part"], how="left").drop("_part")
+    joined = df.withColumn("_part", part).join(dealt, on=[*key, "_part"], how="left").drop("_part")
     filled = joined.withColumns({c: F.coalesce(F.col(c), F.col(f"_first_{c}")) for c in cols})
     return filled.drop(*[f"_first_{c}" for c in cols]).select(*df.columns)

@@ -121,6 +121,7 @@ _STRIPPED = [
     "action", "score", "grade", "grade_date", "record_date", "violation_code", "violation_description",
     "critical_flag", "latitude", "longitude", *GEO_COLS,
 ]
+_DATES = ["inspection_date", "grade_date", "record_date"]
 _SQUISHED = ["dba", "building", "street", "cuisine_description", "action", "violation_code", "violation_description"]
 
 
@@ -128,7 +129,11 @@ def _nonempty(c: Column) -> Column:
     return F.when(c != F.lit(""), c)
 
 
-def clean_values(df: DataFrame) -> DataFrame:
+#: Column that says, per row, which raw values cleaning gave up; see :func:`clean_values`.
+CHANGES = "changes"
+
+
+def clean_values(df: DataFrame, changes: bool = False) -> DataFrame:
     """Apply every rule but the backfill.
 
     The rules share intermediate values (a stripped text feeds a parse that
@@ -137,7 +142,9 @@ def clean_values(df: DataFrame) -> DataFrame:
     collapsed value once, then assemble the outputs.  Catalyst keeps the
     stages apart because merging them would repeat regular expressions.
     Columns outside the cleaned set (``_row_id``, ``_loaded_at``,
-    ``load_date``, ``copies``) pass through unchanged.
+    ``load_date``, ``copies``) pass through unchanged.  With ``changes``, a
+    struct of that name holds a flag for each rule that found a raw value and
+    nulled it, and for names and secondary dates that were missing already.
     """
     passthrough = [c for c in df.columns if c not in CLEANED_COLS and c not in _STRIPPED and c != "location"]
     passthrough += [c for c in ("_loaded_at", "load_date") if c in df.columns]
@@ -172,6 +179,7 @@ def clean_values(df: DataFrame) -> DataFrame:
         strip(F.get(F.col("_parts"), 0)).alias("_program"),
         strip(F.get(F.col("_parts"), 1)).alias("_type"),
         *[F.regexp_replace(s[g], r"\.0\z", "").alias(f"_g_{g}") for g in GEO_COLS],
+        *([s[c].isNotNull().alias(f"_has_{c}") for c in _DATES] if changes else []),
     )
 
     q = {c: _nonempty(F.col(f"_q_{c}")) for c in _SQUISHED}
@@ -212,16 +220,29 @@ def clean_values(df: DataFrame) -> DataFrame:
         **{g: F.when(~F.col(f"_g_{g}").isin("", "0"), F.col(f"_g_{g}")) for g in GEO_COLS},
     }
     extra = [F.col(c) for c in passthrough if c not in CLEANED_COLS]
+    if changes:
+        given = {c: s[c].isNotNull() for c in ["camis", "boro", "zipcode"]} | {"grade": F.col("_grade").isNotNull()}
+        given |= {c: F.col(f"_has_{c}") for c in _DATES}
+        parsed = out | {"inspection_date": F.col("_date")}
+        extra.append(F.struct(
+            *[(had & parsed[c].isNull()).alias(f"{c}_nulled") for c, had in given.items()],
+            *[(~given[c]).alias(f"{c}_missing") for c in ["grade_date", "record_date"]],
+            F.coalesce(s["camis"] == "", F.lit(False)).alias("camis_blank"),
+            F.coalesce(F.col("_score") < 0, F.lit(False)).alias("score_negative"),
+            out["dba"].isNull().alias("dba_missing"),
+        ).alias(CHANGES))
     ordered = [out[c].alias(c) if c in out else F.col(c) for c in CLEANED_COLS if c in out or c in passthrough]
     return stage2.select(*extra, *ordered)
 
 
-def clean_rows(df: DataFrame, order_col: str = ROW_ID, donor_rows: DataFrame | None = None) -> DataFrame:
+def clean_rows(df: DataFrame, order_col: str = ROW_ID, donor_rows: DataFrame | None = None, changes: bool = False,
+               within: tuple[str, ...] = ()) -> DataFrame:
     """All cleaning rules, including the name and zip backfill by restaurant.
 
     ``donor_rows`` (raw rows) may supply the backfill values instead of
     ``df``: for deduplicated input, the raw pull gives the same first values
-    and only its id, name and zip columns are read.
+    and only its id, name and zip columns are read.  Values are only taken from
+    rows that are equal in the columns ``within``.
     """
     donors = None if donor_rows is None else clean_values(donor_rows)
-    return backfill_from_group(clean_values(df), "camis", order_col, ["dba", "zipcode"], donors)
+    return backfill_from_group(clean_values(df, changes), [*within, "camis"], order_col, ["dba", "zipcode"], donors)

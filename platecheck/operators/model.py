@@ -20,8 +20,8 @@ def with_inspection_day(df: DataFrame) -> DataFrame:
     return df.withColumn("inspection_date", F.to_date("inspection_date"))
 
 
-def build_dim_restaurant(kept_rows: DataFrame) -> DataFrame:
-    """One row per restaurant, taken whole from its latest kept row.
+def build_dim_restaurant(kept_rows: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
+    """One row per restaurant (and values of ``within``), taken whole from its latest kept row.
 
     Latest = greatest inspection day (NULL ranks oldest), ties to the greatest
     ``_row_id``.  NULLs on that row stay NULL.  Coordinates are rounded half
@@ -32,8 +32,9 @@ def build_dim_restaurant(kept_rows: DataFrame) -> DataFrame:
         F.col(ROW_ID).alias("r"),
         *[F.col(c) for c in DIM_RESTAURANT_ATTRS],
     )
-    latest = kept_rows.groupBy("camis").agg(F.max(ordered).alias("_latest"))
+    latest = kept_rows.groupBy(*within, "camis").agg(F.max(ordered).alias("_latest"))
     return latest.select(
+        *within,
         "camis",
         *[F.col(f"_latest.{c}").alias(c) for c in DIM_RESTAURANT_ATTRS if c not in ("latitude", "longitude")],
         F.col("_latest.latitude").cast("decimal(9,6)").alias("latitude"),
@@ -44,15 +45,16 @@ def build_dim_restaurant(kept_rows: DataFrame) -> DataFrame:
 INSPECTION_ATTRS = ["action", "score", "grade", "grade_date", "is_closed", "is_uninspected"]
 
 
-def first_inspection_rows(kept_rows: DataFrame) -> DataFrame:
-    """One row per inspection key (NULLs equal), the one with the least
+def first_inspection_rows(kept_rows: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
+    """One row per inspection key (NULLs equal) and values of ``within``, the one with the least
     ``_row_id``, still carrying that ``_row_id``."""
     day = with_inspection_day(kept_rows)
-    first = day.groupBy(*INSPECTION_KEY).agg(
+    first = day.groupBy(*within, *INSPECTION_KEY).agg(
         F.min(F.struct(F.col(ROW_ID).alias("r"), *[F.col(c) for c in INSPECTION_ATTRS])).alias("_first")
     )
     return first.select(
         F.col("_first.r").alias(ROW_ID),
+        *within,
         *INSPECTION_KEY,
         "_first.action",
         F.col("_first.score").cast("decimal(5,1)").alias("score"),

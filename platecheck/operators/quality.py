@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from platecheck.functions.rounding import rounded_ratio
 from platecheck.functions.text import full_match, is_blank
+from platecheck.operators.quarantine import REJECT_REASONS, as_of_midnight
 from platecheck.schemas import (
     LAT_RANGE,
     LON_RANGE,
@@ -175,3 +176,50 @@ def null_profile(rows: DataFrame, cols: list[str]) -> DataFrame:
         "column_name", rounded_ratio(F.col("_nulls"), F.col("_rows"), 1).alias("null_pct")
     )
     return profiled.orderBy(F.col("null_pct").desc_nulls_last(), F.col("column_name").asc())
+
+
+def cleaning_counters() -> dict[str, Column]:
+    """Aggregates that count what cleaning changed and left open.
+
+    For deduplicated rows with ``copies`` and the ``changes`` of
+    :func:`platecheck.operators.cleaning.clean_values`.
+    """
+    changed = lambda flag: F.count_if(F.col(f"changes.{flag}"))
+    return {
+        "camis_nulled": changed("camis_nulled"),
+        "boro_nulled": changed("boro_nulled"),
+        "zipcode_nulled": changed("zipcode_nulled"),
+        "grade_nulled": changed("grade_nulled"),
+        "score_negative": changed("score_negative"),
+        "inspection_date_unparseable": changed("inspection_date_nulled"),
+        "grade_date_failed": changed("grade_date_nulled"),
+        "grade_date_missing": changed("grade_date_missing"),
+        "record_date_failed": changed("record_date_nulled"),
+        "record_date_missing": changed("record_date_missing"),
+        "duplicates_dropped": F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)),
+        "camis_missing": F.count_if(F.col("camis").isNull()),
+        "coordinate_pairs_missing": F.count_if(F.col("latitude").isNull()),
+        "phone_missing": F.count_if(F.col("phone").isNull()),
+        "uninspected": F.count_if(F.col("is_uninspected")),
+        "inspection_date_future": F.count_if(F.col("inspection_date") > as_of_midnight()),
+        "closures": F.count_if(F.col("is_closed")),
+        "dba_still_missing": F.count_if(F.col("dba").isNull()),
+        "dba_backfilled": F.count_if(F.col("changes.dba_missing") & F.col("dba").isNotNull()),
+    }
+
+
+def run_counters() -> dict[str, Column]:
+    """Aggregates over the routed rows of one refresh: input, rejects by reason and :func:`cleaning_counters`."""
+    copies = F.col("copies")
+    return {
+        "raw_rows": F.coalesce(F.sum(copies), F.lit(0)),
+        "null_raw_camis": F.coalesce(F.sum(F.when(F.col("camis").isNull() & ~F.col("changes.camis_nulled"), copies)), F.lit(0)),
+        "null_inspection_dates": F.count_if(F.col("inspection_date").isNull() & ~F.col("is_uninspected")),
+        "quarantine_rows": F.count_if(F.col("reject_reason").isNotNull()),
+        **{f"rejected_{reason}": F.count_if(F.col("reject_reason") == reason) for reason in REJECT_REASONS},
+        "no_violation": F.count_if(F.col("violation_code").isNull() & F.col("violation_description").isNull()),
+        "code_only": F.count_if(F.col("violation_code").isNotNull() & F.col("violation_description").isNull()),
+        "description_only": F.count_if(F.col("violation_code").isNull() & F.col("violation_description").isNotNull()),
+        "camis_blank": F.count_if(F.col("changes.camis_blank")),
+        **cleaning_counters(),
+    }

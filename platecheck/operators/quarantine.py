@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from platecheck.operators.sequence import number_rows
 from platecheck.schemas import CLEANED_COLS, LOAD_DATE, ROW_ID
 
+REJECT_REASONS = ["invalid_camis", "invalid_inspection_date", "future_inspection_date"]
+
 
 def as_of_midnight(load_date: Column | str = LOAD_DATE) -> Column:
     """Midnight starting the pull's day, as ``timestamp_ntz``."""
@@ -25,9 +27,9 @@ def reject_reason(as_of: Column) -> Column:
     """
     date = F.col("inspection_date")
     return (
-        F.when(F.col("camis").isNull(), F.lit("invalid_camis"))
-        .when(date.isNull() & ~F.col("is_uninspected"), F.lit("invalid_inspection_date"))
-        .when(date > as_of, F.lit("future_inspection_date"))
+        F.when(F.col("camis").isNull(), F.lit(REJECT_REASONS[0]))
+        .when(date.isNull() & ~F.col("is_uninspected"), F.lit(REJECT_REASONS[1]))
+        .when(date > as_of, F.lit(REJECT_REASONS[2]))
     )
 
 

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platecheck.operators import cleaning, model
+from platecheck.operators import cleaning, model, quality
 from platecheck.operators.quarantine import rejected, route
 from platecheck.operators.quality import one_row, require_ok
 from platecheck.plans.analytics import grades_by_borough_of
 from platecheck.plans.pipeline import PullRows
-from platecheck.schemas import ROW_ID
+from platecheck.schemas import INSPECTION_KEY, ROW_ID
 
 
 def dedup_exact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,31 +109,27 @@ def violation_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline counts of one refresh of the latest pull, one row per metric.
 
-    Four aggregations (raw rows, deduplicated and routed rows, kept rows,
-    inspection keys), side by side in one row, then unpivoted.
+    The deduplicated, routed rows are read once: they are counted per
+    inspection, and the inspections' counts are summed.
     """
-    p = PullRows.latest(spark, data_dir)
-    raw = p.raw.agg(
-        F.count(F.lit(1)).alias("raw_rows"),
-        F.count_if(F.col("camis").isNull()).alias("null_raw_camis"),
-    )
-    routed = p.routed.agg(
-        F.count_if(F.col("camis").isNull()).alias("invalid_camis"),
-        F.count_if(F.col("inspection_date").isNull() & ~F.col("is_uninspected")).alias("null_inspection_dates"),
-        F.count_if(F.col("reject_reason").isNotNull()).alias("quarantine_rows"),
-    )
-    kept_rows = p.kept
-    kept = kept_rows.agg(
-        F.count_distinct("camis").alias("dim_restaurant_rows"),
-        F.count_if(F.col("violation_code").isNotNull()).alias("fct_violation_rows"),
-    )
-    keys = model.first_inspection_rows(kept_rows).agg(
-        F.count_if(F.col("is_uninspected")).alias("uninspected_inspections"),
-        F.count(F.lit(1)).alias("fct_inspection_rows"),
+    kept = F.col("reject_reason").isNull()
+    totals = ["raw_rows", "null_raw_camis", "camis_missing", "null_inspection_dates", "quarantine_rows"]
+    counters = {name: c for name, c in quality.run_counters().items() if name in totals}
+    each = model.with_inspection_day(PullRows.latest(spark, data_dir).audited).groupBy(kept.alias("kept"), *INSPECTION_KEY).agg(
+        *[c.alias(name) for name, c in counters.items()],
+        F.count_if(F.col("violation_code").isNotNull()).alias("violations"),
+        F.min_by("is_uninspected", ROW_ID).alias("uninspected"),
     )
-    order = [
-        "raw_rows", "null_raw_camis", "invalid_camis", "null_inspection_dates", "uninspected_inspections",
-        "dim_restaurant_rows", "fct_inspection_rows", "fct_violation_rows", "quarantine_rows",
-    ]
-    wide = one_row(raw, routed, kept, keys).select(*[F.col(c).cast("long").alias(c) for c in order])
-    return wide.unpivot([], order, "metric", "value")
+    total = lambda name: F.coalesce(F.sum(name), F.lit(0))
+    values = {
+        "raw_rows": total("raw_rows"),
+        "null_raw_camis": total("null_raw_camis"),
+        "invalid_camis": total("camis_missing"),
+        "null_inspection_dates": total("null_inspection_dates"),
+        "uninspected_inspections": F.count_if(F.col("kept") & F.col("uninspected")),
+        "dim_restaurant_rows": F.count_distinct(F.when(F.col("kept"), F.col("camis"))),
+        "fct_inspection_rows": F.count_if(F.col("kept")),
+        "fct_violation_rows": F.coalesce(F.sum(F.when(F.col("kept"), F.col("violations"))), F.lit(0)),
+        "quarantine_rows": total("quarantine_rows"),
+    }
+    return each.agg(*[c.cast("long").alias(name) for name, c in values.items()]).unpivot([], list(values), "metric", "value")

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import reduce
+import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,8 +13,8 @@ from platecheck.operators import cleaning, model
 from platecheck.operators.structure import dedup_exact_rows, structure
 from platecheck.plans.pipeline import PullRows
 from platecheck.schemas import INSPECTION_KEY, LOAD_DATE, ROW_ID
-from platecheck.sinks.versioned import VersionedWarehouse
-from platecheck.sources.snapshots import load_dates, pull, read_feed
+from platecheck.sinks.versioned import VersionedWarehouse, default_root, version_states
+from platecheck.sources.snapshots import read_feed
 from platecheck.sources.tables import read_table
 
 HISTORY_COLS = ["dba", "boro", "building", "street", "zipcode", "phone", "cuisine_description", "latitude", "longitude"]
@@ -26,16 +25,14 @@ def all_pulls(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_feed(spark, data_dir).unionByName(read_table(spark, data_dir, "archived_pulls"))
 
 
-def _each_pull(spark: SparkSession, data_dir: str, build: Callable[[PullRows], DataFrame]) -> DataFrame:
-    """``build`` applied to every pull on its own, with its ``load_date``."""
-    feed = all_pulls(spark, data_dir)
-    tables = [build(PullRows(pull(feed, d), d)).withColumn(LOAD_DATE, F.lit(d)) for d in load_dates(feed)]
-    return reduce(DataFrame.unionByName, tables)
+def pulls_apart(spark: SparkSession, data_dir: str) -> PullRows:
+    """All pulls in one plan, each cleaned and routed on its own."""
+    return PullRows(all_pulls(spark, data_dir), None, within=(LOAD_DATE,))
 
 
 def restaurant_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every state of a restaurant's attributes over the pulls, with its span and what changed."""
-    states = _each_pull(spark, data_dir, lambda p: p.dim_restaurant().select("camis", *HISTORY_COLS))
+    states = pulls_apart(spark, data_dir).dim_restaurant().select(LOAD_DATE, "camis", *HISTORY_COLS)
     order = Window.partitionBy("camis").orderBy(LOAD_DATE)
     now = F.struct(*HISTORY_COLS)
     compared = states.withColumn("_before", F.lag(now).over(order))
@@ -51,8 +48,8 @@ def restaurant_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inspection_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inspections whose score or grade differs from the latest earlier pull that has them."""
-    values = [F.col("score").cast("decimal(5,1)").alias("score"), "grade"]
-    rows = _each_pull(spark, data_dir, lambda p: model.first_inspection_rows(p.kept).select(*INSPECTION_KEY, *values))
+    pulls = pulls_apart(spark, data_dir)
+    rows = model.first_inspection_rows(pulls.kept, pulls.within).select(LOAD_DATE, *INSPECTION_KEY, "score", "grade")
     order = Window.partitionBy(*INSPECTION_KEY).orderBy(LOAD_DATE)
     before = rows.withColumn("_b", F.lag(F.struct(LOAD_DATE, "score", "grade")).over(order)).where("_b IS NOT NULL")
     return before.where("NOT (score <=> _b.score AND grade <=> _b.grade)").select(
@@ -104,11 +101,24 @@ def warehouse_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def published_version_history(store: VersionedWarehouse) -> DataFrame:
-    """The same for the versions that refreshes committed to ``store``; version ids ascend with time."""
+    """The same for the versions that refreshes committed to ``store``, by commit number; the store's id is a hash of its path."""
     tables = F.collect_list(F.struct("table_name", "row_count")).alias("tables")
-    commits = store.commits().groupBy("version").agg(F.min("committed_at").alias("committed_at"), tables)
-    pull_date = F.nullif(F.regexp_extract("version", r"_(\d{4}-\d{2}-\d{2})_", 1), F.lit(""))
-    return version_history(commits.withColumn("store_id", F.lit(store.root)).withColumn("load_date", pull_date))
+    commits = store.commits().groupBy("number", "version").agg(F.min("committed_at").alias("committed_at"), tables)
+    pull_date = F.nullif(F.regexp_extract("version", r"_(\d{4}-\d{2}-\d{2})[._]", 1), F.lit(""))
+    return version_history(commits.select(
+        F.xxhash64(F.lit(store.root)).alias("store_id"), F.col("number").alias("version"), "committed_at", pull_date.alias("load_date"), "tables"
+    ))
+
+
+def expire_warehouse_versions(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None, grace_days: float = 7,
+                              root: str | None = None) -> DataFrame:
+    """Which versions of all stores are still needed, and which expired.
+
+    The refresh job's own store, at ``root``, follows the same rule: its
+    expired versions are removed (see :meth:`VersionedWarehouse.expire`).
+    """
+    VersionedWarehouse(spark, root or default_root(spark)).expire(grace_days=grace_days)
+    return version_states(read_table(spark, data_dir, "warehouse_commits"), as_of, grace_days)
 
 
 def reinspection_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,11 +21,17 @@ from platecheck.sources.snapshots import latest_pull, named_pull, read_feed
 
 @dataclass
 class PullRows:
-    """One raw pull of the feed and the stages derived from it."""
+    """One raw pull of the feed and the stages derived from it.
+
+    Several pulls can be handled in one plan when ``within`` names the column
+    that tells them apart; the rows of each are then cleaned and routed as if
+    it were alone.
+    """
 
     raw: DataFrame
-    load_date: str
+    load_date: str | None
     bounds: tuple[int, int] | None = field(default=None, repr=False)
+    within: tuple[str, ...] = ()
 
     @classmethod
     def latest(cls, spark: SparkSession, data_dir: str) -> "PullRows":
@@ -54,13 +60,18 @@ class PullRows:
         Backfill donors come from the raw pull (same first values, four
         columns read) so the wide deduplication runs once.
         """
-        return cleaning.clean_rows(self.deduplicated, donor_rows=self.structured)
+        return cleaning.clean_rows(self.deduplicated, donor_rows=self.structured, within=self.within)
 
     @cached_property
     def routed(self) -> DataFrame:
         """Cleaned rows with ``reject_reason`` (NULL means kept)."""
         return quarantine.route(self.cleaned)
 
+    @cached_property
+    def audited(self) -> DataFrame:
+        """``routed`` with ``changes``, what cleaning nulled in each row."""
+        return quarantine.route(cleaning.clean_rows(self.deduplicated, donor_rows=self.structured, changes=True, within=self.within))
+
     @property
     def kept(self) -> DataFrame:
         return quarantine.kept(self.routed)
@@ -76,7 +87,7 @@ class PullRows:
         return self.bounds if self.bounds is not None else value_range(self.raw.select(ROW_ID), ROW_ID)
 
     def dim_restaurant(self, kept_rows: DataFrame | None = None) -> DataFrame:
-        return model.build_dim_restaurant(self.kept if kept_rows is None else kept_rows)
+        return model.build_dim_restaurant(self.kept if kept_rows is None else kept_rows, self.within)
 
     def fct_inspection(self, kept_rows: DataFrame | None = None) -> DataFrame:
         return model.build_fct_inspection(self.kept if kept_rows is None else kept_rows, self.row_id_bounds)

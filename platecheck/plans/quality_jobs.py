@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from platecheck.functions.parse import lenient_double, lenient_timestamp
+from platecheck.functions.parse import lenient_timestamp
 from platecheck.functions.text import full_match, strip
-from platecheck.operators import cleaning, quality
+from platecheck.operators import quality
 from platecheck.operators.quality import require_ok
 from platecheck.operators.quarantine import as_of_midnight
 from platecheck.operators.structure import nested_columns, normalize_column_names
@@ -79,59 +79,14 @@ def cleaning_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     dropped, ids nulled and missing, names backfilled and still missing,
     boroughs, zips and coordinate pairs nulled, phones missing, uninspected,
     unparseable and future dates, closures, negative scores, grades nulled,
-    and secondary dates failing or already missing.
+    and secondary dates failing or already missing.  All come from one pass
+    over the deduplicated rows.
     """
     p = PullRows.latest(spark, data_dir)
-    raw = normalize_column_names(p.raw)
-    dedup = p.deduplicated
-    values = cleaning.clean_values(dedup)
-    after = p.cleaned
-    raw_side = dedup.select(
-        *[F.col(c).alias(f"raw_{c}") for c in ["camis", "boro", "zipcode", "grade", "latitude", "longitude",
-                                                "inspection_date", "score", "grade_date", "record_date", "dba"]],
-        F.col("copies"),
-    )
-    raw_metrics = raw_side.agg(
-        F.count_if(F.col("raw_camis").isNotNull() & cleaning.camis(F.col("raw_camis")).isNull()).alias("camis_nulled"),
-        F.count_if(F.col("raw_boro").isNotNull() & cleaning.boro(F.col("raw_boro")).isNull()).alias("boro_nulled"),
-        F.count_if(F.col("raw_zipcode").isNotNull() & cleaning.zipcode(F.col("raw_zipcode")).isNull()).alias(
-            "zipcode_nulled"
-        ),
-        F.count_if(F.col("raw_grade").isNotNull() & cleaning.grade(F.col("raw_grade")).isNull()).alias("grade_nulled"),
-        F.count_if(
-            F.col("raw_score").isNotNull()
-            & F.coalesce(lenient_double(F.col("raw_score")) < 0, F.lit(False))
-        ).alias("score_negative"),
-        F.count_if(F.col("raw_inspection_date").isNotNull() & lenient_timestamp(F.col("raw_inspection_date")).isNull())
-        .alias("inspection_date_unparseable"),
-        F.count_if(F.col("raw_grade_date").isNotNull() & lenient_timestamp(F.col("raw_grade_date")).isNull()).alias(
-            "grade_date_failed"
-        ),
-        F.count_if(F.col("raw_grade_date").isNull()).alias("grade_date_missing"),
-        F.count_if(F.col("raw_record_date").isNotNull() & lenient_timestamp(F.col("raw_record_date")).isNull()).alias(
-            "record_date_failed"
-        ),
-        F.count_if(F.col("raw_record_date").isNull()).alias("record_date_missing"),
-        F.count_if(cleaning.upper_name(F.col("raw_dba")).isNull()).alias("_dba_missing_before"),
-        F.sum(F.col("copies") - 1).alias("duplicates_dropped"),
-    )
-    value_metrics = values.agg(
-        F.count_if(F.col("camis").isNull()).alias("camis_missing"),
-        F.count_if(F.col("latitude").isNull()).alias("coordinate_pairs_missing"),
-        F.count_if(F.col("phone").isNull()).alias("phone_missing"),
-        F.count_if(F.col("is_uninspected")).alias("uninspected"),
-        F.count_if(F.col("inspection_date") > as_of_midnight()).alias("inspection_date_future"),
-        F.count_if(F.col("is_closed")).alias("closures"),
-    )
-    after_metrics = after.agg(F.count_if(F.col("dba").isNull()).alias("dba_still_missing"))
-    both = quality.one_row(raw_metrics, value_metrics, after_metrics)
-    both = both.withColumn("dba_backfilled", F.col("_dba_missing_before") - F.col("dba_still_missing")).drop(
-        "_dba_missing_before"
-    )
-    both = both.withColumn("nested_columns_dropped", F.lit(len(nested_columns(raw))))
-    names = list(both.columns)
-    both = both.select(*[F.col(c).cast("long").alias(c) for c in names])
-    return both.unpivot([], names, "metric", "value")
+    counters = quality.cleaning_counters()
+    both = p.audited.agg(*[c.alias(name) for name, c in counters.items()])
+    both = both.withColumn("nested_columns_dropped", F.lit(len(nested_columns(normalize_column_names(p.raw)))).cast("long"))
+    return both.unpivot([], both.columns, "metric", "value")
 
 
 # ------------------------------------------------------- published warehouse

@@ -37,7 +37,7 @@ from platecheck.operators.quality import GateError, require_ok
 from platecheck.operators.quarantine import quarantine_records
 from platecheck.plans.pipeline import PullRows
 from platecheck.schemas import INSPECTION_KEY, LENGTH_LIMITS, NOT_NULL, VALID_FLAGS, VALID_GRADES, WAREHOUSE_TABLES
-from platecheck.sinks.shared import shared_work_dir
+from platecheck.sinks.shared import own_folder, remove_own_folder, shared_work_dir
 from platecheck.sinks.versioned import VersionedWarehouse, default_root, new_version_id
 
 PUBLISH_ORDER = ["dim_restaurant", "fct_inspection", "fct_violation", "quarantine"]
@@ -117,24 +117,34 @@ def warehouse_gates(tables: dict[str, DataFrame]) -> DataFrame:
     return grain.unionByName(refs).unionByName(constraints)
 
 
-def stage_routed(spark: SparkSession, pull_rows: PullRows, version: str) -> DataFrame:
-    """The pull's routed rows, written once; raises when the raw rows,
-    counted on their own, don't all reappear in them."""
-    staged_path = f"{shared_work_dir(spark)}/refresh/{version}/routed"
+def stage_folder(spark: SparkSession, version: str) -> str:
+    """Where the refresh of ``version`` keeps its intermediate tables until it is published."""
+    return f"{shared_work_dir(spark)}/refresh/{version}"
+
+
+def stage_routed(spark: SparkSession, pull_rows: PullRows, version: str) -> tuple[DataFrame, dict[str, int]]:
+    """The pull's routed rows, written once, and what cleaning and routing did to them.
+
+    The counters come from the pass that reconciles the rows.  Raises when the
+    raw rows, counted on their own, don't all reappear.
+    """
+    staged_path = f"{own_folder(stage_folder(spark, version))}/routed"
     with _step("stage routed rows", version):
-        pull_rows.routed.write.mode("errorifexists").parquet(staged_path)
+        pull_rows.audited.write.mode("errorifexists").parquet(staged_path)
     routed = spark.read.parquet(staged_path)
 
     with _step("reconcile", version):
         raw_rows = pull_rows.raw.count()
-        copies = routed.agg(F.coalesce(F.sum("copies"), F.lit(0)).alias("copies")).first()["copies"]
+        counters = routed.agg(*[c.alias(name) for name, c in quality.run_counters().items()]).first().asDict()
+    log.info("refresh %s: %s", version, counters)
+    copies = counters["raw_rows"]
     if copies != raw_rows:
         surplus = copies - raw_rows
         raise GateError(
             f"version {version} of pull {pull_rows.load_date} was not published: "
             f"{abs(surplus)} rows {'too many' if surplus > 0 else 'missing'} after routing"
         )
-    return routed
+    return routed, counters
 
 
 def build_tables(routed: DataFrame, bounds: tuple[int, int] | None, run_ts: dt.datetime) -> dict[str, DataFrame]:
@@ -151,9 +161,13 @@ def build_tables(routed: DataFrame, bounds: tuple[int, int] | None, run_ts: dt.d
 
 
 def publish_tables(store: VersionedWarehouse, version: str, tables: dict[str, DataFrame],
-                   stored_names: dict[str, str] | None = None) -> dict[str, int]:
+                   stored_names: dict[str, str] | None = None, built_from: str | None = None,
+                   counters: dict[str, int] | None = None) -> dict[str, int]:
     """Write the tables, check them as stored and commit them as one version.
 
+    ``built_from`` guards the commit against other writers and ``counters`` go
+    into its record; see :meth:`VersionedWarehouse.commit`.
+
     ``tables`` has the names of ``PUBLISH_ORDER``; ``stored_names`` may give
     some another name in the store.  Returns the stored rows by table.  Any
     failure leaves the version before as the published one.
@@ -175,7 +189,7 @@ def publish_tables(store: VersionedWarehouse, version: str, tables: dict[str, Da
         raise GateError(f"stored row counts {stored} differ from rows sent {sent}")
 
     with _step("commit", version):
-        store.commit(version, stored, dt.datetime.now(dt.timezone.utc))
+        store.commit(version, stored, dt.datetime.now(dt.timezone.utc), built_from, counters)
     return {name: stored[place[name]] for name in PUBLISH_ORDER}
 
 
@@ -184,14 +198,24 @@ def publish_pull(
     pull_rows: PullRows,
     root: str | None = None,
     run_ts: dt.datetime | None = None,
+    built_from: str | None = None,
+    label: str | None = None,
 ) -> DataFrame:
     """Refresh the warehouse at ``root`` from one pull; returns
-    (table_name, row_count) of the committed version."""
+    (table_name, row_count) of the committed version.
+
+    The version's id holds ``label``, by default the pull's date.  What the run
+    counted is stored with the commit.  Intermediate tables are removed once
+    the version is published.
+    """
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
     store = VersionedWarehouse(spark, root or default_root(spark))
-    version = new_version_id(run_ts, pull_rows.load_date)
-    routed = stage_routed(spark, pull_rows, version)
-    stored = publish_tables(store, version, build_tables(routed, pull_rows.row_id_bounds, run_ts))
+    version = new_version_id(run_ts, label or pull_rows.load_date)
+    routed, counters = stage_routed(spark, pull_rows, version)
+    stored = publish_tables(
+        store, version, build_tables(routed, pull_rows.row_id_bounds, run_ts), built_from=built_from, counters=counters
+    )
+    remove_own_folder(spark, stage_folder(spark, version))
     return spark.createDataFrame(list(stored.items()), "table_name string, row_count bigint")
 
 

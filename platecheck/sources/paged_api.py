@@ -132,7 +132,7 @@ class _PagedReader(DataSourceReader):
         return [_Page(o, limit, o == offsets[-1]) for o in offsets]
 
     def read(self, partition: _Page) -> Iterator[tuple]:
-        fetch = _resolve_fetcher(self.options["fetcher"])
+        fetch = resolve_function(self.options["fetcher"])
         names = [f.name for f in self.schema.fields if f.name != ROW_ID]
         offset = partition.offset
         while True:
@@ -150,7 +150,8 @@ def _as_text(v) -> str | None:
     return json.dumps(v)
 
 
-def _resolve_fetcher(path: str) -> Callable:
+def resolve_function(path: str) -> Callable:
+    """The function at a dotted path."""
     module, _, name = path.rpartition(".")
     return getattr(__import__(module, fromlist=[name]), name)
 

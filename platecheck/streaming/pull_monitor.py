@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from platecheck.operators import cleaning
 from platecheck.schemas import FEED_SCHEMA, LOAD_DATE, LOADED_AT
-from platecheck.sinks.shared import shared_work_dir
+from platecheck.sinks.shared import file_stamp, shared_work_dir
 from platecheck.sources.snapshots import FEED_TABLE
 from platecheck.sources.tables import table_path
 
@@ -143,8 +143,10 @@ STATE_LAYOUT = "layout3"
 
 def streaming_pull_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pull monitor over the feed of ``data_dir``; its checkpoint lives in
-    the shared checkpoint folder, keyed by the source folder and the state
-    layout, so a rerun resumes where the last run stopped."""
-    key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    the shared checkpoint folder, keyed by the source and the state layout,
+    so a rerun resumes where the last run stopped.  Streams take each path once;
+    a feed in a single file is therefore read anew when the file was rewritten."""
+    source = table_path(data_dir, FEED_TABLE)
+    key = hashlib.sha1(f"{source} {file_stamp(spark, source)}".encode()).hexdigest()[:16]
     state_dir = f"{shared_work_dir(spark)}/pull_monitor/{STATE_LAYOUT}-{key}"
-    return run_pull_monitor(spark, table_path(data_dir, FEED_TABLE), state_dir)
+    return run_pull_monitor(spark, source, state_dir)

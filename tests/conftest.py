@@ -19,6 +19,9 @@ if REPO not in sys.path:
 # Python workers start from this environment, so they can import the package.
 os.environ["PYTHONPATH"] = REPO + os.pathsep + os.environ.get("PYTHONPATH", "")
 
+# A made-up token for the made-up API; Spark hands on the environment it starts with.
+os.environ["MADE_UP_TOKEN"] = "made up"
+
 
 @pytest.fixture(scope="session")
 def spark():
