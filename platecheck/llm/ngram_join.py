@@ -35,7 +35,9 @@ CELL_SHIFT = np.uint64(46)
 #: An n-gram estimated above this many rows (and twice the mean) is spread over tasks.
 SPREAD_ROWS, SPREAD = 20_000, 64
 #: Parts of the n-gram space whose counts the suffix filter compares.
-PARTS = 32
+PARTS = 512
+#: Partners that a text is compared with in one place.
+PARTNERS = 256
 
 
 def _fingerprints(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,8 +130,8 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield held if shared or held.column("spread")[0].as_py() else held.slice(0, 0)
 
 
-def _sets(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Whole n-gram sets, with their counts over ``PARTS`` parts of the n-gram space."""
+def _parts(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many of a text's n-grams fall into each of ``PARTS`` parts of the n-gram space."""
     for batch in batches:
         for first, data, offsets in text_slices(batch.column(1)):
             rows = len(offsets) - 1
@@ -139,19 +141,37 @@ def _sets(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             yield pa.record_batch({
                 "node": batch.column(0).slice(first, rows),
                 "parts": pa.ListArray.from_arrays(pa.array(np.arange(rows + 1, dtype=np.int32) * PARTS), pa.array(parts.astype(np.int32))),
-                "grams": pa.array([grams[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary()),
             })
 
 
+def _sets(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Whole n-gram sets in place of the texts in the last column."""
+    for batch in batches:
+        for first, data, offsets in text_slices(batch.column(3)):
+            grams, bounds = shingle_sets(find_words(data, offsets), len(offsets) - 1, size)
+            sets = pa.array([grams[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())
+            yield pa.record_batch([*(c.slice(first, len(sets)) for c in batch.columns[:3]), sets], names=["b", "slot", "a", "grams"])
+
+
 def _verified(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs whose sets reach the threshold."""
+    """Pairs whose sets reach the threshold; rows come ordered, each ``b`` and slot led by the set of ``b`` itself."""
+    place, own = None, []
     for batch in batches:
-        keep = []
-        for x, y in zip(batch.column("grams_a"), batch.column("grams_b")):
-            x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-            both = len(np.intersect1d(x, y, assume_unique=True))
-            keep.append(100 * both >= percent * (len(x) + len(y) - both))
-        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+        found = []
+        for b, slot, a, grams in zip(*(c.to_pylist() for c in batch.columns[:3]), batch.column(3)):
+            x = np.frombuffer(grams.as_buffer(), np.uint64)
+            if place != (b, slot):
+                place, own = (b, slot), []
+            if a is None:
+                # A copy, as the batch goes; an id with several texts has several sets.
+                own.append(x.copy())
+                continue
+            for y in own:
+                both = len(np.intersect1d(x, y, assume_unique=True))
+                if 100 * both >= percent * (len(x) + len(y) - both):
+                    found.append((a, b))
+                    break
+        yield pa.record_batch([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
 
 def _possible(percent: int, x: str, y: str) -> Column:
@@ -164,25 +184,29 @@ def _possible(percent: int, x: str, y: str) -> Column:
 def _links(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) that are similar: suffix filter first, then the exact check.
 
-    Whole n-gram sets are built only for texts that occur in a pair.
+    Whole n-gram sets are built only for texts in pairs that pass the filter,
+    and go straight to where they are compared: the set of ``b`` once for every
+    ``PARTNERS`` partners or so, and each partner's.
     """
     pairs = staged(pairs.select("a", "b"), "pairs")
     nodes = staged(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "nodes")
-    sets = staged(texts.join(nodes, "id").mapInArrow(partial(_sets, words), "node long, parts array<int>, grams binary"), "sets")
-    parts, grams = sets.select("node", "parts"), sets.select("node", "grams")
+    parts = staged(texts.join(nodes, "id").mapInArrow(partial(_parts, words), "node long, parts array<int>"), "parts")
     apart = F.aggregate(F.zip_with("parts_a", "parts_b", lambda x, y: F.abs(x - y)), F.lit(0), lambda s, x: s + x)
     total = F.aggregate(F.concat("parts_a", "parts_b"), F.lit(0), lambda s, x: s + x)
     likely = staged(
         pairs.join(parts.toDF("a", "parts_a"), "a").join(parts.toDF("b", "parts_b"), "b")
         # |x| + |y| - |difference| is twice the overlap, of which the threshold asks a share.
-        .where((total - apart) * (100 + percent) >= 2 * percent * total).select("a", "b"),
+        .where((total - apart) * (100 + percent) >= 2 * percent * total).select("a", "b").distinct(),
         "likely",
     )
-    return staged(
-        likely.join(grams.toDF("a", "grams_a"), "a").join(grams.toDF("b", "grams_b"), "b")
-        .mapInArrow(partial(_verified, percent), "a long, b long"),
-        "links",
+    slots = likely.groupBy("b").agg(F.ceil(F.count("*") / PARTNERS).cast("int").alias("slots"))
+    partners = likely.join(slots, "b").select(F.col("a").alias("id"), "b", F.expr("cast(pmod(xxhash64(a), slots) as int)").alias("slot"), "a")
+    centres = slots.select(F.col("b").alias("id"), "b", F.explode(F.expr("sequence(0, slots - 1)")).alias("slot"), F.lit(None).cast("long").alias("a"))
+    sets = texts.join(staged(partners.union(centres), "places"), "id").select("b", "slot", "a", "text").mapInArrow(
+        partial(_sets, words), "b long, slot int, a long, grams binary"
     )
+    together = sets.repartition("b", "slot").sortWithinPartitions("b", "slot", F.asc_nulls_first("a"))
+    return staged(together.mapInArrow(partial(_verified, percent), "a long, b long"), "links")
 
 
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
