@@ -64,7 +64,7 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document's tokens in training sequences of 1024 tokens, with a checksum of each piece."""
     pieces = token_pieces(read_table(spark, data_dir, "documents"), vocabulary_path("byte_bpe_50k.json"), size=SEQUENCE_TOKENS)
-    places = pack_pieces(staged(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "pieces"), SEQUENCE_TOKENS)
+    places = pack_pieces(staged(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids", "task", "nth"), "pieces"), SEQUENCE_TOKENS)
     return places.select(F.col("id").alias("doc_id"), "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import struct
 from bisect import bisect_left, insort
+from collections import Counter
 from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platecheck.llm.numbering import numbered
@@ -24,17 +25,21 @@ from platecheck.llm.staging import staged
 
 def _pieces(path: str, size: int, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     encoder, end = ByteLevelEncoder(path), struct.pack("<I", end_id)
+    met: Counter = Counter()
     for batch in batches:
         for first in range(0, batch.num_rows, 256):
             rows: list[tuple] = []
             part = batch.slice(first, 256)
-            for doc, text in zip(part.column(0).to_pylist(), part.column(1)):
+            for doc, text, task in zip(part.column(0).to_pylist(), part.column(1), part.column(2).to_pylist()):
                 ids = encoder.encode(text.as_py() or "") + end
                 count, head = len(ids) // 4, (len(ids) // 4) % size
                 cuts = [*([0] if head else []), *range(head, count, size), count]
-                rows += [(doc, k, a, b - a, ids[4 * a:4 * b]) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+                for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
+                    rows.append((doc, k, a, b - a, ids[4 * a:4 * b], task, met[b - a]))
+                    met[b - a] += 1
             yield pa.record_batch([pa.array(x) for x in zip(*rows)], schema=pa.schema([
                 ("id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),
+                ("task", pa.int32()), ("nth", pa.int64()),
             ]))
 
 
@@ -43,12 +48,13 @@ def token_pieces(docs: DataFrame, path: str, id_column: str = "doc_id", text_col
     """Each document's token ids, ended by ``end_id`` and cut into pieces of at most ``size``.
 
     Columns: ``id``, ``piece`` (from 0), ``start`` (the document's ids before
-    it), ``length`` and ``ids`` (little-endian unsigned 32-bit).  Only longer
+    it), ``length``, ``ids`` (little-endian unsigned 32-bit), ``task`` and
+    ``nth`` (which piece of its length it is in that task, from 0).  Only longer
     documents are cut; all their pieces but the first are full.  A null text is
     empty: its one piece is ``end_id``.
     """
-    return docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column)).mapInArrow(
-        partial(_pieces, path, size, end_id), "id long, piece int, start long, length long, ids binary"
+    return docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column), F.spark_partition_id()).mapInArrow(
+        partial(_pieces, path, size, end_id), "id long, piece int, start long, length long, ids binary, task int, nth long"
     )
 
 
@@ -103,9 +109,13 @@ def pack_pieces(pieces: DataFrame, size: int = 1024) -> DataFrame:
 
     Needs a column ``length`` from 1 to ``size``.  Sequences have no gaps.
     """
-    ranked = numbered(pieces, ["length"], ["id", "piece"], "_rank")
-    counts = {r.length: r["count"] for r in pieces.groupBy("length").count().collect()}
-    plan = pieces.sparkSession.createDataFrame(
+    return _placed(numbered(pieces, ["length"], ["id", "piece"], "_rank"), pieces.groupBy("length").count(), size)
+
+
+def _placed(ranked: DataFrame, lengths: DataFrame, size: int) -> DataFrame:
+    """Pieces with ``_rank`` among those of their length, put where the plan for all lengths has them."""
+    counts = {r.length: r["count"] for r in lengths.collect()}
+    plan = ranked.sparkSession.createDataFrame(
         plan_best_fit(counts, size), "_length long, _from long, _to long, _first long, _each long, _offset long"
     )
     place = F.col("_rank") - F.col("_from")
@@ -119,10 +129,20 @@ def pack_pieces(pieces: DataFrame, size: int = 1024) -> DataFrame:
 
 def packed_sequences(docs: DataFrame, path: str, id_column: str = "doc_id", text_column: str = "text",
                      size: int = 1024, end_id: int = 2) -> DataFrame:
-    """Training sequences: ``sequence_id``, ``ids`` (binary, in order) and ``docs`` (``id_column``, piece, offset of each piece)."""
+    """Training sequences: ``sequence_id``, ``ids`` (binary, in order) and ``docs`` (``id_column``, piece, offset of each piece).
+
+    A piece's rank follows from its place in the task that cut it and the
+    counts of the tasks before, so token ids move only once, to their sequence.
+    """
     pieces = staged(token_pieces(docs, path, id_column, text_column, size, end_id), "pieces")
+    before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    tasks = staged(pieces.groupBy("length", "task").count(), "tasks")
+    # Staged, so that Spark broadcasts the shifts only if their size allows it.
+    shifts = staged(tasks.select("length", "task", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_shift")), "shifts")
+    ranked = pieces.join(shifts, ["length", "task"]).withColumn("_rank", F.col("_shift") + F.col("nth")).drop("task", "nth", "_shift")
     parts = F.array_sort(F.collect_list(F.struct("offset", "id", "piece", "ids")))
-    return pack_pieces(pieces, size).groupBy("sequence_id").agg(parts.alias("parts")).select(
+    lengths = tasks.groupBy("length").agg(F.sum("count").alias("count"))
+    return _placed(ranked, lengths, size).groupBy("sequence_id").agg(parts.alias("parts")).select(
         "sequence_id", F.aggregate("parts.ids", F.lit(b""), lambda s, x: F.concat(s, x)).alias("ids"),
         F.transform("parts", lambda p: F.struct(p["id"].alias(id_column), p["piece"].alias("piece"), p["offset"].alias("offset"))).alias("docs"),
     )

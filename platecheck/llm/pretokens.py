@@ -114,7 +114,14 @@ class ByteLevelEncoder:
             ranks = {bytes(byte[c] for c in piece): k for piece, k in model["vocab"].items() if piece not in special}
             self.fast = tiktoken.Encoding("vocabulary", pat_str=self.PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
+    def exact(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
     def encode(self, text: str) -> bytes:
         if self.fast is None or _UNSURE.search(text) or self.special.search(text):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        return self.fast.encode_to_numpy(text, disallowed_special=()).astype("<u4", copy=False).tobytes()
+            return self.exact(text)
+        try:
+            return self.fast.encode_to_numpy(text, disallowed_special=()).astype("<u4", copy=False).tobytes()
+        except ValueError:
+            # Its pattern gives up on runs of about a million white-space characters.
+            return self.exact(text)
