@@ -8,19 +8,26 @@ greatest length of which any is known.  Words are runs of letters in lower case.
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platecheck.llm.staging import add_from_text, staged
 
 LETTERS = re.compile(r"[^\W\d_]+")
+#: The quick pattern takes these for letters, or cuts words at them: marks, and numbers that are no digits.
+UNUSUAL = re.compile("[" + "".join(
+    re.escape(chr(c)) for c in range(0x10000) if unicodedata.category(chr(c)) in ("Mn", "Mc", "Me", "Nl", "No")
+) + "\U00010000-\U0010FFFF]")
+WORDS = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 UNKNOWN = "und"
 #: Longest character n-gram; words are padded with a space on both sides.
 LONGEST = 5
@@ -28,6 +35,23 @@ LONGEST = 5
 CACHED_WORDS = 100_000
 
 
+def _is_unusual(text: str) -> bool:
+    """Whether the text holds a character of ``UNUSUAL``; most texts are told by quicker looks."""
+    if text.isascii():
+        return False
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return bool(UNUSUAL.search(text))
+    return any(c in text for c in "¹²³¼½¾")
+
+
+def words_of(text: str | None) -> list[str]:
+    """Runs of letters and the marks on them, in lower case."""
+    text = (text or "").lower()
+    return (WORDS if _is_unusual(text) else LETTERS).findall(text)
+
+
 def _grams(word: str, size: int) -> list[str]:
     padded = f" {word} "
     return [padded[i:i + size] for i in range(len(padded) - size + 1)]
@@ -38,7 +62,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         counts: dict[str, Counter] = {}
         for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            counts.setdefault(lang, Counter()).update(LETTERS.findall((text.as_py() or "").lower()))
+            counts.setdefault(lang, Counter()).update(words_of(text.as_py()))
         rows = [(lang, word, n) for lang, words in counts.items() for word, n in words.items()]
         if rows:
             yield pa.record_batch([pa.array(x) for x in zip(*rows)], names=["lang", "term", "n"])
@@ -119,7 +143,8 @@ class _Rows(dict):
                 for word in [w for w, row in self.items() if row >= self.known]:
                     del self[word]
                 self.next = self.known
-            total += self.scores[[self[w] for w in words[k:k + CACHED_WORDS // 2]]].sum(axis=0, dtype=float)
+            rows = list(map(self.__getitem__, words[k:k + CACHED_WORDS // 2]))
+            total += np.take(self.scores, rows, axis=0).sum(axis=0, dtype=float)
         return total
 
 
@@ -128,7 +153,7 @@ def _predict(model: Broadcast, text_at: int, kept: int, batches: Iterator[pa.Rec
     for batch in batches:
         found, scores, shares = [], [], []
         for text in batch.column(text_at):
-            words = LETTERS.findall((text.as_py() or "").lower())
+            words = words_of(text.as_py())
             if not words or not languages:
                 found.append(UNKNOWN)
                 scores.append(0.0)
@@ -147,13 +172,15 @@ def _predict(model: Broadcast, text_at: int, kept: int, batches: Iterator[pa.Rec
 
 
 def train_language_model(labelled: DataFrame, lang_column: str = "lang", text_column: str = "text",
-                         max_documents: int = 20_000, max_terms: int = 60_000) -> LanguageModel:
+                         max_documents: int = 20_000, max_terms: int = 60_000, own_terms: int = 10_000) -> LanguageModel:
     """Fit the model on texts with a known language.
 
     Above ``max_documents`` labelled rows, a random share of about that many
     is used, drawn by a hash of the text.  Of words and of n-grams the
-    ``max_terms`` most frequent are kept, so the model is small at any input
-    size.  Rows with a null language or text teach nothing.
+    ``max_terms`` most frequent are kept, and the ``own_terms`` most frequent
+    of every language, so the model is small at any input size and a rare
+    language keeps its words.  Repeated rows count as often as they occur; of
+    languages with equal scores the first in the alphabet is predicted.  Rows with a null language or text teach nothing.
     """
     rows = labelled.select(F.col(lang_column).cast("string").alias("lang"), F.col(text_column).alias("text")).where(
         "lang is not null and text is not null"
@@ -162,11 +189,13 @@ def train_language_model(labelled: DataFrame, lang_column: str = "lang", text_co
     sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
     schema = "lang string, term string, n long"
     words = staged(sample.mapInArrow(_count_words, schema).groupBy("lang", "term").agg(F.sum("n").alias("n")), "words")
-    grams = words.mapInArrow(_count_grams, schema).groupBy("lang", "term").agg(F.sum("n").alias("n"))
+    grams = staged(words.mapInArrow(_count_grams, schema).groupBy("lang", "term").agg(F.sum("n").alias("n")), "grams")
     languages = sorted(r.lang for r in words.select("lang").distinct().collect())
 
     def most(df: DataFrame) -> list:
-        return df.orderBy(F.desc("n"), "lang", "term").limit(max_terms).collect()
+        order = [F.desc("n"), "lang", "term"]
+        own = df.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= own_terms)
+        return df.orderBy(*order).limit(max_terms).union(own.select(df.columns)).distinct().collect()
 
     return LanguageModel(languages, Terms(most(words), languages, lambda _: 0), Terms(most(grams), languages, len))
 

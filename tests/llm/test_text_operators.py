@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from platecheck.llm.components import connected_components
 from platecheck.llm.decontamination import drop_contaminated, find_contamination
-from platecheck.llm.language_id import identify_language, train_language_model
+from platecheck.llm.language_id import identify_language, train_language_model, words_of as letter_words
 from platecheck.llm.ngram_join import keep_first_of_groups, near_duplicate_groups
 from platecheck.llm.packing import pack_pieces, packed_sequences, plan_best_fit, token_pieces
 from platecheck.llm.pretokens import ByteLevelEncoder, PretokenTable, vocabulary_path
@@ -160,6 +160,34 @@ def test_short_and_slot_dense_questions_need_their_own_values(spark):
     assert {(r.doc_id, r.item_id) for r in find_contamination(docs, benchmark).collect()} == {(1, 1), (2, 2), (3, 3), (4, 4), (15, 3)}
 
 
+def test_words_hold_letters_and_their_marks():
+    assert letter_words("² ½ ① Ⅷ 12 _ ?") == [] == letter_words(None)
+    # Hindi writes vowels as marks on consonants.
+    assert letter_words("हिन्दी भाषा x²y É_é") == ["हिन्दी", "भाषा", "x", "y", "é", "é"]
+    assert letter_words("Über naïve don't 4ever") == ["über", "naïve", "don", "t", "ever"]
+
+
+def test_a_rare_language_keeps_its_words(spark):
+    rng = random.Random(1)
+    common = [" ".join(rng.choices(VOCABULARY, k=60)) for _ in range(99)]
+    rows = [(k, t, "aa", None) for k, t in enumerate(common)] + [(99, " ".join(f"rare{w}" for w in VOCABULARY[:50]), "bb", None)]
+    model = train_language_model(spark.createDataFrame(rows, DOCS), max_terms=200, own_terms=60)
+    assert all(f"rare{w}" in model.words.row for w in VOCABULARY[:50])
+
+
+def test_scores_equal_those_word_by_word(spark):
+    rows = language_rows(30, 5)
+    model = train_language_model(spark.createDataFrame(rows, DOCS))
+    texts = language_rows(12, 6) + [(50, "² ½", None, None), (51, rows[0][1] + " ünseen wörds", None, None)]
+    for r in identify_language(spark.createDataFrame(texts, DOCS), model, ["doc_id", "text"]).collect():
+        total = np.zeros(len(model.languages))
+        for word in letter_words(r.text):
+            total += model.words.logs[model.words.row[word]] if word in model.words.row else model.back_off(word)[0]
+        best = int(total.argmax())
+        expected = (model.languages[best], 1 / np.exp(total - total[best]).sum()) if letter_words(r.text) else ("und", 0)
+        assert r.lang_pred == expected[0] and abs(r.score - expected[1]) < 1e-3
+
+
 def language_rows(count: int, seed: int) -> list[tuple]:
     rng, ends = random.Random(seed), {"aa": "tion ness ing".split(), "bb": "heit ung lich".split()}
     return [
@@ -295,3 +323,11 @@ def test_shards_move_only_into_the_new_one(spark):
     assert dealt.groupBy("doc_id").agg(F.countDistinct("shard").alias("n")).where("n > 1").count() == 0
     with pytest.raises(ValueError):
         assign_shards(dealt, "doc_id", 0)
+
+
+@pytest.mark.parametrize("blank", [" ", "\n", "\t "])
+def test_very_long_white_space_is_encoded_as_by_the_file_itself(blank):
+    path = vocabulary_path("byte_bpe_50k.json")
+    text = blank * 1_200_000 + "word"
+    expected = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(ByteLevelEncoder(path).encode(text), "<u4").tolist() == expected
