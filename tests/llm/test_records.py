@@ -72,6 +72,15 @@ def test_embedding_links_equal_all_pairs(spark):
     assert embedding_groups(spark.createDataFrame([], "vec_id long, embedding array<float>")).collect() == []
 
 
+def test_crowded_buckets_lose_and_repeat_no_link(spark):
+    rng = np.random.default_rng(2)
+    centre = rng.standard_normal(16)
+    vectors = [(centre + rng.standard_normal(16) * 0.01) * 1e170 for _ in range(2600)]
+    rows = [(k, v.tolist()) for k, v in enumerate(vectors)]
+    found = embedding_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(4)).collect()
+    assert {(r.n_links, r.component_id) for r in found} == {(2599, 0)} and len(found) == 2600
+
+
 def test_quote_levels():
     assert parse_levels("> > a\n>> b\n> c\n\nown\nwords\n \n>") == [(2, "a\nb"), (1, "c"), (0, "own\nwords")]
     assert parse_levels(None) == parse_levels("") == []
