@@ -14,35 +14,35 @@ _DEC = r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"
 _ISO = r"[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?"
 
 
-def _strip(x: str) -> str:
+def stripped_sql(x: str) -> str:
     return f"regexp_replace({x}, '\\A{_WS}+|{_WS}+\\z', '', 'g')"
 
 
-def _squish(x: str) -> str:
-    return f"nullif(regexp_replace({_strip(x)}, '{_WS}+', ' ', 'g'), '')"
+def squished_sql(x: str) -> str:
+    return f"nullif(regexp_replace({stripped_sql(x)}, '{_WS}+', ' ', 'g'), '')"
 
 
 def _num(x: str) -> str:
-    return f"(CASE WHEN regexp_full_match({_strip(x)}, '{_DEC}') THEN TRY_CAST({_strip(x)} AS DOUBLE) END)"
+    return f"(CASE WHEN regexp_full_match({stripped_sql(x)}, '{_DEC}') THEN TRY_CAST({stripped_sql(x)} AS DOUBLE) END)"
 
 
 def _ts(x: str) -> str:
-    return f"(CASE WHEN regexp_full_match({_strip(x)}, '{_ISO}') THEN TRY_CAST({_strip(x)} AS TIMESTAMP) END)"
+    return f"(CASE WHEN regexp_full_match({stripped_sql(x)}, '{_ISO}') THEN TRY_CAST({stripped_sql(x)} AS TIMESTAMP) END)"
 
 
 _LAT_OK = f"({_num('latitude')} BETWEEN 40.4 AND 41.0 AND {_num('longitude')} BETWEEN -74.3 AND -73.6)"
 _SEP = "strpos(inspection_type, ' / ')"
-_PROGRAM = f"nullif({_strip(f'CASE WHEN {_SEP} > 0 THEN left(inspection_type, {_SEP} - 1) ELSE inspection_type END')}, '')"
-_TYPE = f"nullif({_strip(f'CASE WHEN {_SEP} > 0 THEN substr(inspection_type, {_SEP} + 3) END')}, '')"
+_PROGRAM = f"nullif({stripped_sql(f'CASE WHEN {_SEP} > 0 THEN left(inspection_type, {_SEP} - 1) ELSE inspection_type END')}, '')"
+_TYPE = f"nullif({stripped_sql(f'CASE WHEN {_SEP} > 0 THEN substr(inspection_type, {_SEP} + 3) END')}, '')"
 _PHONE_DIGITS = "regexp_replace(phone, '[^0-9]', '', 'g')"
 _FLAG = (
-    f"(CASE WHEN {_strip('critical_flag')} IN ('Critical', 'Not Critical', 'Not Applicable') "
-    f"THEN {_strip('critical_flag')} END)"
+    f"(CASE WHEN {stripped_sql('critical_flag')} IN ('Critical', 'Not Critical', 'Not Applicable') "
+    f"THEN {stripped_sql('critical_flag')} END)"
 )
 
 
 def _geo(c: str) -> str:
-    g = f"regexp_replace({_strip(c)}, '\\.0\\z', '')"
+    g = f"regexp_replace({stripped_sql(c)}, '\\.0\\z', '')"
     return f"(CASE WHEN {g} NOT IN ('', '0') THEN {g} END) AS {c}"
 
 
@@ -54,30 +54,30 @@ pull AS (
 # Every cleaning rule except the backfill, over a relation named ``src``.
 CLEAN_VALUES_SELECT = f"""
 SELECT _row_id, _loaded_at, load_date,
-    CASE WHEN regexp_full_match({_strip('camis')}, '[0-9]+') THEN {_strip('camis')} END AS camis,
-    upper({_squish('dba')}) AS dba,
-    CASE WHEN {_strip('boro')} IN ('Manhattan', 'Bronx', 'Brooklyn', 'Queens', 'Staten Island')
-         THEN {_strip('boro')} END AS boro,
-    upper({_squish('building')}) AS building,
-    upper({_squish('street')}) AS street,
-    CASE WHEN regexp_full_match({_strip('zipcode')}, '[0-9]{{5}}') THEN {_strip('zipcode')} END AS zipcode,
+    CASE WHEN regexp_full_match({stripped_sql('camis')}, '[0-9]+') THEN {stripped_sql('camis')} END AS camis,
+    upper({squished_sql('dba')}) AS dba,
+    CASE WHEN {stripped_sql('boro')} IN ('Manhattan', 'Bronx', 'Brooklyn', 'Queens', 'Staten Island')
+         THEN {stripped_sql('boro')} END AS boro,
+    upper({squished_sql('building')}) AS building,
+    upper({squished_sql('street')}) AS street,
+    CASE WHEN regexp_full_match({stripped_sql('zipcode')}, '[0-9]{{5}}') THEN {stripped_sql('zipcode')} END AS zipcode,
     CASE WHEN length({_PHONE_DIGITS}) = 10
          THEN substr({_PHONE_DIGITS}, 1, 3) || '-' || substr({_PHONE_DIGITS}, 4, 3) || '-' || substr({_PHONE_DIGITS}, 7, 4)
     END AS phone,
-    {_squish('cuisine_description')} AS cuisine_description,
+    {squished_sql('cuisine_description')} AS cuisine_description,
     CASE WHEN NOT coalesce({_ts('inspection_date')} = TIMESTAMP '1900-01-01 00:00:00', false)
          THEN {_ts('inspection_date')} END AS inspection_date,
     coalesce({_ts('inspection_date')} = TIMESTAMP '1900-01-01 00:00:00', false) AS is_uninspected,
     {_PROGRAM} AS inspection_program,
     {_TYPE} AS inspection_type,
-    {_squish('action')} AS action,
-    coalesce(contains(lower({_squish('action')}), 'closed by dohmh'), false) AS is_closed,
+    {squished_sql('action')} AS action,
+    coalesce(contains(lower({squished_sql('action')}), 'closed by dohmh'), false) AS is_closed,
     CASE WHEN {_num('score')} >= 0 THEN {_num('score')} END AS score,
-    CASE WHEN upper({_strip('grade')}) IN ('A', 'B', 'C', 'N', 'P', 'Z') THEN upper({_strip('grade')}) END AS grade,
+    CASE WHEN upper({stripped_sql('grade')}) IN ('A', 'B', 'C', 'N', 'P', 'Z') THEN upper({stripped_sql('grade')}) END AS grade,
     {_ts('grade_date')} AS grade_date,
     {_ts('record_date')} AS record_date,
-    {_squish('violation_code')} AS violation_code,
-    {_squish('violation_description')} AS violation_description,
+    {squished_sql('violation_code')} AS violation_code,
+    {squished_sql('violation_description')} AS violation_description,
     {_FLAG} AS critical_flag,
     CASE WHEN {_FLAG} = 'Critical' THEN true WHEN {_FLAG} = 'Not Critical' THEN false END AS is_critical,
     CASE WHEN {_LAT_OK} THEN {_num('latitude')} END AS latitude,
@@ -207,7 +207,7 @@ FROM cleaned"""
 STRICT_CAMIS_CHECK_SQL = f"""WITH {LATEST_PULL_CTE},
 c AS (
     SELECT count(*) AS rows, count(*) FILTER (WHERE camis IS NULL) AS null_ids,
-           count(*) FILTER (WHERE regexp_full_match({_strip('camis')}, '[0-9]+')) AS digit_ids
+           count(*) FILTER (WHERE regexp_full_match({stripped_sql('camis')}, '[0-9]+')) AS digit_ids
     FROM pull
 )
 SELECT CAST(rows AS BIGINT) AS rows, CAST(null_ids AS BIGINT) AS null_ids, CAST(digit_ids AS BIGINT) AS digit_ids,

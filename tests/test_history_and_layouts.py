@@ -16,6 +16,7 @@ from platecheck.plans.cleaning_jobs import latest_snapshot_scan
 from platecheck.plans.pipeline import PullRows
 from platecheck.sources.paged_api import PagedJsonDataSource
 from platecheck.sources.tables import read_table
+from platecheck.streaming.closure_alerts import run_closure_alerts
 from platecheck.streaming.pull_monitor import run_pull_monitor
 
 
@@ -49,6 +50,15 @@ def test_the_monitor_reads_every_layout(spark, layouts, scratch_dir):
     assert found["file"] == found["plain"] == found["dated"] and len(found["file"]) == 2
 
 
+def test_closures_are_alerted_once_also_from_a_rewritten_feed(spark, small_dir, layouts, scratch_dir):
+    source = f"{layouts['plain']}/inspection_feed.parquet"
+    first = sorted(run_closure_alerts(spark, source, scratch_dir, files_per_batch=1).drop("load_date").collect(), key=str)
+    again = run_closure_alerts(spark, source, scratch_dir)
+    rewritten = run_closure_alerts(spark, f"{small_dir}/inspection_feed.parquet", scratch_dir, stamp="new")
+    assert first and len(set(first)) == len(first)
+    assert first == sorted(again.drop("load_date").collect(), key=str) == sorted(rewritten.drop("load_date").collect(), key=str)
+
+
 def test_reconciliation_fails_when_routing_loses_rows(spark, small_dir):
     rows = PullRows.latest(spark, small_dir)
     rows.routed = rows.routed.where("_row_id % 2 = 0")
