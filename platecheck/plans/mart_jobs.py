@@ -1,4 +1,4 @@
-"""Summary tables for dashboards: a scorecard per restaurant, recurring violations, and the values the source sends.
+"""Tables for dashboards and inspectors: scorecards, recurring violations, nearby pests, and the values the source sends.
 
 Each ``*_SQL`` constant states the same result in DuckDB SQL over views
 named like the tables; tests compare the two.
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from platecheck.functions.rounding import rounded_ratio
 from platecheck.functions.text import squish
 from platecheck.operators import cleaning
+from platecheck.operators.nearest import nearest_elsewhere
 from platecheck.operators.ordering import asc_nulls_last_key
 from platecheck.plans.feed_sql import squished_sql, stripped_sql
 from platecheck.plans.history_jobs import all_pulls
@@ -151,3 +152,33 @@ def source_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min(LOAD_DATE).alias("first_load_date"), F.max(LOAD_DATE).alias("last_load_date"),
         F.count("*").alias("pulls"), F.sum("count").alias("rows"),
     ).withColumn("accepted", accepted)
+
+
+PEST_WORDS = ["mice", "roaches", "pests"]
+
+
+def nearest_pest_case(spark: SparkSession, data_dir: str, days: int = 365) -> DataFrame:
+    """For every restaurant on the map, the nearest other one cited for pests in the last ``days`` days of the data."""
+    violations = read_table(spark, data_dir, "published_violation").select("camis", "inspection_date", "violation_description")
+    newest = violations.agg(F.max("inspection_date")).first()[0]
+    described = F.lower("violation_description")
+    pests = F.lit(False)
+    for word in PEST_WORDS:
+        pests |= described.contains(word)
+    cited = violations.where(pests & (F.datediff(F.lit(newest), "inspection_date") < days)).groupBy("camis").agg(F.max("inspection_date").alias("cited_on"))
+
+    spot = ["latitude", "longitude"]
+    placed = read_table(spark, data_dir, "published_restaurant").dropna(subset=spot).select("camis", *spot).join(cited, "camis", "left")
+    cases = placed.where("cited_on IS NOT NULL")
+    # The first two cases of a spot are enough: at most one of them is the restaurant itself.
+    firsts = cases.withColumn("nth", F.row_number().over(Window.partitionBy(*spot).orderBy("camis"))).where("nth <= 2")
+    here = firsts.groupBy(*spot).agg(F.array_sort(F.collect_list(F.struct("camis", "cited_on"))).alias("cases"))
+    beside = placed.join(here, spot, "left").withColumn("other", F.get(F.filter("cases", lambda c: c["camis"] != F.col("camis")), F.lit(0)))
+    alone = beside.where("other IS NULL").select(*spot).distinct()
+    away = nearest_elsewhere(alone, firsts.where("nth = 1").select(*spot, F.col("camis").alias("nearest_camis")), "nearest_camis")
+    away = away.join(cited.select(F.col("camis").alias("nearest_camis"), F.col("cited_on").alias("nearest_cited_on")), "nearest_camis")
+    return beside.join(away, spot, "left").select(
+        "camis", F.col("cited_on").isNotNull().alias("has_case"), F.coalesce("other.camis", "nearest_camis").alias("nearest_camis"),
+        F.when(F.col("other").isNotNull(), 0.0).otherwise(F.col("distance_m")).alias("distance_m"),
+        F.coalesce("other.cited_on", F.when(F.col("other").isNull(), F.col("nearest_cited_on"))).alias("nearest_cited_on"),
+    )
