@@ -54,15 +54,17 @@ def assign_shards(df: DataFrame, key_column: str, shards: int) -> DataFrame:
 
     ``slot`` numbers the rows of a shard from 0 without gaps, whatever their
     order in the input.  Keys are integers; a null key counts as -1.  Rows
-    with equal keys share a shard.
+    with equal keys share a shard.  Columns of ``df`` with the names of the
+    added ones are replaced.
     """
     if shards < 1:
         raise ValueError("at least one shard is needed")
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-    dealt = df.select(F.col(key_column).cast("long").alias("_key"), *df.columns).mapInArrow(
+    kept = df.drop("shard", "grown_shard", "slot")
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema.fields)
+    dealt = df.select(F.col(key_column).cast("long").alias("_key"), *kept.columns).mapInArrow(
         partial(_deal, shards), f"{schema}, shard int, grown_shard int"
     )
-    return numbered(dealt, ["shard"], df.columns, "slot")
+    return numbered(dealt, ["shard"], kept.columns, "slot")
 
 
 def write_shards(df: DataFrame, key_column: str, shards: int, path: str) -> None:

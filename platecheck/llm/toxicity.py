@@ -43,7 +43,7 @@ def features(text: str | None) -> set[str]:
 def _featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [sorted(features(x.as_py())) for x in batch.column(1)]
-        yield pa.record_batch({"toxic": batch.column(0), "features": pa.array(found, pa.list_(pa.string()))})
+        yield pa.record_batch({"grade": batch.column(0), "features": pa.array(found, pa.list_(pa.string()))})
 
 
 def fit_cumulative_link(rows: list[list[int]], grades: np.ndarray, width: int, levels: int,
@@ -81,27 +81,30 @@ def train_severity_model(docs: DataFrame, labels: DataFrame, id_column: str = "d
                          least_z: float = 3.0) -> SeverityModel:
     """Fit the model on labelled texts.
 
-    The labels only say toxic or not, so toxic texts are graded 1, 2 or 3 by
-    how many distinct words typical of toxic texts they hold
-    (``GRADE_STEPS``); other texts have grade 0.  Above ``max_documents``
-    labels, a random share of about that many is used, drawn by a hash of the
-    id.  Features are those that toxic texts hold more often by ``least_z``
+    Labels above 1 are severity grades and are learned as they are.  Where
+    labels only say toxic or not, toxic texts are graded 1, 2 or 3 by how many
+    distinct words typical of toxic texts they hold (``GRADE_STEPS``).  Labels
+    below 0 count as missing.  A text with several labels counts with each of
+    them.  Above ``max_documents`` labels, a random share of about that many
+    is used, drawn by a hash of the id.  Features are those that toxic texts hold more often by ``least_z``
     standard errors of the log odds.  Null ids, texts and labels are left
     out; without any label every text scores near 0.
     """
-    known = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("toxic")).dropna().distinct()
+    known = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("grade")).dropna().where("grade >= 0").distinct()
     share = min(1.0, max_documents / max(1, known.count()))
     chosen = staged(known.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000)), "labels")
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("text is not null")
     # Copies of one text are one piece of evidence.
     examples = staged(
-        texts.join(chosen, "id").select("toxic", "text").mapInArrow(_featurise, "toxic int, features array<string>").dropDuplicates(), "examples"
+        texts.join(chosen, "id").select("grade", "text").mapInArrow(_featurise, "grade int, features array<string>").dropDuplicates(), "examples"
     )
 
-    totals = {r.toxic: r["count"] for r in examples.groupBy("toxic").count().collect()}
-    toxic, clean = F.lit(totals.get(1, 0)), F.lit(totals.get(0, 0))
-    counts = examples.select("toxic", F.explode("features").alias("feature")).groupBy("feature").agg(
-        F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c")
+    totals = examples.agg(F.count_if(F.col("grade") > 0).alias("toxic"), F.count_if(F.col("grade") == 0).alias("clean"), F.max("grade").alias("highest")).first()
+    toxic, clean = F.lit(totals.toxic), F.lit(totals.clean)
+    graded = (totals.highest or 0) > 1
+    levels = 1 + totals.highest if graded else 2 + len(GRADE_STEPS)
+    counts = examples.select("grade", F.explode("features").alias("feature")).groupBy("feature").agg(
+        F.count_if(F.col("grade") > 0).alias("t"), F.count_if(F.col("grade") == 0).alias("c")
     )
     log_odds = lambda n, total: F.log((n + 0.5) / (total - n + 0.5))
     error = F.sqrt(1 / (F.col("t") + 0.5) + 1 / (toxic - F.col("t") + 0.5) + 1 / (F.col("c") + 0.5) + 1 / (clean - F.col("c") + 0.5))
@@ -118,11 +121,11 @@ def train_severity_model(docs: DataFrame, labels: DataFrame, id_column: str = "d
     )
     place = {n: i for i, n in enumerate(names)}
     rows, grades = [], []
-    for r in examples.select("toxic", wanted.alias("features")).collect():
+    for r in examples.select("grade", wanted.alias("features")).collect():
         rows.append([place[f] for f in r.features])
         words = sum(f[0] != "~" for f in r.features)
-        grades.append(r.toxic and 1 + sum(words >= step for step in GRADE_STEPS))
-    weights, thresholds = fit_cumulative_link(rows, np.array(grades), len(names), 2 + len(GRADE_STEPS))
+        grades.append(r.grade if graded or not r.grade else 1 + sum(words >= step for step in GRADE_STEPS))
+    weights, thresholds = fit_cumulative_link(rows, np.array(grades), len(names), levels)
     return SeverityModel(dict(zip(names, weights.tolist())), thresholds)
 
 
@@ -146,7 +149,7 @@ def _score(shared: Broadcast, text_at: int, kept: int, batches: Iterator[pa.Reco
 
 
 def score_severity(docs: DataFrame, model: SeverityModel, keep: list[str], text_column: str = "text") -> DataFrame:
-    """The ``keep`` columns with ``expected_severity`` (0 to 3) and ``toxic`` for every row's whole text.
+    """The ``keep`` columns with ``expected_severity`` (from 0 to the highest grade) and ``toxic`` for every row's whole text.
 
     ``toxic`` says that a grade above 0 is likelier than not.  Null and empty
     texts hold no feature and are not toxic.

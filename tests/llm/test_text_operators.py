@@ -206,6 +206,17 @@ def test_languages_of_held_out_texts(spark):
     assert {r.lang_pred for r in identify_language(spark.createDataFrame(held[:3], DOCS), nothing, ["doc_id"]).collect()} == {"und"}
 
 
+def test_severity_follows_given_grades(spark):
+    # Words made up for the test: each grade adds one to those of the grade below.
+    rng = random.Random(5)
+    grades = [rng.choice([0, 0, 0, 1, 2, 3]) for _ in range(900)]
+    texts = [" ".join(rng.choices(VOCABULARY[:300], k=30) + ["grimp", "snarb", "vorkle"][:g]) for g in grades]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = train_severity_model(docs, spark.createDataFrame([*enumerate(grades[:600]), (1, -1)], "doc_id long, toxic int"))
+    found = {r.doc_id: r.expected_severity for r in score_severity(docs, model, ["doc_id"]).collect()}
+    assert np.mean([round(found[k]) == grades[k] for k in range(600, 900)]) > 0.95 and len(model.thresholds) == 3
+
+
 def test_severity_grows_with_telling_words(spark):
     rng, bad = random.Random(4), [f"bad{c}" for c in "abcdefgh"]
     rows, labels = [], []
@@ -309,6 +320,13 @@ def test_plan_equals_best_fit_over_single_pieces(seed):
     assert len(used) == brute_best_fit(lengths, 50)
 
 
+def test_columns_called_like_those_added_are_replaced(spark):
+    rows = spark.createDataFrame([(k, "x", 1.5, k) for k in range(50)], "doc_id long, shard string, slot double, other long")
+    found = assign_shards(rows, "doc_id", 3)
+    assert found.columns == ["doc_id", "other", "shard", "grown_shard", "slot"] and found.count() == 50
+    assert assign_shards(rows.limit(0), "doc_id", 3).collect() == []
+
+
 def test_shards_move_only_into_the_new_one(spark):
     keys = np.arange(-500, 20_000)
     for shards in (1, 2, 24, 100):
