@@ -31,7 +31,8 @@ TABLES, PROJECTIONS, WIDTH = 20, 10, 2.0
 #: Vectors compared at once; larger buckets are compared block by block.
 BLOCK = 1024
 #: Signs of random projections in a sketch, and the standard deviations by which linked ones may differ more than expected.
-SKETCH_BITS, SLACK = 128, 5.5
+#: This costs one in about 2,000 pairs right at the threshold, far fewer than the buckets do, and none that are clearly above it.
+SKETCH_BITS, SLACK = 128, 3.5
 #: One in so many vectors is counted to find crowded buckets.
 SAMPLED = 64
 #: Alike pairs held before they are merged into groups.
