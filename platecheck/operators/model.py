@@ -65,7 +65,7 @@ def first_inspection_rows(kept_rows: DataFrame, within: tuple[str, ...] = ()) ->
     )
 
 
-def build_fct_inspection(kept_rows: DataFrame, bounds: tuple[int, int] | None) -> DataFrame:
+def build_fct_inspection(kept_rows: DataFrame, bounds: tuple[int, ...] | None) -> DataFrame:
     """The inspection fact, ``inspection_id`` numbering keys by first row."""
     first = first_inspection_rows(kept_rows)
     numbered = number_rows(first, ROW_ID, "inspection_id", bounds)
@@ -74,7 +74,7 @@ def build_fct_inspection(kept_rows: DataFrame, bounds: tuple[int, int] | None) -
     )
 
 
-def build_fct_violation(kept_rows: DataFrame, bounds: tuple[int, int] | None) -> DataFrame:
+def build_fct_violation(kept_rows: DataFrame, bounds: tuple[int, ...] | None) -> DataFrame:
     """One row per kept row with a violation code (no dedup), numbered by
     source order."""
     rows = with_inspection_day(kept_rows).where(F.col("violation_code").isNotNull())

@@ -60,11 +60,11 @@ def record_json(df: DataFrame, cols: list[str] | None = None) -> Column:
     return F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"})
 
 
-def quarantine_records(rejected_rows: DataFrame, bounds: tuple[int, int] | None) -> DataFrame:
+def quarantine_records(rejected_rows: DataFrame, bounds: tuple[int, ...] | None) -> DataFrame:
     """One row per rejected row, numbered 1..n by source order.
 
-    ``bounds`` covers the ``_row_id`` values (see
-    :func:`platecheck.operators.sequence.value_range`).
+    ``bounds`` cut the ``_row_id`` values into ranges (see
+    :func:`platecheck.operators.sequence.value_bounds`).
     """
     shaped = rejected_rows.select(
         F.col(ROW_ID).alias("source_row_id"),

@@ -1,67 +1,72 @@
 """Dense surrogate keys (1..n in the order of a unique column) without a
 single-partition sort.
 
-Rows are cut into fixed-width ranges of the ordering column.  Because the
-column is unique, a range of width ``w`` holds at most ``w`` rows, so every
-numbering task is bounded no matter how the data is distributed.  Each range
-is numbered with ``row_number`` in its own task, and a small table of
-per-range counts gives each range its starting offset.  The ids depend only
-on the values, never on partitioning or task order, so a recomputed task
-after a lost executor produces the same ids.
+Rows are cut into ranges of the ordering column that hold about as many rows
+each, so every numbering task is bounded no matter how the values are spread;
+gaps between them, however wide, cost nothing.  Each range is numbered with
+``row_number`` in its own task, and a small table of per-range counts gives
+each range its starting offset.  The ids depend only on the values, never on
+partitioning or task order, so a recomputed task after a lost executor
+produces the same ids.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_RANGE = 1_000_000
+#: More rows than this many default ranges hold make the ranges larger, not more.
+MAX_RANGES = 1000
 
 
-def value_range(df: DataFrame, col: str) -> tuple[int, int] | None:
-    """(min, max) of an integer column, or None for an empty frame.
+def value_bounds(df: DataFrame, col: str, rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> tuple[int, ...] | None:
+    """Ascending values of an integer column with about ``rows_per_range`` rows
+    between neighbours, from its least to its greatest; None for an empty frame.
 
     Call it on a cheap frame (for example the raw ``_row_id`` column of a
     pull) rather than on the frame being numbered, so the heavy plan is not
     run an extra time; any superset of the values works.
     """
-    row = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).first()
-    if row is None or row["lo"] is None:
+    steps = [i / MAX_RANGES for i in range(MAX_RANGES + 1)]
+    row = df.agg(F.count(col).alias("n"), F.percentile_approx(col, steps, 10 * MAX_RANGES).alias("at")).first()
+    if not row["n"]:
         return None
-    return int(row["lo"]), int(row["hi"])
+    return tuple(sorted({*row["at"][:: max(1, MAX_RANGES * rows_per_range // row["n"])], row["at"][-1]}))
+
+
+def _range_of(value: Column, cuts: Sequence[int], first: int = 0) -> Column:
+    """How many of the ascending ``cuts`` are at most ``value``, plus ``first``; found by halving."""
+    if not cuts:
+        return F.lit(first)
+    half = len(cuts) // 2
+    return F.when(value < F.lit(cuts[half]), _range_of(value, cuts[:half], first)).otherwise(
+        _range_of(value, cuts[half + 1 :], first + half + 1)
+    )
 
 
 def number_rows(
-    df: DataFrame,
-    order_col: str,
-    id_col: str,
-    bounds: tuple[int, int] | None,
-    rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
+    df: DataFrame, order_col: str, id_col: str, bounds: tuple[int, ...] | None, rows_per_range: int | None = None
 ) -> DataFrame:
     """Add ``id_col`` = 1..n in ascending ``order_col`` (which must be unique).
 
-    ``bounds`` is a (min, max) covering every ``order_col`` value, e.g. from
-    :func:`value_range` on the source rows.
+    ``bounds`` are the ends of the ranges, from :func:`value_bounds` on the
+    source rows.  For values without wide gaps, the least and the greatest
+    are enough if ``rows_per_range`` says how wide the ranges shall be.
     """
-    lo, hi = bounds if bounds is not None else (0, 0)
-    width = max(1, int(rows_per_range))
-    n_ranges = max(1, math.ceil((hi - lo + 1) / width))
-    rng = F.call_function("div", F.col(order_col) - F.lit(lo), F.lit(width))
-    # One shuffle by range feeds both the counts and the numbering: the two
-    # branches start from the same exchange, which Spark computes once and
-    # reuses, so the input plan is not run twice.
-    keyed = df.withColumn("_range", rng).repartition(max(1, min(n_ranges, 100_000)), "_range")
-
+    lo, *cuts, hi = bounds if bounds and len(bounds) > 1 else (0, 0)
+    if rows_per_range:
+        cuts = sorted({*cuts, *range(lo + rows_per_range, hi + 1, rows_per_range)})
+    keyed = df.withColumn("_range", _range_of(F.col(order_col), cuts))
+    numbered = keyed.withColumn("_pos", F.row_number().over(Window.partitionBy("_range").orderBy(order_col)))
+    if not cuts:
+        return numbered.withColumn(id_col, F.col("_pos").cast("long")).drop("_range", "_pos")
+    # Counted before the rows are shuffled, so that only counts are sent.
     counts = keyed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per non-empty range: the running total runs in one task over a
-    # table of at most n_ranges rows.
+    # One row per range: the running total runs in one task over that small table.
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-
-    within = Window.partitionBy("_range").orderBy(order_col)
-    numbered = keyed.withColumn("_pos", F.row_number().over(within))
-    out = numbered.join(F.broadcast(offsets) if n_ranges <= 100_000 else offsets, "_range")
-    out = out.withColumn(id_col, (F.col("_offset") + F.col("_pos")).cast("long"))
-    return out.drop("_range", "_pos", "_offset")
+    out = numbered.join(F.broadcast(offsets), "_range")
+    return out.withColumn(id_col, (F.col("_offset") + F.col("_pos")).cast("long")).drop("_range", "_pos", "_offset")

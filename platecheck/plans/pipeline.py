@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from platecheck.operators import cleaning, model, quarantine, structure
-from platecheck.operators.sequence import value_range
+from platecheck.operators.sequence import value_bounds
 from platecheck.schemas import ROW_ID
 from platecheck.sources.snapshots import latest_pull, named_pull, read_feed
 
@@ -30,7 +30,7 @@ class PullRows:
 
     raw: DataFrame
     load_date: str | None
-    bounds: tuple[int, int] | None = field(default=None, repr=False)
+    bounds: tuple[int, ...] | None = field(default=None, repr=False)
     within: tuple[str, ...] = ()
 
     @classmethod
@@ -81,10 +81,10 @@ class PullRows:
         return quarantine.rejected(self.routed)
 
     @cached_property
-    def row_id_bounds(self) -> tuple[int, int] | None:
-        """(min, max) covering the pull's ``_row_id`` values, read from that
+    def row_id_bounds(self) -> tuple[int, ...] | None:
+        """Values that cut the pull's ``_row_id`` into even ranges, read from that
         column alone unless already known."""
-        return self.bounds if self.bounds is not None else value_range(self.raw.select(ROW_ID), ROW_ID)
+        return self.bounds if self.bounds is not None else value_bounds(self.raw.select(ROW_ID), ROW_ID)
 
     def dim_restaurant(self, kept_rows: DataFrame | None = None) -> DataFrame:
         return model.build_dim_restaurant(self.kept if kept_rows is None else kept_rows, self.within)

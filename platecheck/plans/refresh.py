@@ -147,7 +147,7 @@ def stage_routed(spark: SparkSession, pull_rows: PullRows, version: str) -> tupl
     return routed, counters
 
 
-def build_tables(routed: DataFrame, bounds: tuple[int, int] | None, run_ts: dt.datetime) -> dict[str, DataFrame]:
+def build_tables(routed: DataFrame, bounds: tuple[int, ...] | None, run_ts: dt.datetime) -> dict[str, DataFrame]:
     """The four warehouse tables of staged routed rows, stamped and in warehouse types."""
     kept = routed.where(F.col("reject_reason").isNull()).drop("reject_reason")
     rejected = routed.where(F.col("reject_reason").isNotNull())

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import functions as F
 
 from platecheck.operators.ordering import with_next_value
-from platecheck.operators.sequence import number_rows
+from platecheck.operators.sequence import number_rows, value_bounds
 from platecheck.operators.sketches import heavy_hitters
 from platecheck.plans import change_jobs, sketch_jobs
 from platecheck.sources.paged_api import PagedJsonDataSource, page_audit, page_records
@@ -25,6 +25,17 @@ def test_number_rows_many_ranges(spark):
     assert sorted((r.k, r.id) for r in got) == list(zip(sorted(ids), range(1, len(ids) + 1)))
 
 
+def test_number_rows_with_wide_gaps(spark):
+    ids = [k * 10**9 + i for k in range(60) for i in range(50)]
+    df = spark.createDataFrame([(i,) for i in ids], "k long").repartition(3)
+    bounds = value_bounds(df, "k", rows_per_range=100)
+    assert 25 <= len(bounds) <= 35 and (bounds[0], bounds[-1]) == (ids[0], ids[-1])
+    numbered = number_rows(df, "k", "id", bounds)
+    assert sorted((r.k, r.id) for r in numbered.collect()) == list(zip(ids, range(1, len(ids) + 1)))
+    # The work follows the rows, not the values: by default, so few rows are one range.
+    assert number_rows(df, "k", "id", value_bounds(df, "k")).rdd.getNumPartitions() <= 8
+
+
 def test_next_value_across_chunks_and_ties(spark):
     rows = [("a", dt.date(2024, 1, 5), "P", None, "B"), ("a", dt.date(2024, 1, 5), "P", "T", "C"),
             ("a", dt.date(2024, 3, 1), None, None, "A"), ("a", dt.date(2024, 7, 9), "Q", None, "B"),
