@@ -54,7 +54,7 @@ def nearest_elsewhere(places: DataFrame, targets: DataFrame, name: str) -> DataF
         there = targets.select(F.col("latitude").alias("lat"), F.col("longitude").alias("lon"), name, cell("latitude").alias("row"), cell("longitude").alias("column"))
         here = left.withColumn("row", F.explode(F.transform(around, lambda k: k + cell("latitude"))))
         here = here.withColumn("column", F.explode(F.transform(around, lambda k: k + cell("longitude"))))
-        pairs = here.join(there, ["row", "column"]).where("latitude != lat OR longitude != lon").select(
+        pairs = here.join(there.hint("merge"), ["row", "column"]).where("latitude != lat OR longitude != lon").select(
             "latitude", "longitude", name, distance_m(F.col("latitude"), F.col("longitude"), F.col("lat"), F.col("lon")).alias("distance_m")
         )
         near = pairs.withColumn("least", F.min("distance_m").over(place)).where(F.col("distance_m") <= F.col("least") + TIE_M)
@@ -64,7 +64,7 @@ def nearest_elsewhere(places: DataFrame, targets: DataFrame, name: str) -> DataF
         reach = F.lit(2 * EARTH_RADIUS_M) * F.asin(F.cos(highest) * math.sin(math.radians(min(size, 180.0)) / 2))
         last = size > width
         sure = F.lit(True) if last else F.coalesce(F.col("distance_m") + TIE_M < reach, F.lit(False))
-        found = left.join(best, ["latitude", "longitude"], "left").withColumn("sure", sure)
+        found = left.join(best.hint("merge"), ["latitude", "longitude"], "left").withColumn("sure", sure)
         path = f"{work}/{len(settled)}"
         found.write.parquet(path)
         found = spark.read.schema(found.schema).parquet(path)

@@ -6,6 +6,8 @@ named like the tables; tests compare the two.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from platecheck.operators.ordering import asc_nulls_last_key
 from platecheck.plans.feed_sql import squished_sql, stripped_sql
 from platecheck.plans.history_jobs import all_pulls
 from platecheck.schemas import LETTER_GRADES, LOAD_DATE, VALID_BOROS, VALID_FLAGS, VALID_GRADES
+from platecheck.sinks.shared import own_folder, shared_work_dir
 from platecheck.sources.tables import read_table
 
 RESTAURANT_SCORECARD_SQL = """
@@ -168,16 +171,22 @@ def nearest_pest_case(spark: SparkSession, data_dir: str, days: int = 365) -> Da
     cited = violations.where(pests & (F.datediff(F.lit(newest), "inspection_date") < days)).groupBy("camis").agg(F.max("inspection_date").alias("cited_on"))
 
     spot = ["latitude", "longitude"]
-    placed = read_table(spark, data_dir, "published_restaurant").dropna(subset=spot).select("camis", *spot).join(cited, "camis", "left")
+    restaurants = read_table(spark, data_dir, "published_restaurant").dropna(subset=spot).select("camis", *spot)
+    # Written once, because every step of the search starts from these rows.  The
+    # joins merge: tables that grow with the city don't pass through the driver.
+    path = own_folder(f"{shared_work_dir(spark)}/pest-cases-{uuid.uuid4().hex}")
+    restaurants.join(cited.hint("merge"), "camis", "left").write.parquet(path)
+    placed = spark.read.parquet(path)
     cases = placed.where("cited_on IS NOT NULL")
     # The first two cases of a spot are enough: at most one of them is the restaurant itself.
     firsts = cases.withColumn("nth", F.row_number().over(Window.partitionBy(*spot).orderBy("camis"))).where("nth <= 2")
     here = firsts.groupBy(*spot).agg(F.array_sort(F.collect_list(F.struct("camis", "cited_on"))).alias("cases"))
-    beside = placed.join(here, spot, "left").withColumn("other", F.get(F.filter("cases", lambda c: c["camis"] != F.col("camis")), F.lit(0)))
+    beside = placed.join(here.hint("merge"), spot, "left").withColumn("other", F.get(F.filter("cases", lambda c: c["camis"] != F.col("camis")), F.lit(0)))
     alone = beside.where("other IS NULL").select(*spot).distinct()
     away = nearest_elsewhere(alone, firsts.where("nth = 1").select(*spot, F.col("camis").alias("nearest_camis")), "nearest_camis")
-    away = away.join(cited.select(F.col("camis").alias("nearest_camis"), F.col("cited_on").alias("nearest_cited_on")), "nearest_camis")
-    return beside.join(away, spot, "left").select(
+    dates = cases.groupBy(F.col("camis").alias("nearest_camis")).agg(F.max("cited_on").alias("nearest_cited_on"))
+    away = away.join(dates.hint("merge"), "nearest_camis")
+    return beside.join(away.hint("merge"), spot, "left").select(
         "camis", F.col("cited_on").isNotNull().alias("has_case"), F.coalesce("other.camis", "nearest_camis").alias("nearest_camis"),
         F.when(F.col("other").isNotNull(), 0.0).otherwise(F.col("distance_m")).alias("distance_m"),
         F.coalesce("other.cited_on", F.when(F.col("other").isNull(), F.col("nearest_cited_on"))).alias("nearest_cited_on"),

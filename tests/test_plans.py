@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from platecheck.plans import analytics, build_jobs, quality_jobs
+from platecheck.plans import analytics, build_jobs, mart_jobs, quality_jobs
 
 
 def plan_of(df, capsys) -> str:
@@ -31,6 +31,10 @@ def test_dedup_aggregates_partially_before_the_shuffle(spark, small, capsys):
     assert "partial_min(_row_id" in plan and "partial_count(1)" in plan
 
 
+def test_pest_cases_are_not_broadcast(spark, small, capsys):
+    assert "BroadcastExchange" not in plan_of(mart_jobs.nearest_pest_case(spark, small), capsys)
+
+
 def test_first_and_latest_rows_aggregate_partially(spark, small, capsys):
     dim = plan_of(build_jobs.build_dim_restaurant(spark, small), capsys)
     assert "partial_max(" in dim
