@@ -3,7 +3,7 @@ required columns and exact deduplication."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,19 +56,35 @@ def structure(df: DataFrame) -> DataFrame:
     return conform_columns(drop_nested_columns(normalize_column_names(df)))
 
 
-def dedup_exact_rows(df: DataFrame, order_col: str = ROW_ID) -> DataFrame:
+def text_print(df: DataFrame, cols: list[str]) -> tuple[Column, list[str]]:
+    """A SHA-256 of the text columns among ``cols``, and the other columns.
+
+    Rows are equal in ``cols`` exactly when they are in these.  Each text goes
+    in behind its length, and a NULL as a mark of its own, so that values can't
+    run into each other.  32 bytes stand for any number of long texts wherever
+    rows are only compared.
+    """
+    texts = [c for c in cols if isinstance(df.schema[c].dataType, T.StringType)]
+    parts = [F.coalesce(F.concat(F.octet_length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-")) for c in texts]
+    return F.unhex(F.sha2(F.concat(F.lit(""), *parts).cast("binary"), 256)), [c for c in cols if c not in texts]
+
+
+def dedup_exact_rows(df: DataFrame, order_col: str = ROW_ID, keep: list[str] | None = None) -> DataFrame:
     """Collapse rows equal in every column but ``order_col``.
 
     One row per group: the group's values, ``order_col`` = its least value
     (the first in source order) and ``copies`` = rows in the group.  NULLs
-    are equal; text is compared exactly.
+    are equal; text is compared exactly.  With ``keep``, all columns are
+    compared, but only those are returned and sent through the shuffle.
 
     This is one hash aggregation with a map-side partial step, so a group of
     copies holding a large share of all rows is pre-aggregated in every input
     task before the shuffle and never lands whole in one task.
     """
     keys = [c for c in df.columns if c != order_col]
-    return df.groupBy(*keys).agg(
-        F.min(order_col).alias(order_col),
-        F.count(F.lit(1)).alias("copies"),
-    )
+    first = [F.min(order_col).alias(order_col), F.count(F.lit(1)).alias("copies")]
+    if keep is None:
+        return df.groupBy(*keys).agg(*first)
+    texts, others = text_print(df, keys)
+    others += [c for c in keep if c not in others]
+    return df.withColumn("_print", texts).groupBy("_print", *others).agg(*first).select(*keep, order_col, "copies")

@@ -25,14 +25,14 @@ def all_pulls(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_feed(spark, data_dir).unionByName(read_table(spark, data_dir, "archived_pulls"))
 
 
-def pulls_apart(spark: SparkSession, data_dir: str) -> PullRows:
-    """All pulls in one plan, each cleaned and routed on its own."""
-    return PullRows(all_pulls(spark, data_dir), None, within=(LOAD_DATE,))
+def pulls_apart(spark: SparkSession, data_dir: str, columns: list[str]) -> PullRows:
+    """All pulls in one plan, each cleaned and routed on its own, with the values of the raw ``columns``."""
+    return PullRows(all_pulls(spark, data_dir), None, within=(LOAD_DATE,), columns=tuple(columns))
 
 
 def restaurant_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every state of a restaurant's attributes over the pulls, with its span and what changed."""
-    states = pulls_apart(spark, data_dir).dim_restaurant().select(LOAD_DATE, "camis", *HISTORY_COLS)
+    states = pulls_apart(spark, data_dir, ["camis", "inspection_date", *HISTORY_COLS]).dim_restaurant().select(LOAD_DATE, "camis", *HISTORY_COLS)
     order = Window.partitionBy("camis").orderBy(LOAD_DATE)
     now = F.struct(*HISTORY_COLS)
     compared = states.withColumn("_before", F.lag(now).over(order))
@@ -48,7 +48,7 @@ def restaurant_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inspection_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inspections whose score or grade differs from the latest earlier pull that has them."""
-    pulls = pulls_apart(spark, data_dir)
+    pulls = pulls_apart(spark, data_dir, ["camis", "inspection_date", "inspection_type", "score", "grade"])
     rows = model.first_inspection_rows(pulls.kept, pulls.within).select(LOAD_DATE, *INSPECTION_KEY, "score", "grade")
     order = Window.partitionBy(*INSPECTION_KEY).orderBy(LOAD_DATE)
     before = rows.withColumn("_b", F.lag(F.struct(LOAD_DATE, "score", "grade")).over(order)).where("_b IS NOT NULL")

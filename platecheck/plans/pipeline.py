@@ -12,10 +12,11 @@ from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from platecheck.operators import cleaning, model, quarantine, structure
 from platecheck.operators.sequence import value_bounds
-from platecheck.schemas import ROW_ID
+from platecheck.schemas import LOAD_DATE, ROW_ID
 from platecheck.sources.snapshots import latest_pull, named_pull, read_feed
 
 
@@ -26,12 +27,16 @@ class PullRows:
     Several pulls can be handled in one plan when ``within`` names the column
     that tells them apart; the rows of each are then cleaned and routed as if
     it were alone.
+
+    A job that needs few raw columns names them in ``columns``.  Copies are
+    still told by all columns, but the others are NULL from then on.
     """
 
     raw: DataFrame
     load_date: str | None
     bounds: tuple[int, ...] | None = field(default=None, repr=False)
     within: tuple[str, ...] = ()
+    columns: tuple[str, ...] = ()
 
     @classmethod
     def latest(cls, spark: SparkSession, data_dir: str) -> "PullRows":
@@ -51,7 +56,10 @@ class PullRows:
     @cached_property
     def deduplicated(self) -> DataFrame:
         """One row per group of exact copies, with ``copies``."""
-        return structure.dedup_exact_rows(self.structured, ROW_ID)
+        if not self.columns:
+            return structure.dedup_exact_rows(self.structured, ROW_ID)
+        rows = structure.dedup_exact_rows(self.structured, ROW_ID, keep=[*self.columns, LOAD_DATE])
+        return rows.withColumns({f.name: F.lit(None).cast(f.dataType) for f in self.structured.schema if f.name not in rows.columns})
 
     @cached_property
     def cleaned(self) -> DataFrame:

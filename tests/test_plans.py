@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from platecheck.plans import analytics, build_jobs, mart_jobs, quality_jobs
+from platecheck.plans import analytics, build_jobs, history_jobs, mart_jobs, quality_jobs
 
 
 def plan_of(df, capsys) -> str:
@@ -35,6 +35,15 @@ def test_pest_cases_are_not_broadcast(spark, small, capsys):
     assert "BroadcastExchange" not in plan_of(mart_jobs.nearest_pest_case(spark, small), capsys)
 
 
+def shuffled_by(plan: str) -> str:
+    return "\n".join(line for line in plan.splitlines() if "hashpartitioning" in line)
+
+
+def test_history_shuffles_only_the_columns_it_needs(spark, small, capsys):
+    plan = shuffled_by(plan_of(history_jobs.restaurant_history(spark, small), capsys))
+    assert "cuisine_description" in plan and "violation_description" not in plan
+
+
 def test_first_and_latest_rows_aggregate_partially(spark, small, capsys):
     dim = plan_of(build_jobs.build_dim_restaurant(spark, small), capsys)
     assert "partial_max(" in dim
