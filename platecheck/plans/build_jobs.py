@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platecheck.operators import cleaning, model, quality
+from platecheck.operators import cleaning, model, quality, structure
 from platecheck.operators.quarantine import rejected, route
 from platecheck.operators.quality import one_row, require_ok
 from platecheck.plans.analytics import grades_by_borough_of
@@ -16,7 +16,7 @@ from platecheck.schemas import INSPECTION_KEY, ROW_ID
 def dedup_exact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per group of exact copies in the latest pull: the first
     ``_row_id`` of the group and the number of copies."""
-    return PullRows.latest(spark, data_dir).deduplicated.select(ROW_ID, "copies")
+    return structure.dedup_exact_rows(PullRows.latest(spark, data_dir).structured, ROW_ID, keep=[])
 
 
 def route_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

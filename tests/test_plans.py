@@ -44,6 +44,11 @@ def test_history_shuffles_only_the_columns_it_needs(spark, small, capsys):
     assert "cuisine_description" in plan and "violation_description" not in plan
 
 
+def test_copies_are_counted_without_shuffling_texts(spark, small, capsys):
+    plan = shuffled_by(plan_of(build_jobs.dedup_exact_rows(spark, small), capsys))
+    assert "_print" in plan and "violation_description" not in plan
+
+
 def test_first_and_latest_rows_aggregate_partially(spark, small, capsys):
     dim = plan_of(build_jobs.build_dim_restaurant(spark, small), capsys)
     assert "partial_max(" in dim

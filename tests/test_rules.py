@@ -173,6 +173,14 @@ def test_dedup_exact_and_whitespace(spark):
     assert sorted((r._row_id, r.copies) for r in got) == [(1, 3), (3, 1)]
 
 
+def test_dedup_compares_all_columns_but_keeps_some(spark):
+    rows = [{"camis": "1", "dba": "AB", "boro": "C"}, {"camis": "1", "dba": "A", "boro": "BC"}, {"camis": "1", "dba": "", "boro": None},
+            {"camis": "1", "dba": None, "boro": ""}, {"camis": "1", "dba": "-", "boro": None}, {"camis": "1", "dba": "", "boro": None}]
+    got = structure.dedup_exact_rows(structure.structure(feed(spark, rows)), keep=["camis"])
+    assert got.columns == ["camis", "_row_id", "copies"]
+    assert sorted((r._row_id, r.copies) for r in got.collect()) == [(1, 1), (2, 1), (3, 2), (4, 1), (5, 1)]
+
+
 def test_route_reasons(spark):
     rows = [
         {"camis": "x", "inspection_date": "junk"},
