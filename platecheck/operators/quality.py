@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from platecheck.functions.rounding import rounded_ratio
 from platecheck.functions.text import full_match, is_blank
 from platecheck.operators.quarantine import REJECT_REASONS, as_of_midnight
+from platecheck.operators.structure import text_print
 from platecheck.schemas import (
     LAT_RANGE,
     LON_RANGE,
@@ -155,9 +156,16 @@ def quality_checks(cleaned: DataFrame, as_of: Column, exclude: tuple[str, ...] =
         "no_blank_strings": blank_any,
     }
     # One shuffle: group identical cleaned rows, then every check is a sum
-    # of group sizes, because each check reads only grouped columns.
-    groups = cleaned.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    sums = [F.coalesce(F.sum(F.when(pred, F.col("_n"))), F.lit(0)).cast("long").alias(name) for name, pred in checks.items()]
+    # of group sizes, because equal rows fail the same checks.  The failed
+    # checks are the bits of one number; a hash stands for the texts.
+    failed = F.lit(0)
+    for i, pred in enumerate(checks.values()):
+        failed = failed + F.when(pred, F.lit(1 << i)).otherwise(F.lit(0))
+    texts, others = text_print(cleaned, cols)
+    groups = cleaned.select(texts.alias("_print"), failed.alias("_failed"), *others).groupBy("_print", "_failed", *others)
+    groups = groups.agg(F.count(F.lit(1)).alias("_n"))
+    fails = lambda i: F.col("_failed").bitwiseAND(F.lit(1 << i)) != 0
+    sums = [F.coalesce(F.sum(F.when(fails(i), F.col("_n"))), F.lit(0)).cast("long").alias(name) for i, name in enumerate(checks)]
     dup = F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("no_exact_duplicates")
     counts = groups.agg(*sums, dup)
     names = list(checks) + ["no_exact_duplicates"]

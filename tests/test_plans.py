@@ -49,6 +49,11 @@ def test_copies_are_counted_without_shuffling_texts(spark, small, capsys):
     assert "_print" in plan and "violation_description" not in plan
 
 
+def test_quality_checks_group_by_a_hash_of_the_texts(spark, small, capsys):
+    plan = shuffled_by(plan_of(quality_jobs.quality_report(spark, small), capsys))
+    assert "_failed" in plan and "_print" in plan
+
+
 def test_first_and_latest_rows_aggregate_partially(spark, small, capsys):
     dim = plan_of(build_jobs.build_dim_restaurant(spark, small), capsys)
     assert "partial_max(" in dim
