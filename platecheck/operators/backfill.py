@@ -39,7 +39,8 @@ def backfill_from_group(
     The donors table has one row per key.  It is repeated ``SPREAD`` times, and
     the rows of a key that need a value are dealt over the repeats; all other
     rows get a part of their own that has no donor.  So a key with a large
-    share of the rows is never joined in one task, however the join runs.
+    share of the rows is never joined in one task.  The table grows with the
+    number of groups, so both sides are shuffled and it is never broadcast.
 
     ``donors_from`` may name a cheaper frame with the same first values per
     key - for example the raw rows before exact copies were collapsed, which
@@ -52,6 +53,6 @@ def backfill_from_group(
     needy = F.coalesce(*[F.when(F.col(c).isNull(), True) for c in cols], F.lit(False))
     part = F.when(needy, F.pmod(place, F.lit(SPREAD))).otherwise(-1 - F.pmod(place, F.lit(REST)))
     dealt = donors.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)).cast("array<bigint>")))
-    joined = df.withColumn("_part", part).join(dealt, on=[*key, "_part"], how="left").drop("_part")
+    joined = df.withColumn("_part", part).join(dealt.hint("shuffle_hash"), on=[*key, "_part"], how="left").drop("_part")
     filled = joined.withColumns({c: F.coalesce(F.col(c), F.col(f"_first_{c}")) for c in cols})
     return filled.drop(*[f"_first_{c}" for c in cols]).select(*df.columns)

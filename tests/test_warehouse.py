@@ -164,3 +164,11 @@ def test_results_do_not_depend_on_partitioning(spark, hand_dir):
     base = p.fct_violation().orderBy("violation_id").collect()
     spread = PullRows(p.raw.repartition(7), p.load_date)
     assert spread.fct_violation().orderBy("violation_id").collect() == base
+
+
+@pytest.mark.parametrize("table", ["quarantine_records"])
+def test_names_by_restaurant_are_not_broadcast(spark, scratch_dir, table):
+    write_feed(feed(spark, HAND_WORKED), scratch_dir)
+    plan = getattr(build_jobs, table)(spark, scratch_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan
+    assert "Broadcast" not in plan
