@@ -166,7 +166,7 @@ def test_results_do_not_depend_on_partitioning(spark, hand_dir):
     assert spread.fct_violation().orderBy("violation_id").collect() == base
 
 
-@pytest.mark.parametrize("table", ["quarantine_records"])
+@pytest.mark.parametrize("table", ["quarantine_records", "build_fct_violation"])
 def test_names_by_restaurant_are_not_broadcast(spark, scratch_dir, table):
     write_feed(feed(spark, HAND_WORKED), scratch_dir)
     plan = getattr(build_jobs, table)(spark, scratch_dir)._jdf.queryExecution().executedPlan().toString()
