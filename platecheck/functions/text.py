@@ -40,15 +40,27 @@ def _col(c: Column | str) -> Column:
 def strip(c: Column | str) -> Column:
     """Remove leading and trailing white space; NULL stays NULL.
 
-    A character-set trim (no regular expression), the cheapest way to do
-    it on Spark's UTF-8 strings.
+    A character-set trim (no regular expression), and only of texts that
+    don't begin and end with a visible ASCII character; most do.
     """
-    return F.btrim(_col(c).cast("string"), F.lit(WHITESPACE_CHARS))
+    text = _col(c).cast("string")
+    visible = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(visible, text).otherwise(F.btrim(text, F.lit(WHITESPACE_CHARS)))
+
+
+def collapse(text: Column) -> Column:
+    """Turn every run of white space into one space.
+
+    Text of visible ASCII characters and single spaces has nothing to collapse,
+    and is far cheaper to recognise than to search for all white space.
+    """
+    plain = ~text.contains("  ") & ~text.rlike("[^ -~]")
+    return F.when(plain, text).otherwise(F.regexp_replace(text, COLLAPSIBLE_WS, " "))
 
 
 def squish(c: Column | str) -> Column:
     """Strip, collapse inner white-space runs to one space, '' becomes NULL."""
-    collapsed = F.regexp_replace(strip(c), COLLAPSIBLE_WS, " ")
+    collapsed = collapse(strip(c))
     return F.when(collapsed != F.lit(""), collapsed)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platecheck.functions.parse import DECIMAL_LITERAL, ISO_DATETIME, lenient_double, lenient_timestamp
-from platecheck.functions.text import COLLAPSIBLE_WS, digits_only, full_match, squish, strip
+from platecheck.functions.text import collapse, digits_only, full_match, squish, strip
 from platecheck.operators.backfill import backfill_from_group
 from platecheck.schemas import (
     CLEANED_COLS,
@@ -167,7 +167,7 @@ def clean_values(df: DataFrame, changes: bool = False) -> DataFrame:
     stage2 = stage1.select(
         *keep,
         *[s[c] for c in ["camis", "boro", "zipcode", "critical_flag"]],
-        *[F.regexp_replace(s[c], COLLAPSIBLE_WS, " ").alias(f"_q_{c}") for c in _SQUISHED],
+        *[collapse(s[c]).alias(f"_q_{c}") for c in _SQUISHED],
         number("latitude").alias("_lat"),
         number("longitude").alias("_lon"),
         number("score").alias("_score"),
@@ -241,8 +241,12 @@ def clean_rows(df: DataFrame, order_col: str = ROW_ID, donor_rows: DataFrame | N
 
     ``donor_rows`` (raw rows) may supply the backfill values instead of
     ``df``: for deduplicated input, the raw pull gives the same first values
-    and only its id, name and zip columns are read.  Values are only taken from
-    rows that are equal in the columns ``within``.
+    and only its id, name and zip columns are read.  A restaurant has few
+    different ones, so each is cleaned once.  Values are only taken from rows
+    that are equal in the columns ``within``.
     """
-    donors = None if donor_rows is None else clean_values(donor_rows)
+    donors = None
+    if donor_rows is not None:
+        values = donor_rows.groupBy(*within, "camis", "dba", "zipcode").agg(F.min(order_col).alias(order_col))
+        donors = values.withColumns({"camis": camis(F.col("camis")), "dba": upper_name(F.col("dba")), "zipcode": zipcode(F.col("zipcode"))})
     return backfill_from_group(clean_values(df, changes), [*within, "camis"], order_col, ["dba", "zipcode"], donors)

@@ -52,6 +52,24 @@ def _step(name: str, version: str):
     log.info("refresh %s: %s took %.2fs", version, name, time.perf_counter() - start)
 
 
+@contextmanager
+def short_methods(spark: SparkSession):
+    """Have Spark split up generated code that the JVM would not compile.
+
+    HotSpot interprets methods of more than 8000 bytes, row by row.  Cleaning
+    all columns of a pull makes longer ones.  A limit of the session's own stays.
+    """
+    limit = "spark.sql.codegen.hugeMethodLimit"
+    if spark.conf.get(limit, None) is not None:
+        yield
+        return
+    spark.conf.set(limit, "8000")
+    try:
+        yield
+    finally:
+        spark.conf.unset(limit)
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Cast to the warehouse types in the warehouse's column order."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
@@ -129,7 +147,7 @@ def stage_routed(spark: SparkSession, pull_rows: PullRows, version: str) -> tupl
     raw rows, counted on their own, don't all reappear.
     """
     staged_path = f"{own_folder(stage_folder(spark, version))}/routed"
-    with _step("stage routed rows", version):
+    with _step("stage routed rows", version), short_methods(spark):
         pull_rows.audited.write.mode("errorifexists").parquet(staged_path)
     routed = spark.read.parquet(staged_path)
 

@@ -172,3 +172,17 @@ def test_names_by_restaurant_are_not_broadcast(spark, scratch_dir, table):
     plan = getattr(build_jobs, table)(spark, scratch_dir)._jdf.queryExecution().executedPlan().toString()
     assert "ShuffledHashJoin" in plan
     assert "Broadcast" not in plan
+
+
+def test_staging_leaves_the_session_as_it_was(spark):
+    limit = "spark.sql.codegen.hugeMethodLimit"
+    with refresh.short_methods(spark):
+        assert spark.conf.get(limit) == "8000"
+    assert spark.conf.get(limit, None) is None
+    spark.conf.set(limit, "20000")
+    try:
+        with refresh.short_methods(spark):
+            assert spark.conf.get(limit) == "20000"
+        assert spark.conf.get(limit) == "20000"
+    finally:
+        spark.conf.unset(limit)
