@@ -63,11 +63,15 @@ def update_warehouse(spark: SparkSession, pull_rows: PullRows, published: dict[s
     highest_violation = old_viol.agg(F.coalesce(F.max("violation_id"), F.lit(0)).alias("highest")).first()["highest"]
     recent = in_window(state["newest"], lookback_days)
 
-    inspections = keep_published_ids(new["fct_inspection"].where(recent), old_insp.where(recent), state["highest"])
+    # Written once: the pull's inspections in the window go into the new table and tell which restaurants to replace.
+    path = f"{stage_folder(spark, version)}/inspections"
+    new["fct_inspection"].where(recent).write.parquet(path)
+    gained = spark.read.parquet(path)
+    inspections = keep_published_ids(gained, old_insp.where(recent), state["highest"])
     violations = new["fct_violation"].where(recent).withColumn("violation_id", F.col("violation_id") + F.lit(highest_violation))
     # Written once: these rows go into the new table and decide which old ones leave it.
     path = f"{stage_folder(spark, version)}/restaurants"
-    new["dim_restaurant"].join(new["fct_inspection"].where(recent).select("camis").distinct(), "camis", "left_semi").write.parquet(path)
+    new["dim_restaurant"].join(gained.select("camis").distinct(), "camis", "left_semi").write.parquet(path)
     restaurants = spark.read.parquet(path)
 
     stored = publish_tables(store, version, {

@@ -11,6 +11,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from platecheck.plans import incremental
 from platecheck.plans.incremental import PUBLISHED, incremental_warehouse_update, update_warehouse
 from platecheck.plans.ingest import ingest_api_pull
 from platecheck.plans.pipeline import PullRows
@@ -86,3 +87,16 @@ def test_an_update_replaces_only_recent_inspections(spark, small_dir, scratch_di
     twice = VersionedWarehouse(spark, f"{scratch_dir}/again").read("published_inspection").drop("loaded_at")
     once = new["published_inspection"].drop("loaded_at")
     assert twice.exceptAll(once).isEmpty() and once.exceptAll(twice).isEmpty()
+
+
+def test_an_update_builds_the_inspections_of_the_pull_once(spark, small_dir, scratch_dir, monkeypatch):
+    read, publish = {}, incremental.publish_tables
+
+    def noted(store, version, tables, *more):
+        read.update({name: " ".join(table.inputFiles()) for name, table in tables.items()})
+        return publish(store, version, tables, *more)
+
+    monkeypatch.setattr(incremental, "publish_tables", noted)
+    incremental_warehouse_update(spark, small_dir, root=scratch_dir)
+    assert "/routed/" in read["fct_violation"]
+    assert "/inspections/" in read["fct_inspection"] and "/routed/" not in read["fct_inspection"]
