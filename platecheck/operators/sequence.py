@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_ROWS_PER_RANGE = 1_000_000
+DEFAULT_ROWS_PER_RANGE = 250_000
 #: More rows than this many default ranges hold make the ranges larger, not more.
 MAX_RANGES = 1000
 

@@ -36,6 +36,10 @@ def test_number_rows_with_wide_gaps(spark):
     assert number_rows(df, "k", "id", value_bounds(df, "k")).rdd.getNumPartitions() <= 8
 
 
+def test_a_million_rows_are_numbered_in_four_tasks(spark):
+    assert len(value_bounds(spark.range(1_000_000), "id")) == 5
+
+
 def test_next_value_across_chunks_and_ties(spark):
     rows = [("a", dt.date(2024, 1, 5), "P", None, "B"), ("a", dt.date(2024, 1, 5), "P", "T", "C"),
             ("a", dt.date(2024, 3, 1), None, None, "A"), ("a", dt.date(2024, 7, 9), "Q", None, "B"),
